@@ -30,6 +30,15 @@ from starweave.plans.publish import WarehouseStore, ensure_checkpoint_dir, load_
 from starweave.plans.warehouse import Warehouse, build_warehouse
 from starweave.sources.findings_log import normalize_log
 from starweave.sources.tables import Sources, read_findings_log, read_sources
+from starweave.streaming.facts import FactStream, start_fact_stream
+from starweave.streaming.findings import (
+    read_line_findings,
+    read_order_findings,
+    start_line_findings,
+    start_order_findings,
+)
+from starweave.streaming.sources import read_source_stream, table_stream_path
+from starweave.streaming.staging import read_staging, start_staging
 
 ROOT_CONF = "spark.starweave.warehouse.root"
 
@@ -449,3 +458,68 @@ def freight_anomaly_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders scored against the usual freight of their carrier, destination and value."""
     s = _prepare(spark, source_dir)
     return profiles.freight_anomaly_model(s.orders, s.lines, s.shippers)
+
+
+# --- streaming --------------------------------------------------------------
+#
+# Each streaming job reads the order tables of the source folder as streams,
+# runs until they are exhausted (an available-now trigger) and returns the
+# table it keeps current.  Progress lives under the job's warehouse root, so
+# calling a job again resumes from where the last run ended.
+
+def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return read_source_stream(spark, table_stream_path(source_dir, table), table)
+
+
+def order_line_stream_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules 2, 3 and 7 evaluated on the order lines as they stream in, appended to a findings log."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, "line_stream_findings")
+    start_line_findings(_stream(spark, source_dir, "src_order_details"), s.products, f"{root}/log",
+                        f"{root}/checkpoint").awaitTermination()
+    return read_line_findings(spark, f"{root}/log")
+
+
+def order_stream_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules 8 to 11 kept current as order headers and lines stream in."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, "order_stream_findings")
+    start_order_findings(spark, _stream(spark, source_dir, "src_orders"),
+                         _stream(spark, source_dir, "src_order_details"), s.customers, s.shippers,
+                         f"{root}/findings", f"{root}/checkpoint").awaitTermination()
+    return read_order_findings(spark, f"{root}/findings")
+
+
+def order_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """stage_orders kept current as order headers stream in; higher-ranked copies replace lower ones."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, "order_stream_staging")
+    start_staging(spark, _stream(spark, source_dir, "src_orders"), s.customers, s.shippers,
+                  f"{root}/stage_orders", f"{root}/checkpoint").awaitTermination()
+    return read_staging(spark, f"{root}/stage_orders")
+
+
+def streaming_dimensions(spark: SparkSession, sources: Sources, root: str) -> dict[str, DataFrame]:
+    """The dimensions a streaming fact load resolves against: published once under ``root``
+    and reused by every later run, so surrogate keys never change under a running stream."""
+    store = WarehouseStore(spark, root)
+    names = ("dim_customers", "dim_suppliers", "dim_products")
+    if store.published_version() is not None:
+        return {d: store.read_published_table(d) for d in names}
+    flagged = rules.evaluate_rules(sources)
+    return store.publish({
+        "dim_customers": build_dim_customers(spark, flagged.customers),
+        "dim_suppliers": build_dim_suppliers(spark, flagged.suppliers),
+        "dim_products": build_dim_products(spark, flagged.products, sources.categories),
+    })
+
+
+def fact_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """fact_orders kept current as order headers and lines stream in, late rows and cascades included."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, "fact_stream")
+    dims = streaming_dimensions(spark, s, f"{root}/dimensions")
+    fact = FactStream(spark, s, dims, f"{root}/fact")
+    start_fact_stream(spark, _stream(spark, source_dir, "src_orders"), _stream(spark, source_dir, "src_order_details"),
+                      fact, f"{root}/checkpoint").awaitTermination()
+    return fact.current()

@@ -167,17 +167,12 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rules 8 to 11 on order headers, with ``bad_customer``, ``no_address``, ``ship_reason``
-    and ``lines_total`` detail."""
+def order_header_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Rules 8, 9 and 11, which need only the order header and the fixed customer and shipper
+    tables, with ``bad_customer``, ``no_address`` and ``ship_reason`` detail.  Each header's
+    flags are final when it arrives, so streams evaluate them row by row."""
     df = _hit_join(orders, customers, code_key("CustomerID"), code_key("CustomerID"), "_cust_hit")
     df = _hit_join(df, shippers, F.col("ShipVia"), F.col("ShipperID"), "_ship_hit", broadcast=True)
-    totals = order_line_totals(lines).select(
-        F.col("source_db").alias("_t_src"), F.col("OrderID").alias("_t_id"), "lines_total"
-    )
-    df = df.join(totals, (F.col("source_db") == F.col("_t_src")) & (F.col("OrderID") == F.col("_t_id")), "left").drop(
-        "_t_src", "_t_id"
-    )
     df = df.withColumns(
         {
             "bad_customer": F.col("CustomerID").isNull() | ~F.col("_cust_hit"),
@@ -189,12 +184,30 @@ def order_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame, li
         {
             flag(8): F.col("bad_customer") | F.col("no_address"),
             flag(9): F.col("ship_reason").isNotNull(),
-            flag(10): _false_if_null(F.col("Freight") > F.col("lines_total")),
             flag(11): F.col("ShippedDate").isNull(),
         }
     ).drop("_cust_hit", "_ship_hit")
 
 
+def freight_over_total(freight: Column, lines_total: Column) -> Column:
+    """Rule 10: Freight above the total of the order's lines; an order without a complete
+    line value never fires."""
+    return _false_if_null(freight > lines_total)
+
+
+def order_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rules 8 to 11 on order headers, with ``bad_customer``, ``no_address``, ``ship_reason``
+    and ``lines_total`` detail."""
+    df = order_header_flags(orders, customers, shippers)
+    totals = order_line_totals(lines).select(
+        F.col("source_db").alias("_t_src"), F.col("OrderID").alias("_t_id"), "lines_total"
+    )
+    df = df.join(totals, (F.col("source_db") == F.col("_t_src")) & (F.col("OrderID") == F.col("_t_id")), "left").drop(
+        "_t_src", "_t_id"
+    )
+    return df.withColumn(flag(10), freight_over_total(F.col("Freight"), F.col("lines_total")))
+
+
 # --- findings log -----------------------------------------------------------
 
 def _action_of(rule_no: Column) -> Column:

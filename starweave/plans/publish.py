@@ -2,16 +2,19 @@
 
 Layout under a warehouse root (any Hadoop-compatible path):
 
-- ``versions/<version>/<table>/``: one Parquet folder per table of a load.
-- ``progress/``: an append-only JSON log, one row per table a load has written.
+- ``versions/<version>/<table>-<attempt>/``: one Parquet folder per table of a
+  load; a table written again (after a stop) gets a new attempt folder.
+- ``progress/``: an append-only JSON log, one row per table a load has written,
+  naming its folder.
 - ``commits/``: an append-only JSON log, one row per published version.
 
 Readers take the latest committed version, so a load that stops partway is
 never visible.  A load first looks for an unfinished version of the same
 input (same fingerprint, progress rows but no commit): it keeps the tables
 that version already wrote and redoes the rest, so a restart neither loses
-nor duplicates rows.  Every table write overwrites its own folder, which makes
-redoing a table idempotent.  Before committing, the written tables are
+nor duplicates rows.  A table is only ever read from the folder its progress
+row names, so a half-written folder of a stopped load is never read, and no
+folder is overwritten or removed.  Before committing, the written tables are
 checked (primary keys, foreign keys, required columns); a violation stops
 the load unpublished.  Surrogate keys of the last published dimensions are
 kept, so natural keys keep their surrogate keys across loads.
@@ -39,6 +42,9 @@ TABLE_ORDER = ("findings", "dim_time", "dim_customers", "dim_suppliers", "dim_pr
 DIMENSIONS = ("dim_customers", "dim_suppliers", "dim_products")
 
 
+_LOG_SCHEMA = "version string, fingerprint string, table string, at string, path string"
+
+
 class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a given table (used to rehearse restarts)."""
 
@@ -74,17 +80,28 @@ class WarehouseStore:
 
     def _read_json(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(
-                "version string, fingerprint string, table string, at string").json(f"{self.root}/{name}")
+            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/{name}")
         except AnalysisException:
             return None
 
     def _append(self, name: str, row: dict) -> None:
-        df = self.spark.createDataFrame([row], "version string, fingerprint string, table string, at string")
+        df = self.spark.createDataFrame([{"path": None, **row}], _LOG_SCHEMA)
         df.coalesce(1).write.mode("append").json(f"{self.root}/{name}")
 
-    def table_path(self, version: str, table: str) -> str:
-        return f"{self.root}/versions/{version}/{table}"
+    def new_table_path(self, version: str, table: str) -> str:
+        return f"{self.root}/versions/{version}/{table}-{uuid.uuid4().hex[:12]}"
+
+    def table_paths(self, version: str) -> dict[str, str]:
+        """The folder of the last write of every table of a version."""
+        progress = self._read_json("progress")
+        if progress is None:
+            return {}
+        rows = progress.where(F.col("version") == version).select("table", "path", "at").collect()
+        latest: dict[str, tuple[str, str]] = {}
+        for r in rows:
+            if r["table"] not in latest or r["at"] > latest[r["table"]][0]:
+                latest[r["table"]] = (r["at"], r["path"])
+        return {t: p for t, (_, p) in latest.items()}
 
     def published_version(self) -> str | None:
         commits = self._read_json("commits")
@@ -110,7 +127,7 @@ class WarehouseStore:
         version = self.published_version()
         if version is None:
             return {}
-        return {t: self.spark.read.parquet(self.table_path(version, t)) for t in TABLE_ORDER}
+        return {t: self.spark.read.parquet(p) for t, p in self.table_paths(version).items()}
 
     def unfinished(self, fingerprint: str) -> tuple[str | None, set[str]]:
         """The latest unpublished version of this input and the tables it already wrote."""
@@ -128,12 +145,14 @@ class WarehouseStore:
         return version, {r["table"] for r in rows if r["version"] == version}
 
     def write(self, version: str, fingerprint: str, table: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.table_path(version, table))
-        self._append("progress", {"version": version, "fingerprint": fingerprint, "table": table, "at": _now()})
-        return self.read(version, table)
+        path = self.new_table_path(version, table)
+        df.write.parquet(path)
+        self._append("progress", {"version": version, "fingerprint": fingerprint, "table": table, "at": _now(),
+                                  "path": path})
+        return self.spark.read.parquet(path)
 
     def read(self, version: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(version, table))
+        return self.spark.read.parquet(self.table_paths(version)[table])
 
     def commit(self, version: str, fingerprint: str) -> None:
         self._append("commits", {"version": version, "fingerprint": fingerprint, "table": None, "at": _now()})
@@ -163,10 +182,11 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
     written: dict[str, DataFrame] = {}
+    done_paths = store.table_paths(version) if done else {}
 
     def step(table: str, build) -> DataFrame:
         if table in done:
-            written[table] = store.read(version, table)
+            written[table] = spark.read.parquet(done_paths[table])
         else:
             written[table] = store.write(version, fingerprint, table, build())
             if stop_after == table:
