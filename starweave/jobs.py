@@ -27,7 +27,8 @@ from starweave.plans.dimensions import (
     stage_orders_table,
 )
 from starweave.plans.publish import WarehouseStore, ensure_checkpoint_dir, load_warehouse, LoadStopped
-from starweave.plans.warehouse import Warehouse, build_warehouse
+from starweave.plans.as_written import load_as_written
+from starweave.plans.warehouse import Warehouse, build_warehouse, flag_sources_from_log
 from starweave.sources.findings_log import normalize_log
 from starweave.sources.tables import Sources, read_findings_log, read_sources
 from starweave.streaming.facts import FactStream, start_fact_stream
@@ -278,6 +279,16 @@ def supplied_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, s, log=log).fact_orders
 
 
+def as_written_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The original script's load, defects included, acting on the supplied findings log; publishes
+    its dimensions, staging and fact and returns the fact rows."""
+    s = _prepare(spark, source_dir)
+    flagged = flag_sources_from_log(s, read_findings_log(spark, source_dir))
+    tables = load_as_written(spark, s, flagged)
+    store = WarehouseStore(spark, warehouse_root(spark, source_dir, "as_written"))
+    return store.publish(tables)["fact_orders"]
+
+
 def explain_fact_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source line with the disposition that explains whether and why it was lost."""
     return _warehouse(spark, source_dir)[1].dispositions
