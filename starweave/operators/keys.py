@@ -30,16 +30,25 @@ def source_rank(c: Column | str = "source_db", order: tuple[str, ...] = SOURCE_O
     return expr
 
 
+def source_rank_sql(c: str = "source_db", order: tuple[str, ...] = SOURCE_ORDER) -> str:
+    """``source_rank`` as SQL text."""
+    branches = " ".join(f"WHEN '{name}' THEN {i}" for i, name in enumerate(order))
+    return f"CASE `{c}` {branches} ELSE {len(order)} END"
+
+
 def first_by_source(df: DataFrame, keys: list[str], order: tuple[str, ...] = SOURCE_ORDER,
                     tie_break: str = "row_id") -> DataFrame:
     """One row per key: the row from the earliest source, then the smallest ``tie_break``.
 
-    Rows with a NULL key form their own group, as in a GROUP BY.
+    Rows with a NULL key form their own group, as in a GROUP BY.  The winner is
+    a ``min_by`` partial aggregate, so repeats of a key are combined before the
+    shuffle.
     """
     cols = [c for c in df.columns if c not in keys]
-    ranking = F.struct(source_rank("source_db", order).alias("_rank"), F.col(tie_break).alias("_tie"))
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), ranking).alias("_w"))
-    return picked.select(*keys, *[F.col("_w")[c].alias(c) for c in cols])
+    row = "struct(" + ", ".join(f"`{c}`" for c in cols) + ")"
+    ranking = f"struct({source_rank_sql('source_db', order)} AS _rank, `{tie_break}` AS _tie)"
+    picked = df.groupBy(*keys).agg(F.expr(f"min_by({row}, {ranking})").alias("_w"))
+    return picked.select(*keys, "_w.*")
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:

@@ -210,11 +210,10 @@ def order_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame, li
 
 # --- findings log -----------------------------------------------------------
 
-def _action_of(rule_no: Column) -> Column:
-    expr = None
-    for n, r in RULES.items():
-        expr = (F.when(rule_no == n, F.lit(r.action)) if expr is None else expr.when(rule_no == n, F.lit(r.action)))
-    return expr
+def action_of(rule_col: str) -> Column:
+    """The action of the rule numbered in column ``rule_col`` (one SQL CASE over the rule book)."""
+    branches = " ".join(f"WHEN {n} THEN '{r.action}'" for n, r in RULES.items())
+    return F.expr(f"CASE `{rule_col}` {branches} END")
 
 
 def findings_from_flags(flagged: DataFrame, table_name: str, rules: tuple[int, ...] | None = None) -> DataFrame:
@@ -222,7 +221,7 @@ def findings_from_flags(flagged: DataFrame, table_name: str, rules: tuple[int, .
     rules = rules or TABLE_RULES[table_name]
     fired = F.array_compact(F.array(*[F.when(F.col(flag(n)), F.lit(n)) for n in rules]))
     out = flagged.select("source_db", F.lit(table_name).alias("table_name"), "row_id", F.explode(fired).alias("rule_no"))
-    return out.withColumn("rule_no", F.col("rule_no").cast("int")).withColumn("action", _action_of(F.col("rule_no")))
+    return out.withColumn("rule_no", F.col("rule_no").cast("int")).withColumn("action", action_of("rule_no"))
 
 
 @dataclass(frozen=True)

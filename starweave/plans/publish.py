@@ -201,7 +201,7 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     step("dim_suppliers", lambda: build_dim_suppliers(spark, flagged.suppliers, existing.get("dim_suppliers")))
     step("dim_products", lambda: build_dim_products(spark, flagged.products, sources.categories,
                                                     existing.get("dim_products")))
-    wh = build_warehouse(spark, sources, log, built={d: written[d] for d in DIMENSIONS})
+    wh = build_warehouse(spark, sources, log, built={d: written[d] for d in DIMENSIONS}, flagged=flagged)
     step("stage_orders", lambda: wh.stage_orders)
     step("fact_orders", lambda: wh.fact_orders)
     step("quarantine_overlength", lambda: source_schema_validation(sources))

@@ -17,6 +17,7 @@ from starweave.operators.rules import (
     FlaggedSources,
     evaluate_rules,
     order_flags,
+    order_header_flags,
     party_flags,
     product_flags,
 )
@@ -94,24 +95,30 @@ def flag_sources_from_log(sources: Sources, log: DataFrame) -> FlaggedSources:
 
 def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None = None,
                     existing: dict[str, DataFrame] | None = None,
-                    built: dict[str, DataFrame] | None = None) -> Warehouse:
+                    built: dict[str, DataFrame] | None = None,
+                    flagged: FlaggedSources | None = None) -> Warehouse:
     """Build every warehouse table from the sources.
 
     With ``log`` the loads act on the supplied findings instead of evaluating
     the rules.  ``existing`` may hold previously published dimensions, whose
     surrogate keys are kept.  ``built`` may hold dimensions already built and
-    written by this run, which are used as they are.
+    written by this run, which are used as they are.  ``flagged`` may hold the
+    flagged sources when the caller has them already.
     """
     existing = existing or {}
     built = built or {}
-    flagged = evaluate_rules(sources) if log is None else flag_sources_from_log(sources, log)
+    if flagged is None:
+        flagged = evaluate_rules(sources) if log is None else flag_sources_from_log(sources, log)
     dim_customers = built["dim_customers"] if "dim_customers" in built else build_dim_customers(
         spark, flagged.customers, existing.get("dim_customers"))
     dim_suppliers = built["dim_suppliers"] if "dim_suppliers" in built else build_dim_suppliers(
         spark, flagged.suppliers, existing.get("dim_suppliers"))
     dim_products = built["dim_products"] if "dim_products" in built else build_dim_products(
         spark, flagged.products, sources.categories, existing.get("dim_products"))
-    stage_rows = stage_order_rows(flagged.orders)
+    # Staging needs only rules 8 and 9; evaluated rules then skip rule 10's line totals.
+    staged_from = flagged.orders if log is not None else order_header_flags(sources.orders, sources.customers,
+                                                                            sources.shippers)
+    stage_rows = stage_order_rows(staged_from)
     resolved_staging = resolve_staging(stage_rows, dim_customers, sources.shippers)
 
     lookup = product_lookup(sources.products, dim_products, dim_suppliers)
