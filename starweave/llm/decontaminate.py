@@ -130,6 +130,12 @@ def is_contaminated(hits: str, share: int = 20) -> Column:
     return (F.col(f"{hits}.n_hit") > 0) & (share * F.col(f"{hits}.n_hit") >= F.col(f"{hits}.n_words"))
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, share: int = 20) -> DataFrame:
+    """The documents that are not contaminated, with their own columns."""
+    scanned = documents.withColumn("_benchmark_hits", benchmark_hits(documents, benchmark, window))
+    return scanned.where(~is_contaminated("_benchmark_hits", share)).drop("_benchmark_hits")
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark passages in all documents: 13-word windows, contaminated from a twentieth of the words on."""
     return contamination_report(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
