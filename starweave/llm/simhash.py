@@ -118,7 +118,8 @@ def similar_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFram
         pairs = np.unique(np.stack((prints[keep], centre[keep]), axis=1), axis=0).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 
-    values = distinct.select("fingerprint").mapInArrow(emit, "value long, flips long")
+    spread = distinct.select("fingerprint").repartition(tasks)  # a small table of few files becomes many rows
+    values = spread.mapInArrow(emit, "value long, flips long")
     return values.repartition(tasks, "value").mapInArrow(meet, "a long, b long").distinct()
 
 

@@ -170,24 +170,25 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds
     ``known`` holds the label of texts that have one, else NaN; labels are trusted at 98 %.
 
     Expectation-maximisation on a two-class model in which each voter fires at its own
-    rate in toxic and in clean texts.  Voters that agree beyond what the classes explain
-    share their weight.  The priors keep the classes apart when nothing or all is toxic.
+    rate in toxic and in clean texts.  In the result, voters that agree beyond what the
+    classes explain share their weight.  The priors keep the classes apart when nothing
+    or everything is toxic.
     """
     toxic = np.where(votes.any(axis=1), 0.9, 0.02)
     weight = np.ones(votes.shape[1])
-    for _ in range(rounds):
+    expected = np.array([[0.05], [1.5]]), np.array([[50.0], [10.0]])  # firings among so many clean and toxic texts
+    for last in (*[False] * rounds, True):
         mass = np.stack((counts * (1 - toxic), counts * toxic))
         share = np.clip((mass.sum(axis=1) + [18, 2]) / (counts.sum() + 20), 0.05, 0.95)
-        prior = np.array([[0.02], [1.5]])  # firings expected among 10 texts of either class
-        rates = np.clip((mass @ votes + prior) / (mass.sum(axis=1, keepdims=True) + 10), 1e-6, 1 - 1e-6)
+        rates = np.clip((mass @ votes + expected[0]) / (mass.sum(axis=1, keepdims=True) + expected[1]), 1e-6, 1 - 1e-6)
+        if last:  # what is left of the covariance once the class is known; rare voters prove little
+            within = sum((m[:, None] * (votes - r)).T @ (votes - r) for m, r in zip(mass, rates)) / max(counts.sum(), 1)
+            scale = np.sqrt(np.diag(within))
+            excess = np.clip(within / (np.outer(scale, scale) + 0.01), 0, 1)
+            weight = 1 / (1 + excess.sum(axis=1) - np.diag(excess))
         odds = math.log(share[1] / share[0]) + (
             votes * np.log(rates[1] / rates[0]) + (1 - votes) * np.log((1 - rates[1]) / (1 - rates[0]))) @ weight
         toxic = np.where(np.isnan(known), 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.02 + 0.96 * known)
-        # What is left of the covariance once the class is known.
-        within = sum((m[:, None] * (votes - r)).T @ (votes - r) for m, r in zip(mass, rates)) / max(counts.sum(), 1)
-        scale = np.sqrt(np.clip(np.diag(within), 1e-9, None))
-        excess = np.clip(within / (np.outer(scale, scale) + 0.01), 0, 1)  # rare voters prove little
-        weight = 1 / (1 + excess.sum(axis=1) - np.diag(excess))
     return toxic
 
 
