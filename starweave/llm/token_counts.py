@@ -13,9 +13,9 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections import Counter
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,19 +44,30 @@ def normalised(text: bytes) -> bytes:
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: bytes) -> tuple[Tokenizer, dict[bytes, int]]:
-    return Tokenizer.from_buffer(definition), {}
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a worker has one core
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, {}
 
 
-def count_words(content: bytes, tokenizer: Tokenizer, known: dict[bytes, int]) -> int:
-    """Tokens of a text, as the sum over its words; new words are encoded and remembered."""
-    words = content.split()
-    new = [w for w in set(words) if w not in known]
-    if len(known) + len(new) > WORDS_REMEMBERED:
+def count_batch(contents: list[bytes], tokenizer: Tokenizer, known: dict[bytes, int]) -> list[int]:
+    """Tokens of each text, as the sum over its words.
+
+    Words that recur are encoded once each and remembered; a text's other words are
+    encoded together.
+    """
+    sizes = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    texts = [c.split() for c in contents]
+    times = Counter()
+    for words in texts:
+        times.update(words)
+    if len(known) + len(times) > WORDS_REMEMBERED:
         known.clear()
-        new = list(set(words))
-    encoded = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-    known.update((w, len(e)) for w, e in zip(new, encoded))
-    return sum(map(known.__getitem__, words))
+    recurring = [w for w, n in times.items() if n > 2 and w not in known]
+    known.update(zip(recurring, sizes([w.decode("utf-8", "replace") for w in recurring])))
+    others = sizes([b" ".join([w for w in words if w not in known]).decode("utf-8", "replace") for words in texts])
+    return [sum([known[w] for w in words if w in known]) + rest for words, rest in zip(texts, others)]
 
 
 def read_cache(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -90,10 +101,10 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, cache_dir: str, limi
     @arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
         tokenizer, known = _tokenizer(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        counts = (count_words(normalised(t.as_py()), tokenizer, known) for t in texts)
-        return pa.array(np.fromiter(counts, np.int64, len(texts)))
+        contents, counts = [normalised(t.as_py()) for t in texts], []
+        for at in range(0, len(contents), 2000):
+            counts += count_batch(contents[at:at + 2000], tokenizer, known)
+        return pa.array(counts, pa.int64())
 
     texts = documents.select("doc_id", text_bytes().alias("text"))
     keyed = save_and_reload(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
