@@ -30,8 +30,8 @@ from starweave.llm.tables import read_table, text_bytes
 from starweave.sources.scratch import save_and_reload
 
 START = "▁"  # marks the start of a word in the vocabulary
-#: Frequent words sent to every task; some 40 MB in a Python worker.
-FREQUENT_WORDS = 100_000
+#: Frequent words sent to every task; some 80 MB in a Python worker.
+FREQUENT_WORDS = 250_000
 LOG_10 = math.log(10)
 
 
@@ -60,30 +60,36 @@ class Lattice:
 
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
-        self.longest: dict[str, int] = defaultdict(int)
-        for p in pieces:
-            if not p.startswith("<0x"):
-                self.longest[p[0]] = max(self.longest[p[0]], len(p))
+        # Every beginning of a piece, so that a search ends where no piece goes on.
+        self.known: dict[str, float | None] = {p[:n]: None for p in pieces for n in range(1, len(p))}
+        self.known |= {p: s for p, s in pieces.items() if not p.startswith("<0x")}
 
     def edges(self, word: str) -> list[list[tuple[int, str | tuple, float]]]:
         """For each position the (end, piece, log-probability) of what can start there."""
-        out = []
-        for i, c in enumerate(word):
-            found = [(i + n, p, s) for n in range(1, min(self.longest[c], len(word) - i) + 1)
-                     if (s := self.pieces.get(p := word[i:i + n])) is not None]
-            if c not in self.pieces:
-                spelt = tuple(f"<0x{b:02X}>" for b in c.encode("utf-8", "replace"))
+        out, known, size = [], self.known, len(word)
+        for i in range(size):
+            found = []
+            for end in range(i + 1, size + 1):
+                piece = word[i:end]
+                if piece not in known:
+                    break
+                if (score := known[piece]) is not None:
+                    found.append((end, piece, score))
+            if not found or found[0][0] != i + 1:
+                spelt = tuple(f"<0x{b:02X}>" for b in word[i].encode("utf-8", "replace"))
                 found.append((i + 1, spelt, sum(map(self.pieces.__getitem__, spelt))))
             out.append(found)
         return out
 
     def forward(self, edges: list) -> list[float]:
         """Log-probability of reaching each position, over all segmentations."""
-        alpha = [0.0] + [-math.inf] * len(edges)
+        into: list[list[float]] = [[] for _ in range(len(edges) + 1)]
+        alpha = [0.0]
         for i, found in enumerate(edges):
             here = alpha[i]
             for end, _, score in found:
-                alpha[end] = _add(alpha[end], here + score)
+                into[end].append(here + score)
+            alpha.append(_log_sum(into[i + 1]))
         return alpha
 
     def log_probability(self, word: bytes) -> float:
@@ -93,21 +99,27 @@ class Lattice:
         """Add the expected uses of every piece in ``times`` occurrences of a word."""
         edges = self.edges(START + word.decode("utf-8", "replace"))
         alpha = self.forward(edges)
-        beta = [-math.inf] * len(edges) + [0.0]
+        beta = [0.0] * (len(edges) + 1)
         for i in range(len(edges) - 1, -1, -1):
-            for end, piece, score in edges[i]:
-                rest = score + beta[end]
-                beta[i] = _add(beta[i], rest)
-                share = times * math.exp(alpha[i] + rest - alpha[-1])
-                for p in piece if isinstance(piece, tuple) else (piece,):
-                    counts[p] += share
-
-
-def _add(a: float, b: float) -> float:
-    """log(exp(a) + exp(b))"""
-    if a < b:
-        a, b = b, a
-    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
+            rest = [score + beta[end] for end, _, score in edges[i]]
+            top = max(rest)
+            parts = [math.exp(r - top) for r in rest]
+            beta[i] = top + math.log(sum(parts))
+            scale = times * math.exp(alpha[i] - alpha[-1] + top)
+            for (_, piece, _), part in zip(edges[i], parts):
+                if piece.__class__ is str:
+                    counts[piece] += scale * part
+                else:
+                    for p in piece:
+                        counts[p] += scale * part
+
+
+def _log_sum(logs: list[float]) -> float:
+    """log of the sum of exp(x)"""
+    if len(logs) == 1:
+        return logs[0]
+    top = max(logs)
+    return top + math.log(sum([math.exp(x - top) for x in logs]))
 
 
 @lru_cache(maxsize=1)
@@ -205,25 +217,28 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary_file: str) ->
         """Per text one row with the sums over frequent words, and a row for each other word."""
         known = frequent.value
         for batch in batches:
-            rows: list[tuple] = []
+            rare: tuple[list, ...] = ([], [], [])
+            heads: list[tuple] = []
             for row, doc_id, train, text in zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3)):
-                times = Counter(words_of(text.as_py()))
                 base, score, seen, total = end_count, end_lattice, int(ends > 0), 1
-                for word, n in times.items():
+                for word, n in Counter(words_of(text.as_py())).items():
                     total += n
                     if logs := known.get(word):
                         base += n * logs[0]
                         score += n * logs[1]
                         seen += n
                     else:
-                        rows.append((row, word, n, None, None, None, None, None, None))
+                        rare[0].append(row)
+                        rare[1].append(word)
+                        rare[2].append(n)
                 # No word holds a blank, so this key joins with nothing and is spread evenly.
-                rows.append((row, b" %d" % row, None, doc_id, train, total, seen, base, score))
-                if len(rows) > 200_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                heads.append((row, b" %d" % row, None, doc_id, train, total, seen, base, score))
+            columns = [pa.array(c, t) for c, t in zip(zip(*heads), types)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+            for at in range(0, len(rare[0]), 500_000):
+                words = [pa.array(c[at:at + 500_000], t) for c, t in zip(rare, types)]
+                empty = [pa.nulls(len(words[0]), t) for t in types[3:]]
+                yield pa.RecordBatch.from_arrays(words + empty, names=names)
 
     names = ["row", "word", "times", "doc_id", "train", "total", "seen", "base", "score"]
     types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
