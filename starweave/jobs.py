@@ -9,7 +9,6 @@ session sets it, otherwise a folder per source under ``spark.sql.warehouse.dir``
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from starweave.functions.dates import date_key
 from starweave.operators import actions, rules
 from starweave.operators.keys import assign_surrogate_keys
 from starweave.plans import audits, profiles, reports
-from starweave.plans.calendar import build_dim_time
 from starweave.plans.dimensions import (
     build_dim_customers,
     build_dim_products,
@@ -26,7 +24,8 @@ from starweave.plans.dimensions import (
     product_category_join,
     stage_orders_table,
 )
-from starweave.plans.publish import WarehouseStore, ensure_checkpoint_dir, load_warehouse, LoadStopped
+from starweave.plans.publish import (
+    LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, source_fingerprint)
 from starweave.plans.as_written import load_as_written
 from starweave.plans.warehouse import Warehouse, build_warehouse, flag_sources_from_log
 from starweave.sources.findings_log import normalize_log
@@ -49,7 +48,9 @@ def warehouse_root(spark: SparkSession, source_dir: str, job: str = "warehouse")
     base = spark.conf.get(ROOT_CONF, None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starweave"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    digest = hashlib.sha1(system.makeQualified(path).toString().encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{digest}/{job}"
 
 
@@ -195,12 +196,6 @@ def order_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.order_line_totals(_prepare(spark, source_dir).lines)
 
 
-def calendar_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar dimension covering the order dates the sources hold, plus the sentinel."""
-    _prepare(spark, source_dir)
-    return build_dim_time(spark)
-
-
 # --- keys and loads ---------------------------------------------------------
 
 def surrogate_key_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,7 +395,8 @@ def source_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key and not-null violations of the published warehouse (loading it first if needed)."""
     s = _prepare(spark, source_dir)
-    tables = load_warehouse(spark, s, warehouse_root(spark, source_dir, "warehouse"))
+    root = warehouse_root(spark, source_dir, "warehouse")
+    tables = WarehouseStore(spark, root).published_for(source_fingerprint(s)) or load_warehouse(spark, s, root)
     return audits.warehouse_constraint_check(tables)
 
 

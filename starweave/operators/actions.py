@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.sources.scratch import splittable
 from starweave.functions.text import country_alias_target, full_upper
 from starweave.operators.rules import FALLBACK_CARRIER, flag
 
@@ -45,7 +46,7 @@ def with_order_cascade(flagged_lines: DataFrame) -> DataFrame:
         .withColumn("order_bad", F.lit(True))
     )
     out = flagged_lines.join(
-        bad, (F.col("source_db") == F.col("_b_src")) & (F.col("OrderID") == F.col("_b_id")), "left"
+        splittable(bad), (F.col("source_db") == F.col("_b_src")) & (F.col("OrderID") == F.col("_b_id")), "left"
     )
     return out.drop("_b_src", "_b_id").withColumn("order_bad", F.coalesce(F.col("order_bad"), F.lit(False)))
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.sources.scratch import splittable
 from starweave.functions.dates import date_key
 from starweave.functions.money import discount4, line_total
 from starweave.functions.text import code_key
@@ -77,7 +78,7 @@ def shippers_by_source(shippers: DataFrame) -> DataFrame:
 
 def resolve_staging(stage_rows: DataFrame, dim_customers: DataFrame, shippers: DataFrame) -> DataFrame:
     """Staged headers with customer key, carrier and the three date keys resolved."""
-    cust = customer_lookup(dim_customers)
+    cust = splittable(customer_lookup(dim_customers))  # one customer may place a large share of all orders
     df = stage_rows.join(cust, code_key("CustomerID") == F.col("_cust_code"), "left").drop("_cust_code")
     ships = shippers_by_source(shippers).select(
         F.col("source_db").alias("_s_src"), F.col("ShipperID").alias("_s_id"),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from starweave.functions.money import line_total
 from starweave.functions.text import code_key, phone_digits, postal_shape, standardized_country
+from starweave.operators.graph import connected_components
 from starweave.plans.facts import shippers_by_source
 from starweave.operators.rules import order_line_totals
+from starweave.sources.scratch import save_and_reload, splittable
 from starweave.sources.tables import Sources
 
 
@@ -108,17 +110,14 @@ def approx_heavy_hitter_products(lines: DataFrame, share: float = 0.01) -> DataF
     return per.where(F.col("lines") >= F.lit(share) * n)
 
 
-def customer_identity_clusters(spark: SparkSession, customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, customers: DataFrame) -> DataFrame:
     """Group customer rows that belong to one real customer.
 
     Rows are linked by an equal customer code (case and trailing blanks
     ignored), the same phone digits (at least 7), or equal company name and
-    city (trimmed, lower-cased).  Instead of pairing rows, which is quadratic
-    for a popular phone number, each row is linked to its link values (a
-    bipartite graph), and the smallest row_id is propagated: each value takes
-    the minimum label of its rows, each row the minimum label of its values,
-    until nothing changes.  Every round is two aggregations with partial
-    combining, and the labels are checkpointed to keep the plan short.
+    city (trimmed, lower-cased).  Rows that share such a value are linked to the
+    smallest row_id among them, not to each other, and the clusters are the
+    connected components of those links, however long the chains are.
     """
     nodes = customers.select("row_id", "CustomerID", "Phone", "CompanyName", "City")
     digits = phone_digits("Phone")
@@ -131,32 +130,24 @@ def customer_identity_clusters(spark: SparkSession, customers: DataFrame, max_ro
                    F.concat(F.lit("n:"), F.lower(F.trim("CompanyName")), F.lit("\u0000"), F.lower(F.trim("City")))),
         )).alias("_vals"),
     )
-    edges = links.select("row_id", F.explode("_vals").alias("value")).checkpoint(eager=True)
-    labels = nodes.select("row_id", F.col("row_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        value_label = edges.join(labels, "row_id").groupBy("value").agg(F.min("label").alias("vlabel"))
-        row_best = edges.join(value_label, "value").groupBy("row_id").agg(F.min("vlabel").alias("best"))
-        new = labels.join(row_best, "row_id", "left").select(
-            "row_id", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("row_id", "label")
-        if changed == 0:
-            break
+    edges = save_and_reload(links.select("row_id", F.explode("_vals").alias("value")))
+    first = edges.groupBy("value").agg(F.min("row_id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    reached = connected_components(edges.join(splittable(first), "value").select("row_id", "first"))
+    labels = nodes.select("row_id").join(reached, F.col("row_id") == F.col("node"), "left").select(
+        "row_id", F.coalesce("component", "row_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("row_id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
 def freight_anomaly_model(orders: DataFrame, lines: DataFrame, shippers: DataFrame,
-                          threshold: float = 3.5) -> DataFrame:
+                          threshold: float = 3.5, prior_orders: int = 20) -> DataFrame:
     """Learn the usual freight of an order and flag orders far from it.
 
     The model is robust and per segment: for each (carrier, destination
     country) the median and the median absolute deviation of
     log(freight / goods value) are learned; an order's score is its robust
-    z-score (0.6745 * deviation / MAD).  Orders whose segment has too few
-    orders fall back to the carrier-wide model.  Medians are approximate
+    z-score (0.6745 * deviation / MAD).  Each segment's model is blended with the
+    carrier's, which weighs as much as ``prior_orders`` orders of the segment.  Medians are approximate
     quantile sketches, so a segment never gathers its rows in one task.
     """
     totals = order_line_totals(lines)
@@ -178,9 +169,8 @@ def freight_anomaly_model(orders: DataFrame, lines: DataFrame, shippers: DataFra
     seg = model(["carrier", "country"], "s")
     car = model(["carrier"], "c")
     scored = o.join(seg, ["carrier", "country"], "left").join(car, ["carrier"], "left")
-    use_seg = F.col("s_n") >= 20
-    med = F.when(use_seg, F.col("s_med")).otherwise(F.col("c_med"))
-    mad = F.when(use_seg, F.col("s_mad")).otherwise(F.col("c_mad"))
+    own = F.coalesce(F.col("s_n") / (F.col("s_n") + prior_orders), F.lit(0.0))
+    med, mad = (own * F.coalesce(f"s_{m}", f"c_{m}") + (1 - own) * F.col(f"c_{m}") for m in ("med", "mad"))
     score = F.when(mad > 0, F.lit(0.6745) * (F.col("_lr") - med) / mad)
     return scored.select(
         "source_db", "row_id", "OrderID", "carrier", "country", "Freight",

@@ -4,15 +4,17 @@ Layout under a warehouse root (any Hadoop-compatible path):
 
 - ``versions/<version>/<table>-<attempt>/``: one Parquet folder per table of a
   load; a table written again (after a stop) gets a new attempt folder.
-- ``progress/``: an append-only JSON log, one row per table a load has written,
-  naming its folder.
-- ``commits/``: an append-only JSON log, one row per published version.
+- ``progress/``: one JSON entry per table a load has written, naming its folder.
+- ``commits/``: one JSON entry per published version.
+- ``rejected/``: one JSON entry per version that failed its checks.
+
+Every log entry has a folder of its own, so loads may write entries at the same time.
 
 Readers take the latest committed version, so a load that stops partway is
 never visible.  A load first looks for an unfinished version of the same
-input (same fingerprint, progress rows but no commit): it keeps the tables
-that version already wrote and redoes the rest, so a restart neither loses
-nor duplicates rows.  A table is only ever read from the folder its progress
+input (same fingerprint, progress rows, neither published nor rejected).  Its own
+new version takes over the tables that one already wrote and redoes the rest, so a
+restart neither loses nor duplicates rows, and no two loads ever write to one version.  A table is only ever read from the folder its progress
 row names, so a half-written folder of a stopped load is never read, and no
 folder is overwritten or removed.  Before committing, the written tables are
 checked (primary keys, foreign keys, required columns); a violation stops
@@ -42,6 +44,8 @@ TABLE_ORDER = ("findings", "dim_time", "dim_customers", "dim_suppliers", "dim_pr
 DIMENSIONS = ("dim_customers", "dim_suppliers", "dim_products")
 
 
+#: Part of every fingerprint; to be raised when the rules or loads change their results.
+LOGIC_VERSION = 2
 _LOG_SCHEMA = "version string, fingerprint string, table string, at string, path string"
 
 
@@ -63,11 +67,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def input_fingerprint(frames: list[DataFrame], mode: str) -> str:
-    """A digest of the files behind the inputs and the load mode."""
-    h = hashlib.sha1(mode.encode())
+    """A digest of the load mode and of the files behind the inputs: names, sizes and times.
+
+    The files are digested in Spark; the driver gets two numbers per table.
+    """
+    h = hashlib.sha1(f"{LOGIC_VERSION} {mode}".encode())
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            h.update(f.encode())
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        number, digest = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).head()
+        h.update(f"{number} {digest};".encode())
     return h.hexdigest()
 
 
@@ -80,13 +88,13 @@ class WarehouseStore:
 
     def _read_json(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/{name}")
+            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/{name}/entry-*")
         except AnalysisException:
             return None
 
     def _append(self, name: str, row: dict) -> None:
         df = self.spark.createDataFrame([{"path": None, **row}], _LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").json(f"{self.root}/{name}")
+        df.coalesce(1).write.json(f"{self.root}/{name}/entry-{uuid.uuid4().hex}")
 
     def new_table_path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/{version}/{table}-{uuid.uuid4().hex[:12]}"
@@ -136,8 +144,9 @@ class WarehouseStore:
             return None, set()
         commits = self._read_json("commits")
         mine = progress.where(F.col("fingerprint") == fingerprint)
-        if commits is not None:
-            mine = mine.join(commits.select("version"), "version", "left_anti")
+        for ended in (commits, self._read_json("rejected")):
+            if ended is not None:
+                mine = mine.join(ended.select("version"), "version", "left_anti")
         rows = mine.select("version", "table", "at").collect()
         if not rows:
             return None, set()
@@ -151,6 +160,22 @@ class WarehouseStore:
                                   "path": path})
         return self.spark.read.parquet(path)
 
+    def take_over(self, version: str, fingerprint: str, table: str, path: str) -> None:
+        """Make a table that a stopped load wrote part of another version."""
+        self._append("progress", {"version": version, "fingerprint": fingerprint, "table": table, "at": _now(),
+                                  "path": path})
+
+    def published_for(self, fingerprint: str) -> dict[str, DataFrame] | None:
+        """The published tables if the latest version was loaded from this input, else None."""
+        version, commits = self.published_version(), self._read_json("commits")
+        if version is None or commits.where((F.col("version") == version) & (F.col("fingerprint") == fingerprint)).isEmpty():
+            return None
+        return self.read_published()
+
+    def reject(self, version: str, fingerprint: str) -> None:
+        """Record that a version failed its checks; no later load takes its tables over."""
+        self._append("rejected", {"version": version, "fingerprint": fingerprint, "table": None, "at": _now()})
+
     def read(self, version: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.table_paths(version)[table])
 
@@ -162,6 +187,13 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
+def source_fingerprint(sources: Sources, log: DataFrame | None = None) -> str:
+    """The fingerprint of a load's input."""
+    inputs = [sources.table(t) for t in ("src_customers", "src_suppliers", "src_categories", "src_shippers",
+                                         "src_products", "src_orders", "src_order_details")]
+    return input_fingerprint(inputs + ([log] if log is not None else []), "rules" if log is None else "supplied_log")
+
+
 def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFrame | None = None,
                    stop_after: str | None = None) -> dict[str, DataFrame]:
     """Load, check and publish the warehouse; returns the published tables.
@@ -172,20 +204,17 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     with ``LoadStopped``.
     """
     store = WarehouseStore(spark, root)
-    inputs = [sources.table(t) for t in ("src_customers", "src_suppliers", "src_categories", "src_shippers",
-                                         "src_products", "src_orders", "src_order_details")]
-    mode = "rules" if log is None else "supplied_log"
-    fingerprint = input_fingerprint(inputs + ([log] if log is not None else []), mode)
+    fingerprint = source_fingerprint(sources, log)
     previous = store.read_published()
-    version, done = store.unfinished(fingerprint)
-    if version is None:
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    stopped, done = store.unfinished(fingerprint)
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
     written: dict[str, DataFrame] = {}
-    done_paths = store.table_paths(version) if done else {}
+    done_paths = store.table_paths(stopped) if done else {}
 
     def step(table: str, build) -> DataFrame:
         if table in done:
+            store.take_over(version, fingerprint, table, done_paths[table])
             written[table] = spark.read.parquet(done_paths[table])
         else:
             written[table] = store.write(version, fingerprint, table, build())
@@ -209,6 +238,7 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     checks = warehouse_constraint_check(written).where(F.col("bad_rows") > 0).collect()
     if checks:
         detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['check_kind']}: {r['bad_rows']}" for r in checks)
+        store.reject(version, fingerprint)
         raise ConstraintViolation(f"version {version} not published: {detail}")
     store.commit(version, fingerprint)
     return written

@@ -157,14 +157,11 @@ def source_order_dates(orders: DataFrame) -> DataFrame:
     ).select("source_db", "OrderID", "_o.OrderDate", "_o.EnteredAt")
 
 
-LATE_ENTRY_SECONDS = 30 * 24 * 3600
-
-
 def daily_revenue_late_cutoff(wh: Warehouse, orders: DataFrame) -> DataFrame:
     """Daily revenue by order date counting orders entered within 30 days of their order date;
     later entries are counted apart."""
     df = wh.fact_orders.join(source_order_dates(orders), ["source_db", "OrderID"], "left")
-    late = (F.unix_timestamp(F.col("EnteredAt").cast("timestamp")) - F.unix_timestamp(F.col("OrderDate").cast("timestamp"))) > LATE_ENTRY_SECONDS
+    late = F.col("EnteredAt") > F.col("OrderDate") + F.expr("INTERVAL '30' DAY")
     late = F.coalesce(late, F.lit(False))
     return df.groupBy(F.to_date("OrderDate").alias("order_date")).agg(
         F.coalesce(F.sum(F.when(~late, F.col("TotalPrice"))), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
