@@ -56,62 +56,60 @@ def vocabulary(model_file: str) -> dict[str, float]:
 
 
 class Lattice:
-    """All segmentations of words into pieces."""
+    """All segmentations of words into pieces.
+
+    What leads to a position depends only on the letters before it.  Successive words
+    with a common beginning share that work, so words are best given in sorted order.
+    """
 
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
-        # Every beginning of a piece, so that a search ends where no piece goes on.
-        self.known: dict[str, float | None] = {p[:n]: None for p in pieces for n in range(1, len(p))}
+        # Every ending of a piece, so that a search goes back no further than pieces do.
+        self.known: dict[str, float | None] = {p[n:]: None for p in pieces for n in range(1, len(p))}
         self.known |= {p: s for p, s in pieces.items() if not p.startswith("<0x")}
-
-    def edges(self, word: str) -> list[list[tuple[int, str | tuple, float]]]:
-        """For each position the (end, piece, log-probability) of what can start there."""
-        out, known, size = [], self.known, len(word)
-        for i in range(size):
+        self.word = ""
+        self.into: list[list[tuple[int, str | tuple, float]]] = [[]]
+        self.alpha = [0.0]
+
+    def forward(self, word: str) -> None:
+        """Log-probability of reaching each position (``alpha``) and the pieces that end there (``into``)."""
+        known, into, alpha = self.known, self.into, self.alpha
+        shared = len(os.path.commonprefix((word, self.word)))
+        del into[shared + 1:], alpha[shared + 1:]
+        self.word = word
+        for end in range(shared + 1, len(word) + 1):
             found = []
-            for end in range(i + 1, size + 1):
-                piece = word[i:end]
+            if known.get(word[end - 1]) is None:
+                spelt = tuple(f"<0x{b:02X}>" for b in word[end - 1].encode("utf-8", "replace"))
+                found.append((end - 1, spelt, sum(map(self.pieces.__getitem__, spelt))))
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
                 if piece not in known:
                     break
                 if (score := known[piece]) is not None:
-                    found.append((end, piece, score))
-            if not found or found[0][0] != i + 1:
-                spelt = tuple(f"<0x{b:02X}>" for b in word[i].encode("utf-8", "replace"))
-                found.append((i + 1, spelt, sum(map(self.pieces.__getitem__, spelt))))
-            out.append(found)
-        return out
-
-    def forward(self, edges: list) -> list[float]:
-        """Log-probability of reaching each position, over all segmentations."""
-        into: list[list[float]] = [[] for _ in range(len(edges) + 1)]
-        alpha = [0.0]
-        for i, found in enumerate(edges):
-            here = alpha[i]
-            for end, _, score in found:
-                into[end].append(here + score)
-            alpha.append(_log_sum(into[i + 1]))
-        return alpha
+                    found.append((start, piece, score))
+            into.append(found)
+            alpha.append(_log_sum([alpha[start] + score for start, _, score in found]))
 
     def log_probability(self, word: bytes) -> float:
-        return self.forward(self.edges(START + word.decode("utf-8", "replace")))[-1]
+        self.forward(START + word.decode("utf-8", "replace"))
+        return self.alpha[-1]
 
     def expect(self, word: bytes, times: int, counts: dict[str, float]) -> None:
         """Add the expected uses of every piece in ``times`` occurrences of a word."""
-        edges = self.edges(START + word.decode("utf-8", "replace"))
-        alpha = self.forward(edges)
-        beta = [0.0] * (len(edges) + 1)
-        for i in range(len(edges) - 1, -1, -1):
-            rest = [score + beta[end] for end, _, score in edges[i]]
-            top = max(rest)
-            parts = [math.exp(r - top) for r in rest]
-            beta[i] = top + math.log(sum(parts))
-            scale = times * math.exp(alpha[i] - alpha[-1] + top)
-            for (_, piece, _), part in zip(edges[i], parts):
-                if piece.__class__ is str:
-                    counts[piece] += scale * part
-                else:
-                    for p in piece:
-                        counts[p] += scale * part
+        self.forward(START + word.decode("utf-8", "replace"))
+        alpha = self.alpha
+        passing = [0.0] * (len(alpha) - 1) + [float(times)]  # expected segmentations that cut at each position
+        for end in range(len(alpha) - 1, 0, -1):
+            if here := passing[end]:
+                for start, piece, score in self.into[end]:
+                    share = here * math.exp(alpha[start] + score - alpha[end])
+                    passing[start] += share
+                    if piece.__class__ is str:
+                        counts[piece] += share
+                    else:
+                        for p in piece:
+                            counts[p] += share
 
 
 def _log_sum(logs: list[float]) -> float:
@@ -160,7 +158,7 @@ def fit_pieces(words: DataFrame, pieces: dict[str, float], texts: int, rounds: i
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts: dict[str, float] = defaultdict(float)
             for batch in batches:
-                for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for word, n in sorted(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                     _lattice(shared).expect(word, n, counts)
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.float64())],
                                              names=["piece", "uses"])
@@ -204,8 +202,9 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary_file: str) ->
 
     @arrow_udf("double")
     def lattice(words: pa.Array) -> pa.Array:
-        score = _lattice(shared).log_probability
-        return pa.array([score(w.as_py()) / LOG_10 for w in words], pa.float64())
+        score, words = _lattice(shared).log_probability, words.to_pylist()
+        scores = {w: score(w) / LOG_10 for w in sorted(words)}
+        return pa.array([scores[w] for w in words], pa.float64())
 
     scored = save_and_reload(counted.select("word", "n", lattice("word").alias("lattice")))
     top = scored.where(F.col("n") >= _frequent(counted, FREQUENT_WORDS)).collect()
