@@ -85,7 +85,10 @@ def _hit_join(df: DataFrame, parents: DataFrame, left_key: Column, parent_key: C
         .dropDuplicates(["_k_src", "_k_key"])
         .withColumn(hit, F.lit(True))
     )
-    keys = F.broadcast(keys) if broadcast else splittable(keys)
+    if broadcast:
+        keys = F.broadcast(keys)
+    elif not df.isStreaming:  # adaptive execution, which splits hot keys, is off in streams
+        keys = splittable(keys)
     joined = df.join(keys, (F.col("source_db") == F.col("_k_src")) & (left_key == F.col("_k_key")), "left")
     return joined.drop("_k_src", "_k_key").withColumn(hit, F.coalesce(F.col(hit), F.lit(False)))
 
@@ -149,7 +152,8 @@ def line_flags(lines: DataFrame, products: DataFrame, lookup: DataFrame | None =
     """
     keys = lookup if lookup is not None else product_keys(products)
     right = keys.withColumnRenamed("source_db", "_p_src").withColumnRenamed("ProductID", "_p_id").withColumn("_p_hit", F.lit(True))
-    right = splittable(right)  # one product may be on a tenth of all lines
+    if not lines.isStreaming:  # adaptive execution, which splits hot products, is off in streams
+        right = splittable(right)
     df = lines.join(right, (F.col("source_db") == F.col("_p_src")) & (F.col("ProductID") == F.col("_p_id")), "left")
     df = df.drop("_p_src", "_p_id").withColumn(flag(7), F.col("_p_hit").isNull()).drop("_p_hit")
     return line_row_flags(df)
