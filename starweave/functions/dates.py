@@ -32,6 +32,12 @@ def date_key(ts: Column | str, start: dt.date = CALENDAR_START, end: dt.date = C
     )
 
 
+def date_of_key(key: Column | str, start: dt.date = CALENDAR_START) -> Column:
+    """The calendar date of a TimeKey; NULL for the unknown date."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.when(k != UNKNOWN_DATE_KEY, F.date_add(F.lit(start), k))
+
+
 def week_of_year_us(d: Column) -> Column:
     """Week number with weeks starting on Sunday and 1 January in week 1 (1 to 54)."""
     first_weekday = F.dayofweek(F.trunc(d, "year"))

@@ -9,6 +9,8 @@ session sets it, otherwise a folder per source under ``spark.sql.warehouse.dir``
 from __future__ import annotations
 
 import hashlib
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from starweave.functions.dates import date_key
 from starweave.operators import actions, rules
 from starweave.operators.keys import assign_surrogate_keys
-from starweave.plans import audits, profiles, reports
+from starweave.plans import audits, marts, profiles, reports
 from starweave.plans.dimensions import (
     build_dim_customers,
     build_dim_products,
@@ -26,10 +28,10 @@ from starweave.plans.dimensions import (
 )
 from starweave.plans.publish import (
     LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, source_fingerprint)
-from starweave.plans.as_written import load_as_written
-from starweave.plans.warehouse import Warehouse, build_warehouse, flag_sources_from_log
+from starweave.plans import as_written
+from starweave.plans.warehouse import Warehouse, flag_sources_from_log, published_warehouse
 from starweave.sources.findings_log import normalize_log
-from starweave.sources.tables import Sources, read_findings_log, read_sources
+from starweave.sources.tables import SOURCE_ORDER, Sources, read_findings_log, read_sources
 from starweave.streaming.facts import FactStream, start_fact_stream
 from starweave.streaming.findings import (
     read_line_findings,
@@ -59,9 +61,16 @@ def _prepare(spark: SparkSession, source_dir: str) -> Sources:
     return read_sources(spark, source_dir)
 
 
+def _published_tables(spark: SparkSession, source_dir: str, sources: Sources) -> dict[str, DataFrame]:
+    """The published tables of the sources, loaded first only if no published version matches them."""
+    root = warehouse_root(spark, source_dir, "warehouse")
+    return WarehouseStore(spark, root).published_for(source_fingerprint(sources)) or load_warehouse(spark, sources, root)
+
+
 def _warehouse(spark: SparkSession, source_dir: str) -> tuple[Sources, Warehouse]:
+    """The sources and their published warehouse, for reports and audits."""
     sources = _prepare(spark, source_dir)
-    return sources, build_warehouse(spark, sources)
+    return sources, published_warehouse(sources, _published_tables(spark, source_dir, sources))
 
 
 # --- rules ------------------------------------------------------------------
@@ -268,10 +277,45 @@ def warehouse_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def supplied_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The warehouse load acting on the supplied findings log instead of the rules; returns the fact."""
+    """Load and publish the warehouse acting on the supplied findings log instead of the rules; returns the fact.
+
+    The log may miss an unknown shipper, whose orders then load without a carrier.  Such rows
+    are reported in the table ``tolerated_violations`` and do not stop the load.
+    """
+    s = _prepare(spark, source_dir)
+    return load_warehouse(spark, s, warehouse_root(spark, source_dir, "supplied_log"),
+                          log=read_findings_log(spark, source_dir), tolerated=("ShipperCompany",))["fact_orders"]
+
+
+def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published versions of a new warehouse that is loaded from the first source alone, then from all."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, f"history-{uuid.uuid4().hex[:12]}")
+    load_warehouse(spark, s.only(SOURCE_ORDER[0]), root)
+    load_warehouse(spark, s, root)
+    loaded = ["dim_time", "dim_customers", "dim_suppliers", "dim_products", "stage_orders", "fact_orders"]
+    return WarehouseStore(spark, root).history().where(F.col("table_name").isin(loaded))
+
+
+def warehouse_merge_new_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changes in each table when the first-ranked source joins a warehouse published from the other one."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, f"merge-{uuid.uuid4().hex[:12]}")
+    before = load_warehouse(spark, s.only(SOURCE_ORDER[-1]), root)
+    return marts.table_changes(before, load_warehouse(spark, s, root))
+
+
+def sales_mart_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish one wide sales table from the published warehouse, every key resolved to attributes."""
+    mart = marts.sales_mart(_published_tables(spark, source_dir, _prepare(spark, source_dir)))
+    return WarehouseStore(spark, warehouse_root(spark, source_dir, "sales_mart")).publish({"sales": mart})["sales"]
+
+
+def closed_year_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of orders up to 1997 that entered or left the fact after that year was closed, with their revenue."""
     s = _prepare(spark, source_dir)
-    log = read_findings_log(spark, source_dir)
-    return build_warehouse(spark, s, log=log).fact_orders
+    entries = spark.read.parquet(f"{source_dir.rstrip('/')}/src_line_entries.parquet")
+    return marts.closed_year_restatement(spark, s, entries, _published_tables(spark, source_dir, s))
 
 
 def as_written_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,11 +323,28 @@ def as_written_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame
     its dimensions, staging and fact and returns the fact rows."""
     s = _prepare(spark, source_dir)
     flagged = flag_sources_from_log(s, read_findings_log(spark, source_dir))
-    tables = load_as_written(spark, s, flagged)
+    tables = as_written.load_as_written(spark, s, flagged)
     store = WarehouseStore(spark, warehouse_root(spark, source_dir, "as_written"))
     return store.publish(tables)["fact_orders"]
 
 
+def as_written_party_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer and supplier rows that the original script inserts, doubled and missing ones included."""
+    s = _prepare(spark, source_dir)
+    return as_written.party_dimension_rows(flag_sources_from_log(s, read_findings_log(spark, source_dir)))
+
+
+def as_written_line_dispositions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source line's fate under the original script beside its fate under the default load."""
+    s = _prepare(spark, source_dir)
+    flagged = flag_sources_from_log(s, read_findings_log(spark, source_dir))
+    lines = as_written.line_dispositions(s, flagged, as_written.dimensions_and_staging(spark, s, flagged))
+    conformed = _published_tables(spark, source_dir, s)["line_dispositions"].select(
+        "source_db", "row_id", F.col("disposition").alias("conformed"))
+    return lines.join(conformed, ["source_db", "row_id"]).select(
+        "source_db", "row_id", "OrderID", "ProductID", F.col("disposition").alias("as_written"), "conformed", "fact_rows")
+
+
 def explain_fact_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source line with the disposition that explains whether and why it was lost."""
     return _warehouse(spark, source_dir)[1].dispositions
@@ -394,10 +455,7 @@ def source_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key and not-null violations of the published warehouse (loading it first if needed)."""
-    s = _prepare(spark, source_dir)
-    root = warehouse_root(spark, source_dir, "warehouse")
-    tables = WarehouseStore(spark, root).published_for(source_fingerprint(s)) or load_warehouse(spark, s, root)
-    return audits.warehouse_constraint_check(tables)
+    return audits.warehouse_constraint_check(_published_tables(spark, source_dir, _prepare(spark, source_dir)))
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,7 +472,8 @@ def audit_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trace_flagged_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged keys of rules 5 and 7 to 11 and whether they reached the warehouse."""
-    return audits.trace_flagged_keys(_warehouse(spark, source_dir)[1])
+    s, wh = _warehouse(spark, source_dir)
+    return audits.trace_flagged_keys(replace(wh, flagged=rules.evaluate_rules(s)))
 
 
 def audit_dimension_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,7 +484,8 @@ def audit_dimension_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_fixes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values the load repaired in the dimensions."""
-    return audits.audit_fixes(_warehouse(spark, source_dir)[1])
+    s, wh = _warehouse(spark, source_dir)
+    return audits.audit_fixes(replace(wh, flagged=rules.evaluate_rules(s)))
 
 
 # --- profiles ---------------------------------------------------------------
@@ -435,6 +495,11 @@ def cross_source_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFra
     return profiles.cross_source_duplicate_keys(_prepare(spark, source_dir))
 
 
+def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, distinct values, lengths and extremes of every source column, per database."""
+    return profiles.source_column_profile(_prepare(spark, source_dir))
+
+
 def postal_shape_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postal code shapes per standardised country."""
     s = _prepare(spark, source_dir)

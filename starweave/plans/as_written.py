@@ -5,14 +5,12 @@ reproduces what the script actually loads, acting on a supplied findings log
 as the script does, so that a new warehouse can be compared with the one it
 replaces and every difference traced to a known defect:
 
-- Customers and suppliers are appended from every source; a natural key in
-  two sources has two dimension rows, and its fact rows are doubled.
-- The first source stages an order unless rule 8 rejected it, but readmits it
-  with a rule 9, 10 or 11 finding; a missing ship date becomes 2017-10-27,
-  which is outside the calendar, so the order's lines never load.
-- Later sources stage rule 9 orders with the fallback carrier (keeping a
-  missing ship date), then merge the others (rule 10 and 11 findings readmit,
-  rule 9 does not); an OrderID already staged keeps its first copy.
+- Customers and suppliers are appended from every source, once with a
+  standardised country and once as they are, depending on their findings.  A
+  natural key may so have several dimension rows, and its fact rows repeat.
+- A rule 9, 10 or 11 finding readmits an order that rule 8 rejected; a missing
+  ship date becomes 2017-10-27, which is outside the calendar, so the order's
+  lines never load.
 - The fact joins the shipper on the raw ShipVia, so repaired orders drop out,
   and joins staging on OrderID alone.
 - A rule 3 finding readmits a line of an order whose other line was rejected,
@@ -20,15 +18,10 @@ replaces and every difference traced to a known defect:
 - Dates match the calendar with their time of day.
 - A later source's rule 12 finding upper-cases the name of a product whichever
   source loaded it.
-- The fact is merged source by source on (customer, product, supplier, order
-  date) keys: a later source's matching row only rewrites ``OrderID``.
-
-Two rows of one source with the same merge key (for example one product on
-two lines of an order) break the original fact's primary key, and the
-original statement then fails and loads nothing from that source.  By default
-every offered row is loaded and ``merge_conflicts`` counts, per source, the
-keys and rows that would have failed the original; ``fail_on_conflict=True``
-instead skips such a source's merge entirely, as the original does.
+- The fact is merged on (product, customer, supplier, order date) keys: where
+  both sources offer a row, the first source's stays and takes the later one's
+  ``OrderID``.  Where one source offers several rows for a key, the original
+  statement fails; here they are all loaded, and ``merge_conflicts`` lists the key.
 """
 
 from __future__ import annotations
@@ -41,6 +34,7 @@ from pyspark.sql import functions as F
 from starweave.functions.dates import CALENDAR_END, CALENDAR_START, UNKNOWN_DATE, UNKNOWN_DATE_KEY
 from starweave.functions.money import discount4, line_total
 from starweave.functions.text import code_key, country_alias_target, full_upper
+from starweave.operators.actions import with_order_cascade
 from starweave.operators.keys import assign_surrogate_keys, first_by_source, source_rank
 from starweave.operators.rules import FALLBACK_CARRIER, FlaggedSources, flag
 from starweave.plans.dimensions import (
@@ -50,12 +44,14 @@ from starweave.plans.dimensions import (
     SUPPLIER_COLUMNS,
     product_category_join,
 )
+from starweave.plans.facts import FACT_COLUMNS, shippers_by_source
+from starweave.sources.scratch import save_and_reload, splittable
 from starweave.sources.tables import SOURCE_ORDER, Sources
 
 # The ship date the original writes on orders without one; it lies outside the calendar.
 DEFAULT_SHIP_DATE = dt.datetime(2017, 10, 27)
 
-MERGE_KEY = ["CustomerKey", "ProductKey", "SupplierKey", "OrderDateKey"]
+MERGE_KEY = ["ProductKey", "CustomerKey", "SupplierKey", "OrderDateKey"]
 
 
 def exact_date_key(ts: Column) -> Column:
@@ -69,14 +65,35 @@ def exact_date_key(ts: Column) -> Column:
     return F.when(midnight, key).cast("int")
 
 
-def appended_parties(spark: SparkSession, flagged: DataFrame, columns: list[str], key_name: str) -> DataFrame:
-    """Every party row of every source (countries standardised on rule 4 or 5 rows), keyed."""
+def party_forms(flagged: DataFrame) -> DataFrame:
+    """The rows that the original inserts for every customer or supplier row, ``_form`` telling them apart.
+
+    An alias with a rule 4 or 5 finding gives a row with the standard country, and a
+    row without a rule 4 finding gives one as it is: none, one or both.
+    """
     target = country_alias_target("Country")
-    rows = flagged.withColumn(
-        "Country", F.when((F.col(flag(4)) | F.col(flag(5))) & target.isNotNull(), target).otherwise(F.col("Country"))
-    )
-    rows = rows.withColumn("_row_key", F.concat_ws("|", F.lpad(source_rank().cast("string"), 4, "0"), "row_id"))
-    keys = assign_surrogate_keys(spark, rows.select("_row_key"), "_row_key", key_name)
+    forms = F.array_compact(F.array(
+        F.when((F.col(flag(4)) | F.col(flag(5))) & target.isNotNull(),
+               F.struct(F.lit(1).alias("form"), target.alias("Country"))),
+        F.when(~F.col(flag(4)), F.struct(F.lit(2).alias("form"), F.col("Country").alias("Country")))))
+    return flagged.withColumn("_inserted", F.explode(forms)).withColumns(
+        {"Country": F.col("_inserted.Country"), "_form": F.col("_inserted.form")}).drop("_inserted")
+
+
+def party_dimension_rows(flagged: FlaggedSources) -> DataFrame:
+    """All customer and supplier rows that the original inserts, in one list."""
+    def rows(party: str, df: DataFrame, key: str) -> DataFrame:
+        return party_forms(df).select(F.lit(party).alias("party"), "source_db", "row_id",
+                                      F.col(key).cast("string").alias("natural_key"), "Country")
+    return rows("customers", flagged.customers, "CustomerID").unionAll(
+        rows("suppliers", flagged.suppliers, "SupplierID"))
+
+
+def appended_parties(spark: SparkSession, flagged: DataFrame, columns: list[str], key_name: str) -> DataFrame:
+    """The party rows of every source, with surrogate keys."""
+    rows = party_forms(flagged).withColumn(
+        "_row_key", F.concat_ws("|", F.lpad(source_rank().cast("string"), 4, "0"), "row_id", "_form"))
+    keys = assign_surrogate_keys(spark, rows.select("_row_key").distinct(), "_row_key", key_name)
     return rows.join(keys, "_row_key").select(key_name, "source_db", *columns)
 
 
@@ -127,87 +144,104 @@ def staging_as_written(flagged_orders: DataFrame, order: tuple[str, ...] = SOURC
     return staged.select(*STAGE_COLUMNS)
 
 
-def fact_source_rows(src: str, sources: Sources, flagged: FlaggedSources, staging: DataFrame,
-                     dim_customers: DataFrame, dim_products: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
-    """The rows one source offers the fact merge: the original twelve-way inner join."""
-    lines = flagged.lines.where(F.col("source_db") == src)
-    bad_orders = lines.where(F.col(flag(2)) | F.col(flag(7))).select("OrderID").distinct()
-    lines = lines.join(bad_orders.withColumn("_bad", F.lit(True)), "OrderID", "left").where(
-        F.col("_bad").isNull() | F.col(flag(3))
-    )
-    orders = sources.orders.where(F.col("source_db") == src).select(
-        "OrderID", F.col("CustomerID").alias("_cust"), "OrderDate", "RequiredDate", F.col("ShipVia").alias("_via")
-    )
-    products = sources.products.where(F.col("source_db") == src).select("ProductID", "SupplierID")
-    suppliers = sources.suppliers.where(F.col("source_db") == src).select("SupplierID")
-    shippers = sources.shippers.where(F.col("source_db") == src).select(
-        F.col("ShipperID").alias("_via"), "CompanyName", "Phone"
-    )
-    df = (
-        lines.select("row_id", "OrderID", "ProductID", "UnitPrice", "Quantity", "Discount")
-        .join(orders, "OrderID")
-        .join(staging.select("OrderID", F.col("ShippedDate").alias("_shipped")), "OrderID")
-        .join(dim_customers.select(code_key("CustomerID").alias("_ck"), "CustomerKey"),
-              code_key("_cust") == F.col("_ck"))
-        .join(dim_products.select("ProductID", "ProductKey"), "ProductID")
-        .join(products, "ProductID")
-        .join(suppliers, "SupplierID")
-        .join(dim_suppliers.select("SupplierID", "SupplierKey"), "SupplierID")
-        .join(F.broadcast(shippers), "_via")
-        .withColumns({
-            "OrderDateKey": exact_date_key(F.col("OrderDate")),
-            "RequiredDateKey": exact_date_key(F.col("RequiredDate")),
-            "ShippedDateKey": exact_date_key(F.col("_shipped")),
-        })
-        .where(F.col("OrderDateKey").isNotNull() & F.col("RequiredDateKey").isNotNull()
-               & F.col("ShippedDateKey").isNotNull())
-    )
-    return df.select(
-        F.lit(src).alias("source_db"), F.col("row_id").alias("line_row_id"), *MERGE_KEY, "RequiredDateKey",
-        "ShippedDateKey", "OrderID", "UnitPrice", "Quantity", discount4("Discount").alias("Discount"),
-        line_total("Quantity", "UnitPrice", "Discount").alias("TotalPrice"),
-        F.col("CompanyName").alias("ShipperCompany"), F.col("Phone").alias("ShipperPhone"),
-    )
-
-
-def merge_key_conflicts(rows: DataFrame) -> tuple[int, int]:
-    """(keys, rows): merge keys that more than one offered row carries, and those rows."""
-    repeated = rows.groupBy(*MERGE_KEY).count().where(F.col("count") > 1)
-    got = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).head()
-    return int(got[0]), int(got[1])
-
-
-def merge_fact(target: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """One source's MERGE: a matching target row takes the new OrderID (the largest, when several
-    offered rows match it), other rows are inserted."""
-    if target is None:
-        return rows
-    update = rows.groupBy(*MERGE_KEY).agg(F.max("OrderID").alias("_new_id"))
-    updated = target.join(update, MERGE_KEY, "left").withColumn(
-        "OrderID", F.coalesce(F.col("_new_id"), F.col("OrderID"))
-    ).drop("_new_id")
-    inserted = rows.join(target.select(*MERGE_KEY), MERGE_KEY, "left_anti")
-    return updated.select(*rows.columns).unionByName(inserted)
-
-
-def load_as_written(spark: SparkSession, sources: Sources, flagged: FlaggedSources,
-                    order: tuple[str, ...] = SOURCE_ORDER, fail_on_conflict: bool = False) -> dict[str, DataFrame]:
+def _matches(dimension: DataFrame, key: Column, name: str) -> DataFrame:
+    """How many dimension rows each key has."""
+    return splittable(dimension.where(key.isNotNull()).groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias(name)))
+
+
+def line_dispositions(sources: Sources, flagged: FlaggedSources, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every source line with the first reason that keeps it out of the original fact, or ``loaded``.
+
+    ``tables`` holds the original's dimensions and staged orders.  ``fact_rows`` counts the
+    rows the line offers.  Lookups by order are made on the headers, which are fewer than the lines.
+    """
+    first_row = lambda *columns: F.min_by(F.struct(*columns), F.col("row_id")).alias("_first")
+    orders = sources.orders.groupBy("source_db", "OrderID").agg(
+        first_row("CustomerID", "OrderDate", "RequiredDate", "ShipVia")).select("source_db", "OrderID", "_first.*")
+    staged = tables["stage_orders"].select("OrderID", F.col("ShippedDate").alias("_shipped"), F.lit(True).alias("_staged"))
+    customers = _matches(tables["dim_customers"], code_key("CustomerID"), "_customers")
+    shippers = shippers_by_source(sources.shippers).select(
+        "source_db", F.col("ShipperID").alias("ShipVia"), F.col("CompanyName").alias("ShipperCompany"),
+        F.col("Phone").alias("ShipperPhone"), F.lit(True).alias("_shipper"))
+    orders = (
+        orders.join(staged, "OrderID", "left")
+        .join(customers, code_key("CustomerID") == F.col("_key"), "left").drop("_key")
+        .join(F.broadcast(shippers), ["source_db", "ShipVia"], "left")
+        .select("source_db", "OrderID", "CustomerID", "_staged", "_customers", "_shipper", "ShipperCompany", "ShipperPhone",
+                exact_date_key(F.col("OrderDate")).alias("OrderDateKey"),
+                exact_date_key(F.col("RequiredDate")).alias("RequiredDateKey"),
+                exact_date_key(F.col("_shipped")).alias("ShippedDateKey")))
+
+    known = sources.suppliers.select("source_db", "SupplierID").distinct().withColumn("_known", F.lit(True))
+    products = (
+        sources.products.groupBy("source_db", "ProductID").agg(first_row("SupplierID")).select(
+            "source_db", "ProductID", "_first.SupplierID")
+        .join(tables["dim_products"].select("ProductID", "ProductKey"), "ProductID", "left")
+        .join(known, ["source_db", "SupplierID"], "left")
+        .join(_matches(tables["dim_suppliers"], F.col("SupplierID"), "_suppliers"), F.col("SupplierID") == F.col("_key"),
+              "left").drop("_key"))
+
+    df = with_order_cascade(flagged.lines).join(splittable(orders), ["source_db", "OrderID"], "left").join(
+        splittable(products), ["source_db", "ProductID"], "left")
+    exempt = F.col(flag(3))
+    reason = (
+        F.when((F.col(flag(2)) | F.col(flag(7))) & ~exempt, "line_rejected")
+        .when(F.col("order_bad") & ~exempt, "order_cascade")
+        .when(F.col("_staged").isNull(), "order_not_staged")
+        .when(F.col("_customers").isNull(), "no_customer")
+        .when(F.col("ProductKey").isNull(), "no_product")
+        .when(F.col("_known").isNull() | F.col("_suppliers").isNull(), "no_supplier")
+        .when(F.col("_shipper").isNull(), "no_shipper")
+        .when(F.col("OrderDateKey").isNull() | F.col("RequiredDateKey").isNull() | F.col("ShippedDateKey").isNull(),
+              "no_date")
+        .otherwise("loaded"))
+    return df.withColumn("disposition", reason).select(
+        "source_db", "row_id", "OrderID", "ProductID", "disposition",
+        F.when(F.col("disposition") == "loaded", F.col("_customers") * F.col("_suppliers")).otherwise(0).cast("long")
+        .alias("fact_rows"),
+        "CustomerID", "SupplierID", "ProductKey", "OrderDateKey", "RequiredDateKey", "ShippedDateKey", "UnitPrice",
+        "Quantity", "Discount", "ShipperCompany", "ShipperPhone")
+
+
+def offered_rows(lines: DataFrame, dim_customers: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+    """The rows that loaded lines offer to the fact: one per matching customer row and supplier row."""
+    loaded = lines.where(F.col("disposition") == "loaded")
+    customers = dim_customers.select(code_key("CustomerID").alias("_code"), "CustomerKey")
+    return loaded.join(customers, code_key("CustomerID") == F.col("_code")).join(
+        dim_suppliers.select("SupplierID", "SupplierKey"), "SupplierID").select(
+        "source_db", F.col("row_id").alias("line_row_id"), *MERGE_KEY, "RequiredDateKey", "ShippedDateKey", "OrderID",
+        "UnitPrice", "Quantity", discount4("Discount").alias("Discount"),
+        line_total("Quantity", "UnitPrice", "Discount").alias("TotalPrice"), "ShipperCompany", "ShipperPhone",
+    ).select(*FACT_COLUMNS)
+
+
+def merge_offers(rows: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> tuple[DataFrame, DataFrame]:
+    """The merged fact, and the merge keys for which one source offers several rows."""
+    offers = [F.count_if(F.col("source_db") == src).alias(f"rows_{src}") for src in order]
+    keys = rows.groupBy(*MERGE_KEY).agg(
+        *offers, F.min(source_rank()).alias("_first"), F.max_by("OrderID", source_rank()).alias("_last_id"))
+    several = F.greatest(*[F.col(f"rows_{src}") for src in order]) > 1
+    shared = keys.where(~several & (F.col("_first") < len(order) - 1) & (sum(F.col(f"rows_{src}") for src in order) > 1))
+    merged = rows.join(shared.select(*MERGE_KEY, "_first", "_last_id"), MERGE_KEY, "left").where(
+        F.col("_first").isNull() | (source_rank() == F.col("_first"))).withColumn(
+        "OrderID", F.coalesce("_last_id", "OrderID"))
+    return merged.select(*FACT_COLUMNS), keys.where(several).drop("_first", "_last_id")
+
+
+def dimensions_and_staging(spark: SparkSession, sources: Sources, flagged: FlaggedSources) -> dict[str, DataFrame]:
+    """The original's dimensions and staged orders."""
+    return {
+        "dim_customers": save_and_reload(appended_parties(spark, flagged.customers, CUSTOMER_COLUMNS, "CustomerKey")),
+        "dim_suppliers": save_and_reload(appended_parties(spark, flagged.suppliers, SUPPLIER_COLUMNS, "SupplierKey")),
+        "dim_products": save_and_reload(products_as_written(spark, flagged.products, sources.categories)),
+        "stage_orders": save_and_reload(staging_as_written(flagged.orders)),
+    }
+
+
+def load_as_written(spark: SparkSession, sources: Sources, flagged: FlaggedSources) -> dict[str, DataFrame]:
     """The original warehouse: dimensions, staging and fact, defects included."""
-    dim_customers = appended_parties(spark, flagged.customers, CUSTOMER_COLUMNS, "CustomerKey").checkpoint()
-    dim_suppliers = appended_parties(spark, flagged.suppliers, SUPPLIER_COLUMNS, "SupplierKey").checkpoint()
-    dim_products = products_as_written(spark, flagged.products, sources.categories).checkpoint()
-    staging = staging_as_written(flagged.orders, order).checkpoint()
-    fact = None
-    conflicts = []
-    for src in order:
-        rows = fact_source_rows(src, sources, flagged, staging, dim_customers, dim_products, dim_suppliers).checkpoint()
-        keys, repeated_rows = merge_key_conflicts(rows)
-        conflicts.append((src, keys, repeated_rows, bool(keys) and fail_on_conflict))
-        if keys and fail_on_conflict:
-            fact = rows.limit(0) if fact is None else fact
-            continue
-        fact = merge_fact(fact, rows).checkpoint()
-    report = spark.createDataFrame(
-        conflicts, "source_db string, conflicting_keys long, conflicting_rows long, merge_skipped boolean")
-    return {"dim_customers": dim_customers, "dim_suppliers": dim_suppliers, "dim_products": dim_products,
-            "stage_orders": staging, "fact_orders": fact, "merge_conflicts": report}
+    tables = dimensions_and_staging(spark, sources, flagged)
+    lines = line_dispositions(sources, flagged, tables)
+    offered = save_and_reload(offered_rows(lines, tables["dim_customers"], tables["dim_suppliers"]))
+    fact, conflicts = merge_offers(offered)
+    return tables | {"fact_orders": fact, "merge_conflicts": conflicts}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators.actions import accepted_orders, accepted_products, ship_via_text, standardize_country
 from starweave.operators.keys import first_by_source, keyed
-from starweave.operators.rules import flag
+from starweave.operators.rules import FALLBACK_CARRIER, flag
 from starweave.functions.text import full_upper
 
 PARTY_COLUMNS = ["CompanyName", "ContactName", "ContactTitle", "Address", "City", "Region", "PostalCode",
@@ -97,6 +97,13 @@ def stage_order_rows(flagged_orders: DataFrame) -> DataFrame:
     return win.select(*STAGE_COLUMNS, "ship_via_id", flag(9))
 
 
+def stage_rows_from_table(stage_orders: DataFrame) -> DataFrame:
+    """The rows of ``stage_order_rows``, recovered from the written stage_orders table."""
+    return stage_orders.select(
+        *STAGE_COLUMNS, F.expr("try_cast(ShipVia AS LONG)").alias("ship_via_id"),
+        F.coalesce(F.col("ShipVia") == FALLBACK_CARRIER, F.lit(False)).alias(flag(9)))
+
+
 def stage_orders_table(stage_rows: DataFrame) -> DataFrame:
     """The stage_orders table as published."""
     return stage_rows.select(*STAGE_COLUMNS)

@@ -28,6 +28,11 @@ FACT_COLUMNS = ["source_db", "line_row_id", "ProductKey", "CustomerKey", "Suppli
                 "RequiredDateKey", "ShippedDateKey", "OrderID", "UnitPrice", "Quantity", "Discount", "TotalPrice",
                 "ShipperCompany", "ShipperPhone"]
 
+# What a load publishes about every source line; the fact is computed from it.
+LINE_COLUMNS = ["source_db", "row_id", "OrderID", "ProductID", "disposition", "ProductKey", "CustomerKey", "SupplierKey",
+                "OrderDateKey", "RequiredDateKey", "ShippedDateKey", "UnitPrice", "Quantity", "Discount",
+                "ShipperCompany", "ShipperPhone"]
+
 DISPOSITIONS = ("line_rejected", "order_cascade", "order_not_staged", "no_customer", "no_product", "no_supplier",
                 "loaded")
 

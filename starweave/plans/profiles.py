@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starweave.functions.money import line_total
 from starweave.functions.text import code_key, phone_digits, postal_shape, standardized_country
@@ -15,7 +16,7 @@ from starweave.operators.graph import connected_components
 from starweave.plans.facts import shippers_by_source
 from starweave.operators.rules import order_line_totals
 from starweave.sources.scratch import save_and_reload, splittable
-from starweave.sources.tables import Sources
+from starweave.sources.tables import SOURCE_TABLES, Sources
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -179,3 +180,43 @@ def freight_anomaly_model(orders: DataFrame, lines: DataFrame, shippers: DataFra
         score.alias("score"),
         F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def source_column_profile(sources: Sources) -> DataFrame:
+    """Per source table, database and column: row, NULL, distinct and blank counts, longest text, extremes.
+
+    Distinct values are counted exactly, in two aggregations, so that no task holds a column's values.
+    """
+    return reduce(DataFrame.unionAll, [_profile_table(table, sources.table(table)) for table in SOURCE_TABLES])
+
+
+def _profile_table(table: str, df: DataFrame) -> DataFrame:
+    fields = [f for f in df.schema.fields if f.name != "source_db"]
+    none = lambda kind: F.lit(None).cast(kind)
+
+    def value(f) -> Column:
+        """The value as text, equal exactly where values are equal."""
+        if f.dataType == T.BinaryType():
+            return F.sha2(F.col(f.name), 256)
+        return (F.col(f.name) + F.lit(0).cast(f.dataType) if f.dataType == T.FloatType() else F.col(f.name)).cast("string")
+
+    def figures(f) -> Column:
+        text, binary = f.dataType == T.StringType(), f.dataType == T.BinaryType()
+        column = F.col(f.name)
+        return F.struct(
+            F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+            F.count_if(column.isNull()).alias("null_count"),
+            (F.count_if(F.trim(column) == "") if text else none("long")).alias("blank_count"),
+            (F.max(F.char_length(column)) if text else none("int")).alias("max_length"),
+            (none("string") if binary else F.min(column).cast("string")).alias("min_value"),
+            (none("string") if binary else F.max(column).cast("string")).alias("max_value"))
+
+    plain = df.groupBy("source_db").agg(F.array(*map(figures, fields)).alias("_all")).select(
+        "source_db", F.inline("_all"))
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), value(f).alias("_value")) for f in fields])
+    distinct = df.select("source_db", F.inline(pairs)).where(F.col("_value").isNotNull()).distinct().groupBy(
+        "source_db", "column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return plain.join(distinct, ["source_db", "column_name"], "left").select(
+        F.lit(table).alias("table_name"), "source_db", "column_name", "row_count", "null_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"), "blank_count", "max_length",
+        "min_value", "max_value")

@@ -6,6 +6,7 @@ Layout under a warehouse root (any Hadoop-compatible path):
   load; a table written again (after a stop) gets a new attempt folder.
 - ``progress/``: one JSON entry per table a load has written, naming its folder.
 - ``commits/``: one JSON entry per published version.
+- ``counts/``: the row counts of every published version's tables.
 - ``rejected/``: one JSON entry per version that failed its checks.
 
 Every log entry has a folder of its own, so loads may write entries at the same time.
@@ -27,26 +28,30 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.plans.audits import source_schema_validation, warehouse_constraint_check
 from starweave.plans.calendar import build_dim_time
 from starweave.plans.dimensions import build_dim_customers, build_dim_products, build_dim_suppliers
-from starweave.plans.warehouse import build_warehouse, flag_sources_from_log
+from starweave.plans.dimensions import stage_orders_table
+from starweave.plans.facts import LINE_COLUMNS, fact_rows
+from starweave.plans.warehouse import accepted_stage_rows, build_warehouse, flag_sources_from_log
 from starweave.operators.rules import evaluate_rules
 from starweave.sources.tables import Sources
 
 TABLE_ORDER = ("findings", "dim_time", "dim_customers", "dim_suppliers", "dim_products", "stage_orders",
-               "fact_orders", "quarantine_overlength")
+               "line_dispositions", "fact_orders", "quarantine_overlength")
 DIMENSIONS = ("dim_customers", "dim_suppliers", "dim_products")
 
 
 #: Part of every fingerprint; to be raised when the rules or loads change their results.
-LOGIC_VERSION = 2
+LOGIC_VERSION = 3
 _LOG_SCHEMA = "version string, fingerprint string, table string, at string, path string"
+_COUNTS_SCHEMA = "version string, table string, rows long"
 
 
 class LoadStopped(RuntimeError):
@@ -86,9 +91,9 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read_json(self, name: str) -> DataFrame | None:
+    def _read_json(self, name: str, schema: str = _LOG_SCHEMA) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/{name}/entry-*")
+            return self.spark.read.schema(schema).json(f"{self.root}/{name}/entry-*")
         except AnalysisException:
             return None
 
@@ -179,6 +184,28 @@ class WarehouseStore:
     def read(self, version: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.table_paths(version)[table])
 
+    def record_counts(self, version: str) -> None:
+        """Log the row counts of a version's tables, all counted in one job."""
+        counts = [self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(version).alias("version"), F.lit(table).alias("table"), "rows")
+            for table, path in self.table_paths(version).items()]
+        reduce(DataFrame.unionAll, counts).coalesce(1).write.json(f"{self.root}/counts/entry-{uuid.uuid4().hex}")
+
+    def history(self) -> DataFrame:
+        """One row per published version and table: ``version`` (numbered from 1 in order of
+        publication), ``table_name``, ``row_count``, ``is_current`` and ``input_fingerprint``.
+
+        The window runs over one row per publication.
+        """
+        numbered = self._read_json("commits").select(
+            F.col("version").alias("_id"), F.col("fingerprint").alias("input_fingerprint"),
+            F.row_number().over(Window.orderBy("at", "version")).alias("version"),
+            (F.row_number().over(Window.orderBy(F.desc("at"), F.desc("version"))) == 1).alias("is_current"))
+        counts = self._read_json("counts", _COUNTS_SCHEMA).select(
+            F.col("version").alias("_id"), F.col("table").alias("table_name"), F.col("rows").alias("row_count"))
+        return numbered.join(counts, "_id").select(
+            "version", "table_name", "row_count", "is_current", "input_fingerprint")
+
     def commit(self, version: str, fingerprint: str) -> None:
         self._append("commits", {"version": version, "fingerprint": fingerprint, "table": None, "at": _now()})
 
@@ -191,17 +218,19 @@ def source_fingerprint(sources: Sources, log: DataFrame | None = None) -> str:
     """The fingerprint of a load's input."""
     inputs = [sources.table(t) for t in ("src_customers", "src_suppliers", "src_categories", "src_shippers",
                                          "src_products", "src_orders", "src_order_details")]
-    return input_fingerprint(inputs + ([log] if log is not None else []), "rules" if log is None else "supplied_log")
+    mode = "rules" if log is None else "supplied_log"
+    return input_fingerprint(inputs + ([log] if log is not None else []), f"{mode} {sources.scope}")
 
 
 def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFrame | None = None,
-                   stop_after: str | None = None) -> dict[str, DataFrame]:
+                   stop_after: str | None = None, tolerated: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Load, check and publish the warehouse; returns the published tables.
 
     Each stage reads the tables earlier stages wrote, which cuts the plan's
     lineage at every table and lets a restart pick up where a stopped load
     ended.  ``stop_after`` names a table after whose write the load stops
-    with ``LoadStopped``.
+    with ``LoadStopped``.  NULLs in a required column named in ``tolerated`` do
+    not stop the load; they are published as the table ``tolerated_violations``.
     """
     store = WarehouseStore(spark, root)
     fingerprint = source_fingerprint(sources, log)
@@ -230,15 +259,23 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     step("dim_suppliers", lambda: build_dim_suppliers(spark, flagged.suppliers, existing.get("dim_suppliers")))
     step("dim_products", lambda: build_dim_products(spark, flagged.products, sources.categories,
                                                     existing.get("dim_products")))
-    wh = build_warehouse(spark, sources, log, built={d: written[d] for d in DIMENSIONS}, flagged=flagged)
-    step("stage_orders", lambda: wh.stage_orders)
-    step("fact_orders", lambda: wh.fact_orders)
+    step("stage_orders", lambda: stage_orders_table(accepted_stage_rows(sources, flagged, log)))
+    step("line_dispositions", lambda: build_warehouse(
+        spark, sources, log, built=written, flagged=flagged).resolved_lines.select(*LINE_COLUMNS))
+    step("fact_orders", lambda: fact_rows(written["line_dispositions"]))
     step("quarantine_overlength", lambda: source_schema_validation(sources))
 
     checks = warehouse_constraint_check(written).where(F.col("bad_rows") > 0).collect()
+    accepted = [r for r in checks if r["check_kind"] == "not_null" and r["column_name"] in tolerated]
+    checks = [r for r in checks if r not in accepted]
     if checks:
         detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['check_kind']}: {r['bad_rows']}" for r in checks)
         store.reject(version, fingerprint)
         raise ConstraintViolation(f"version {version} not published: {detail}")
+    if tolerated:
+        report = spark.createDataFrame(
+            accepted, "table_name string, check_kind string, column_name string, bad_rows long")
+        written["tolerated_violations"] = store.write(version, fingerprint, "tolerated_violations", report)
+    store.record_counts(version)
     store.commit(version, fingerprint)
     return written

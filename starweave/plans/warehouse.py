@@ -27,6 +27,7 @@ from starweave.plans.dimensions import (
     build_dim_products,
     build_dim_suppliers,
     stage_order_rows,
+    stage_rows_from_table,
     stage_orders_table,
 )
 from starweave.plans.facts import (
@@ -46,7 +47,7 @@ from starweave.sources.tables import Sources
 class Warehouse:
     """The loaded tables, plus the working frames reports and audits reuse."""
 
-    flagged: FlaggedSources
+    flagged: FlaggedSources | None
     findings: DataFrame
     dim_time: DataFrame
     dim_customers: DataFrame
@@ -93,6 +94,28 @@ def flag_sources_from_log(sources: Sources, log: DataFrame) -> FlaggedSources:
     )
 
 
+def accepted_stage_rows(sources: Sources, flagged: FlaggedSources, log: DataFrame | None = None) -> DataFrame:
+    """The staged order headers.  They need only rules 8 and 9, so evaluated rules skip rule 10's line totals."""
+    return stage_order_rows(flagged.orders if log is not None else order_header_flags(
+        sources.orders, sources.customers, sources.shippers))
+
+
+def published_warehouse(sources: Sources, tables: dict[str, DataFrame]) -> Warehouse:
+    """A published warehouse in the form that reports and audits take.
+
+    No rule is evaluated and no dimension built; ``flagged`` is None.
+    """
+    stage_rows = stage_rows_from_table(tables["stage_orders"])
+    return Warehouse(
+        flagged=None,
+        stage_rows=stage_rows,
+        resolved_staging=resolve_staging(stage_rows, tables["dim_customers"], sources.shippers),
+        resolved_lines=tables["line_dispositions"],
+        **{t: tables[t] for t in ("findings", "dim_time", "dim_customers", "dim_suppliers", "dim_products",
+                                  "fact_orders")},
+    )
+
+
 def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None = None,
                     existing: dict[str, DataFrame] | None = None,
                     built: dict[str, DataFrame] | None = None,
@@ -101,8 +124,8 @@ def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None
 
     With ``log`` the loads act on the supplied findings instead of evaluating
     the rules.  ``existing`` may hold previously published dimensions, whose
-    surrogate keys are kept.  ``built`` may hold dimensions already built and
-    written by this run, which are used as they are.  ``flagged`` may hold the
+    surrogate keys are kept.  ``built`` may hold dimensions and staged orders
+    already built and written by this run, which are used as they are.  ``flagged`` may hold the
     flagged sources when the caller has them already.
     """
     existing = existing or {}
@@ -115,10 +138,8 @@ def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None
         spark, flagged.suppliers, existing.get("dim_suppliers"))
     dim_products = built["dim_products"] if "dim_products" in built else build_dim_products(
         spark, flagged.products, sources.categories, existing.get("dim_products"))
-    # Staging needs only rules 8 and 9; evaluated rules then skip rule 10's line totals.
-    staged_from = flagged.orders if log is not None else order_header_flags(sources.orders, sources.customers,
-                                                                            sources.shippers)
-    stage_rows = stage_order_rows(staged_from)
+    stage_rows = stage_rows_from_table(built["stage_orders"]) if "stage_orders" in built else accepted_stage_rows(
+        sources, flagged, log)
     resolved_staging = resolve_staging(stage_rows, dim_customers, sources.shippers)
 
     lookup = product_lookup(sources.products, dim_products, dim_suppliers)

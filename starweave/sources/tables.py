@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Source databases in order of precedence: where one copy of a key must win,
@@ -170,6 +171,14 @@ class Sources:
     products: DataFrame
     orders: DataFrame
     lines: DataFrame
+    #: Names the part of the input that these rows are, where they are not all of it.
+    scope: str = ""
+
+    def only(self, source_db: str) -> "Sources":
+        """The rows of one database."""
+        tables = {k: getattr(self, k).where(F.col("source_db") == source_db)
+                  for k in self.__dataclass_fields__ if k != "scope"}
+        return Sources(**tables, scope=source_db)
 
     def table(self, name: str) -> DataFrame:
         return {
