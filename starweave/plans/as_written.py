@@ -103,11 +103,10 @@ def products_as_written(spark: SparkSession, flagged_products: DataFrame, catego
     accepted = flagged_products.where(~(F.col(flag(1)) | F.col(flag(6))))
     rows = product_category_join(accepted, categories).withColumn("_rank", source_rank())
     win = first_by_source(rows.drop("CategoryID", "SupplierID"), ["ProductID"])
-    renames = flagged_products.where(F.col(flag(12))).groupBy("ProductID", F.col("source_db")).agg(
-        F.min_by("ProductName", "row_id").alias("_name")
-    ).withColumn("_name_rank", source_rank())
-    joined = win.join(renames, (win["ProductID"] == renames["ProductID"]) & (F.col("_name_rank") >= F.col("_rank")),
-                      "left").drop(renames["ProductID"]).drop(renames["source_db"])
+    renames = flagged_products.where(F.col(flag(12))).groupBy(
+        F.col("ProductID").alias("_renamed"), source_rank().alias("_name_rank")).agg(
+        F.min_by("ProductName", "row_id").alias("_name"))
+    joined = win.join(renames, (F.col("ProductID") == F.col("_renamed")) & (F.col("_name_rank") >= F.col("_rank")), "left")
     last = joined.groupBy("ProductID").agg(
         F.first(F.struct(*[c for c in PRODUCT_COLUMNS if c != "ProductID"])).alias("_p"),
         F.max_by("_name", "_name_rank").alias("_name"),

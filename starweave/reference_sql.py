@@ -353,6 +353,89 @@ SELECT s.source_table, s.target_table, count(*) FILTER (WHERE source_db = 'oe_ea
 FROM src s JOIN tgt t ON t.source_table = s.source_table GROUP BY 1, 2, 5
 """
 
+# Source rows flagged by the supplied log, and what the original script makes of them.
+_AS_WRITTEN = "logged AS (" + DQ_LOG_NORMALIZE_SQL + """),
+found AS (
+  SELECT DISTINCT source_db, table_name, row_id, rule_no FROM logged
+  WHERE (rule_no IN (1, 2, 6, 7, 8) AND action = 'reject') OR (rule_no IN (3, 5, 10) AND action = 'allow')
+     OR (rule_no IN (4, 9, 11, 12) AND action = 'fix')),
+party_source AS (
+  SELECT 'customers' AS party, source_db, row_id, CustomerID AS natural_key, Country FROM src_customers
+  UNION ALL SELECT 'suppliers', source_db, row_id, CAST(SupplierID AS VARCHAR), Country FROM src_suppliers),
+party_flagged AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM found f WHERE f.table_name = p.party AND f.source_db = p.source_db
+                      AND f.row_id = p.row_id AND f.rule_no = 4) AS r4,
+         EXISTS (SELECT 1 FROM found f WHERE f.table_name = p.party AND f.source_db = p.source_db
+                 AND f.row_id = p.row_id AND f.rule_no = 5) AS r5
+  FROM party_source p),
+parties AS (
+  SELECT party, source_db, row_id, natural_key, CASE WHEN lower(rtrim(Country)) IN ('us', 'united states')
+         THEN 'USA' ELSE 'UK' END AS Country
+  FROM party_flagged WHERE (r4 OR r5) AND lower(rtrim(Country)) IN ('us', 'united states', 'united kingdom', 'britain')
+  UNION ALL SELECT party, source_db, row_id, natural_key, Country FROM party_flagged WHERE NOT r4),
+line_rules AS (
+  SELECT l.*, coalesce(list_contains(r.rules, 2) OR list_contains(r.rules, 7), false) AS rejected,
+         coalesce(list_contains(r.rules, 3), false) AS exempt
+  FROM src_order_details l LEFT JOIN (SELECT source_db, row_id, list(rule_no) AS rules FROM found
+    WHERE table_name = 'order_details' GROUP BY 1, 2) r ON r.source_db = l.source_db AND r.row_id = l.row_id),
+order_rules AS (
+  SELECT o.*, r.rules IS NULL OR NOT list_contains(r.rules, 8) OR list_has_any(r.rules, [9, 10, 11]) AS accepted
+  FROM src_orders o LEFT JOIN (SELECT source_db, row_id, list(rule_no) AS rules FROM found
+    WHERE table_name = 'orders' GROUP BY 1, 2) r ON r.source_db = o.source_db AND r.row_id = o.row_id),
+staged_original AS (
+  SELECT OrderID, arg_min(coalesce(ShippedDate, TIMESTAMP '2017-10-27'), source_db) AS ShippedDate
+  FROM order_rules WHERE accepted GROUP BY 1),
+usable_products AS (
+  SELECT DISTINCT p.ProductID FROM src_products p
+  JOIN src_categories c ON c.source_db = p.source_db AND c.CategoryID = p.CategoryID
+  WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.table_name = 'products' AND f.source_db = p.source_db
+                    AND f.row_id = p.row_id AND f.rule_no IN (1, 6))),
+customer_rows AS (SELECT upper(rtrim(natural_key)) AS code, count(*) AS n FROM parties WHERE party = 'customers' GROUP BY 1),
+supplier_rows AS (SELECT natural_key AS code, count(*) AS n FROM parties WHERE party = 'suppliers' GROUP BY 1),
+days AS (SELECT unnest(generate_series(TIMESTAMP '1996-01-01', TIMESTAMP '1998-12-31', INTERVAL 1 DAY)) AS day
+         UNION ALL SELECT TIMESTAMP '9999-12-31'),
+original_lines AS (
+  SELECT l.source_db, l.row_id, l.OrderID, l.ProductID, c.n * s.n AS pairs,
+    CASE WHEN l.rejected AND NOT l.exempt THEN 'line_rejected'
+         WHEN NOT l.exempt AND EXISTS (SELECT 1 FROM line_rules x WHERE x.rejected AND x.source_db = l.source_db
+                                       AND x.OrderID = l.OrderID) THEN 'order_cascade'
+         WHEN o.OrderID IS NULL OR st.OrderID IS NULL THEN 'order_not_staged'
+         WHEN c.n IS NULL THEN 'no_customer'
+         WHEN p.ProductID IS NULL OR l.ProductID NOT IN (SELECT ProductID FROM usable_products) THEN 'no_product'
+         WHEN s.n IS NULL OR NOT EXISTS (SELECT 1 FROM src_suppliers x WHERE x.source_db = l.source_db
+                                         AND x.SupplierID = p.SupplierID) THEN 'no_supplier'
+         WHEN NOT EXISTS (SELECT 1 FROM src_shippers x WHERE x.source_db = l.source_db AND x.ShipperID = o.ShipVia)
+           THEN 'no_shipper'
+         WHEN od.day IS NULL OR rd.day IS NULL OR sd.day IS NULL THEN 'no_date'
+         ELSE 'loaded' END AS as_written
+  FROM line_rules l
+  LEFT JOIN src_orders o ON o.source_db = l.source_db AND o.OrderID = l.OrderID
+  LEFT JOIN staged_original st ON st.OrderID = l.OrderID
+  LEFT JOIN src_products p ON p.source_db = l.source_db AND p.ProductID = l.ProductID
+  LEFT JOIN customer_rows c ON c.code = upper(rtrim(o.CustomerID))
+  LEFT JOIN supplier_rows s ON s.code = CAST(p.SupplierID AS VARCHAR)
+  LEFT JOIN days od ON od.day = o.OrderDate LEFT JOIN days rd ON rd.day = o.RequiredDate
+  LEFT JOIN days sd ON sd.day = st.ShippedDate)
+"""
+AS_WRITTEN_PARTY_DIMENSIONS_SQL = "WITH " + _AS_WRITTEN + " SELECT * FROM parties"
+AS_WRITTEN_LINE_DISPOSITIONS_SQL = "WITH " + _AS_WRITTEN + ", " + _LOADS + """
+SELECT o.source_db, o.row_id, o.OrderID, o.ProductID, o.as_written, l.disposition AS conformed,
+       CASE WHEN o.as_written = 'loaded' THEN o.pairs ELSE 0 END AS fact_rows
+FROM original_lines o JOIN lines l ON l.source_db = o.source_db AND l.row_id = o.row_id
+"""
+
+SALES_MART_SQL = "WITH " + _LOADS + """
+SELECT f.source_db, f.line_row_id, f.OrderID,
+       CASE WHEN f.OrderDateKey >= 0 THEN DATE '1996-01-01' + f.OrderDateKey END AS OrderDate,
+       CASE WHEN f.RequiredDateKey >= 0 THEN DATE '1996-01-01' + f.RequiredDateKey END AS RequiredDate,
+       CASE WHEN f.ShippedDateKey >= 0 THEN DATE '1996-01-01' + f.ShippedDateKey END AS ShippedDate,
+       p.ProductID, p.ProductName, p.CategoryName, c.CustomerID, c.CompanyName AS CustomerName, c.City AS CustomerCity,
+       c.Country AS CustomerCountry, s.SupplierID, s.CompanyName AS SupplierName, s.Country AS SupplierCountry,
+       f.ShipperCompany, f.UnitPrice, f.Quantity, f.Discount, f.TotalPrice
+FROM fact f JOIN dim_products p USING (ProductKey) JOIN dim_customers c USING (CustomerKey)
+JOIN dim_suppliers s USING (SupplierKey)
+"""
+
 # Reference SQL per job name, for the jobs whose result SQL states exactly.
 ORACLES = {
     "dq_findings_build": DQ_FINDINGS_BUILD_SQL,
@@ -391,4 +474,7 @@ ORACLES = {
     "shipper_on_time_rate": SHIPPER_ON_TIME_RATE_SQL,
     "dq_findings_summary": DQ_FINDINGS_SUMMARY_SQL,
     "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "as_written_party_dimensions": AS_WRITTEN_PARTY_DIMENSIONS_SQL,
+    "as_written_line_dispositions": AS_WRITTEN_LINE_DISPOSITIONS_SQL,
+    "sales_mart_from_warehouse": SALES_MART_SQL,
 }

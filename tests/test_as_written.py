@@ -1,11 +1,13 @@
-"""The as-written load keeps the original script's defects: appended party dimensions,
-repaired orders dropped by the raw shipper join, default ship dates outside the calendar,
-and merge-key conflicts reported per source."""
+"""The as-written load keeps the original script's defects: repeated party rows, repaired
+orders dropped by the raw shipper join, default ship dates outside the calendar, and fact
+rows merged across sources unless one source offers several for a key."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.plans.as_written import DEFAULT_SHIP_DATE, exact_date_key, load_as_written
+from starweave.operators.rules import flag
+from starweave.plans.as_written import (
+    DEFAULT_SHIP_DATE, exact_date_key, load_as_written, merge_offers, party_forms)
 from starweave.plans.warehouse import flag_sources_from_log
 from starweave.sources.tables import read_findings_log, read_sources
 
@@ -17,10 +19,17 @@ def as_written(spark, tiny_dir):
     return src, flagged, load_as_written(spark, src, flagged)
 
 
-def test_party_dimensions_append_every_source_row(as_written):
-    src, _, tables = as_written
-    assert tables["dim_suppliers"].count() == src.suppliers.count()
-    assert tables["dim_customers"].count() == src.customers.count()
+def test_an_alias_may_appear_twice_once_or_not_at_all(spark):
+    """Made-up rows: (row, country, rule 4 finding, rule 5 finding)."""
+    rows = [("alias r5", "US", False, True), ("alias r4", "britain ", True, False), ("alias", "US", False, False),
+            ("other r4", "Peru", True, True), ("null", None, False, True)]
+    df = spark.createDataFrame(rows, f"row_id string, Country string, {flag(4)} boolean, {flag(5)} boolean")
+    got = sorted((r.row_id, r.Country or "") for r in party_forms(df).collect())
+    assert got == [("alias", "US"), ("alias r4", "UK"), ("alias r5", "US"), ("alias r5", "USA"), ("null", "")]
+
+
+def test_party_rows_have_keys_of_their_own(as_written):
+    _, _, tables = as_written
     keys = tables["dim_suppliers"].select("SupplierKey")
     assert keys.distinct().count() == keys.count()
 
@@ -38,13 +47,18 @@ def test_fact_never_holds_orders_with_unknown_raw_shipper_or_missing_ship_date(a
     assert lost.count() == 0
 
 
-def test_merge_conflicts_are_reported_per_source(as_written):
-    _, _, tables = as_written
-    report = {r["source_db"]: r for r in tables["merge_conflicts"].collect()}
-    assert set(report) == {"oe_east", "oe_west"}
-    for r in report.values():
-        assert r["conflicting_rows"] >= 2 * r["conflicting_keys"]
-        assert not r["merge_skipped"]
+def test_merge_keeps_the_first_source_and_the_later_order(spark, as_written):
+    """Made-up offers: key 1 from both sources, key 2 from one, key 3 twice from one source."""
+    fact = as_written[2]["fact_orders"]
+    offers = [(1, "oe_east", "a", 10), (1, "oe_west", "b", 11), (2, "oe_west", "c", 12), (3, "oe_east", "d", 13),
+              (3, "oe_east", "e", 14), (3, "oe_west", "f", 15)]
+    rows = spark.createDataFrame(
+        [{"ProductKey": k, "CustomerKey": 1, "SupplierKey": 1, "OrderDateKey": 1, "source_db": s, "line_row_id": r,
+          "OrderID": o} for k, s, r, o in offers], fact.schema)
+    merged, conflicts = merge_offers(rows)
+    assert sorted((r.line_row_id, r.OrderID) for r in merged.collect()) == [
+        ("a", 11), ("c", 12), ("d", 13), ("e", 14), ("f", 15)]
+    assert [(r.ProductKey, r.rows_oe_east, r.rows_oe_west) for r in conflicts.collect()] == [(3, 2, 1)]
 
 
 def test_exact_date_key_needs_midnight_inside_the_calendar(spark):

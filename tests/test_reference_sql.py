@@ -42,6 +42,9 @@ CASES = {
     "shipper_on_time_rate": (jobs.shipper_on_time_rate, R.SHIPPER_ON_TIME_RATE_SQL),
     "dq_findings_summary": (jobs.dq_findings_summary, R.DQ_FINDINGS_SUMMARY_SQL),
     "reconcile_counts": (jobs.reconcile_counts, R.RECONCILE_COUNTS_SQL),
+    "as_written_party_dimensions": (jobs.as_written_party_dimensions, R.AS_WRITTEN_PARTY_DIMENSIONS_SQL),
+    "as_written_line_dispositions": (jobs.as_written_line_dispositions, R.AS_WRITTEN_LINE_DISPOSITIONS_SQL),
+    "sales_mart_from_warehouse": (jobs.sales_mart_from_warehouse, R.SALES_MART_SQL),
 }
 
 
