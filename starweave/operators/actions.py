@@ -85,13 +85,6 @@ def ship_via_text(flagged_orders: DataFrame) -> DataFrame:
     )
 
 
-def fixed_product_name(flagged_products: DataFrame) -> DataFrame:
-    """Upper-case ProductName on rows flagged by rule 12."""
-    return flagged_products.withColumn(
-        "ProductName", F.when(F.col(flag(12)), full_upper("ProductName")).otherwise(F.col("ProductName"))
-    )
-
-
 def flagged_value_fixes(flagged_orders: DataFrame, flagged_products: DataFrame) -> DataFrame:
     """One row per value the rule 9 and rule 12 repairs change (or would write)."""
     o = flagged_orders.where(F.col(flag(9))).select(

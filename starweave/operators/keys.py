@@ -8,8 +8,7 @@ built and checked here:
   repeated on many rows never lands in one task).
 - ``assign_surrogate_keys`` numbers new natural keys after the largest existing
   key, in key order, without moving all rows to one partition.
-- ``check_primary_key``, ``check_foreign_key`` and ``check_not_null`` count
-  violations.
+- ``check_primary_key`` and ``check_not_null`` count violations.
 """
 
 from __future__ import annotations
@@ -123,17 +122,6 @@ def check_primary_key(df: DataFrame, cols: list[str]) -> DataFrame:
     return counted.where(null_part | (F.col("rows") > 1))
 
 
-def count_primary_key_violations(df: DataFrame, cols: list[str]) -> Column:
-    """Aggregate expression over ``check_primary_key`` output: number of violating rows."""
-    return F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
-
-
-def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Non-NULL child values with no parent row."""
-    parents = parent.select(F.col(parent_col).alias("_fk")).where(F.col("_fk").isNotNull()).dropDuplicates()
-    return child.where(F.col(col).isNotNull()).join(parents, F.col(col) == F.col("_fk"), "left_anti")
-
-
 def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per column: the number of NULL values."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

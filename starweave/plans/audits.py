@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.text import country_alias_target, trimmed_length
-from starweave.operators.keys import check_foreign_key, check_not_null, check_primary_key
-from starweave.operators.rules import flag, line_row_flags
+from starweave.operators.keys import check_not_null, check_primary_key
+from starweave.operators.rules import flag
 from starweave.plans.warehouse import Warehouse
 from starweave.sources.tables import Sources, declared_lengths, ENTITY_OF_TABLE, SOURCE_TABLES
 
@@ -171,6 +171,30 @@ def audit_fixes(wh: Warehouse) -> DataFrame:
     return _union(out)
 
 
+FACT_PARENTS = {"ProductKey": ("dim_products", "ProductKey"), "CustomerKey": ("dim_customers", "CustomerKey"),
+                "SupplierKey": ("dim_suppliers", "SupplierKey"), "OrderDateKey": ("dim_time", "TimeKey"),
+                "RequiredDateKey": ("dim_time", "TimeKey"), "ShippedDateKey": ("dim_time", "TimeKey")}
+
+
+def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows per key column whose value has no dimension row, from one scan of the fact.
+
+    The fact is reduced to its distinct keys, with their row counts, before they are looked up.
+    """
+    fact = tables["fact_orders"]
+    pair = lambda column, value: F.struct(F.lit(column).alias("column_name"), value.cast("long").alias("_key"))
+    # A row per column without a key keeps columns in the result that no fact row fills.
+    used = fact.select(F.inline(F.array(*[pair(c, F.col(c)) for c in FACT_PARENTS]))).where(
+        F.col("_key").isNotNull()).groupBy("column_name", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    columns = fact.sparkSession.createDataFrame([(c, None, 0) for c in FACT_PARENTS],
+                                                "column_name string, _key long, _rows long")
+    parents = _union([tables[t].select(F.lit(c).alias("column_name"), F.col(k).cast("long").alias("_key"))
+                      for c, (t, k) in FACT_PARENTS.items()]).distinct()
+    return used.join(parents, ["column_name", "_key"], "left_anti").unionByName(columns).groupBy("column_name").agg(
+        F.sum("_rows").alias("bad_rows")).select(
+        F.lit("fact_orders").alias("table_name"), F.lit("fk").alias("check_kind"), "column_name", "bad_rows")
+
+
 def warehouse_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, foreign-key and not-null violations of a loaded warehouse, one row per check."""
     rows = []
@@ -180,12 +204,6 @@ def warehouse_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
         rows.append(bad.select(F.lit(table).alias("table_name"), F.lit("pk").alias("check_kind"),
                                F.lit(col).alias("column_name"), "bad_rows"))
 
-    def fk(col: str, parent: str, parent_col: str) -> None:
-        bad = check_foreign_key(tables["fact_orders"], col, tables[parent], parent_col).agg(
-            F.count(F.lit(1)).alias("bad_rows"))
-        rows.append(bad.select(F.lit("fact_orders").alias("table_name"), F.lit("fk").alias("check_kind"),
-                               F.lit(col).alias("column_name"), "bad_rows"))
-
     def nn(table: str, col: str) -> None:
         bad = check_not_null(tables[table], [col])
         rows.append(bad.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check_kind"),
@@ -196,12 +214,7 @@ def warehouse_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     pk("dim_products", "ProductKey")
     pk("dim_time", "TimeKey")
     pk("stage_orders", "OrderID")
-    fk("ProductKey", "dim_products", "ProductKey")
-    fk("CustomerKey", "dim_customers", "CustomerKey")
-    fk("SupplierKey", "dim_suppliers", "SupplierKey")
-    fk("OrderDateKey", "dim_time", "TimeKey")
-    fk("RequiredDateKey", "dim_time", "TimeKey")
-    fk("ShippedDateKey", "dim_time", "TimeKey")
+    rows.append(foreign_key_violations(tables))
     nn("dim_time", "TimeKey")
     nn("stage_orders", "OrderID")
     nn("fact_orders", "ShipperCompany")
@@ -295,8 +308,3 @@ def dq_findings_review_sample(findings: DataFrame, per_group: int = 25) -> DataF
     w = Window.partitionBy("table_name", "rule_no").orderBy(order, "source_db", "row_id")
     ranked = findings.distinct().withColumn("_rn", F.row_number().over(w))
     return ranked.where(F.col("_rn") <= per_group).drop("_rn")
-
-
-def lines_rule_detail(lines: DataFrame) -> DataFrame:
-    """Rules 2 and 3 evaluated on lines (helper for audits of fact rows)."""
-    return line_row_flags(lines)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.money import SUM_TYPE, exact_sum
-from starweave.operators.keys import first_by_source
 from starweave.plans.warehouse import Warehouse
 
 
@@ -177,8 +176,3 @@ def line_loss_by_month(wh: Warehouse, orders: DataFrame) -> DataFrame:
     )
     df = wh.dispositions.join(months, ["source_db", "OrderID"], "left")
     return df.groupBy("order_month", "disposition").agg(F.count(F.lit(1)).alias("lines"))
-
-
-def winners(df: DataFrame, key: str) -> DataFrame:
-    """Re-export of the winning-copy rule for report callers."""
-    return first_by_source(df, [key])
