@@ -74,14 +74,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def input_fingerprint(frames: list[DataFrame], mode: str) -> str:
     """A digest of the load mode and of the files behind the inputs: names, sizes and times.
 
-    The files are digested in Spark; the driver gets two numbers per table.
+    The files of all inputs are digested in one Spark job; the driver gets two numbers.
     """
-    h = hashlib.sha1(f"{LOGIC_VERSION} {mode}".encode())
-    for df in frames:
-        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        number, digest = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).head()
-        h.update(f"{number} {digest};".encode())
-    return h.hexdigest()
+    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = reduce(DataFrame.unionAll, [df.select(F.lit(i).alias("input"), *file) for i, df in enumerate(frames)]).distinct()
+    number, digest = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).head()
+    return hashlib.sha1(f"{LOGIC_VERSION} {mode} {number} {digest}".encode()).hexdigest()
 
 
 class WarehouseStore:
@@ -98,8 +96,8 @@ class WarehouseStore:
             return None
 
     def _append(self, name: str, row: dict) -> None:
-        df = self.spark.createDataFrame([{"path": None, **row}], _LOG_SCHEMA)
-        df.coalesce(1).write.json(f"{self.root}/{name}/entry-{uuid.uuid4().hex}")
+        columns = [F.lit(row.get(c)).cast("string").alias(c) for c in ("version", "fingerprint", "table", "at", "path")]
+        self.spark.range(0, 1, 1, 1).select(*columns).write.json(f"{self.root}/{name}/entry-{uuid.uuid4().hex}")
 
     def new_table_path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/{version}/{table}-{uuid.uuid4().hex[:12]}"
