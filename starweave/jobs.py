@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starweave.functions.dates import date_key
 from starweave.operators import actions, rules
 from starweave.operators.keys import assign_surrogate_keys
-from starweave.plans import audits, marts, profiles, reports
+from starweave.plans import audits, marts, profiles, reports, trials
 from starweave.plans.dimensions import (
     build_dim_customers,
     build_dim_products,
@@ -27,11 +27,13 @@ from starweave.plans.dimensions import (
     stage_orders_table,
 )
 from starweave.plans.publish import (
-    LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, source_fingerprint)
+    LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, publish_dimensions, source_fingerprint)
 from starweave.plans import as_written
 from starweave.plans.warehouse import Warehouse, flag_sources_from_log, published_warehouse
 from starweave.sources.findings_log import normalize_log
 from starweave.sources.tables import SOURCE_ORDER, Sources, read_findings_log, read_sources
+from starweave.streaming.arrivals import late_line_report as read_late_line_report
+from starweave.streaming.arrivals import order_entries, start_arrivals, start_order_entries
 from starweave.streaming.facts import FactStream, start_fact_stream
 from starweave.streaming.findings import (
     read_line_findings,
@@ -406,9 +408,14 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_revenue_late_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily revenue counting only orders entered within 30 days; late entries apart."""
-    s, wh = _warehouse(spark, source_dir)
-    return reports.daily_revenue_late_cutoff(wh, s.orders)
+    """Daily revenue counting only orders entered within 30 days; late entries apart.
+
+    The entry times come from the orders read as a stream; a later run reads only new files.
+    """
+    _, wh = _warehouse(spark, source_dir)
+    root = warehouse_root(spark, source_dir, "order_entries")
+    start_order_entries(spark, _stream(spark, source_dir, "src_orders"), f"{root}/log", f"{root}/checkpoint").awaitTermination()
+    return reports.daily_revenue_late_cutoff(wh, order_entries(spark, f"{root}/log").rows())
 
 
 def line_loss_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,6 +424,11 @@ def line_loss_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.line_loss_by_month(wh, s.orders)
 
 
+def rule_rejection_trial(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the fact would lose or gain if each rule that now allows or fixes rows rejected them."""
+    return trials.rule_rejection_trial(_prepare(spark, source_dir))
+
+
 # --- data quality, audits and checks -----------------------------------------
 
 def dq_findings_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -571,27 +583,22 @@ def order_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_staging(spark, f"{root}/stage_orders")
 
 
-def streaming_dimensions(spark: SparkSession, sources: Sources, root: str) -> dict[str, DataFrame]:
-    """The dimensions a streaming fact load resolves against: published once under ``root``
-    and reused by every later run, so surrogate keys never change under a running stream."""
-    store = WarehouseStore(spark, root)
-    names = ("dim_customers", "dim_suppliers", "dim_products")
-    if store.published_version() is not None:
-        return {d: store.read_published_table(d) for d in names}
-    flagged = rules.evaluate_rules(sources)
-    return store.publish({
-        "dim_customers": build_dim_customers(spark, flagged.customers),
-        "dim_suppliers": build_dim_suppliers(spark, flagged.suppliers),
-        "dim_products": build_dim_products(spark, flagged.products, sources.categories),
-    })
-
-
 def fact_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """fact_orders kept current as order headers and lines stream in, late rows and cascades included."""
     s = _prepare(spark, source_dir)
     root = warehouse_root(spark, source_dir, "fact_stream")
-    dims = streaming_dimensions(spark, s, f"{root}/dimensions")
-    fact = FactStream(spark, s, dims, f"{root}/fact")
+    fact = FactStream(spark, s, publish_dimensions(spark, s, f"{root}/dimensions"), f"{root}/fact")
+    fact.catch_up()
     start_fact_stream(spark, _stream(spark, source_dir, "src_orders"), _stream(spark, source_dir, "src_order_details"),
                       fact, f"{root}/checkpoint").awaitTermination()
     return fact.current()
+
+
+def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per day of entry and days since their order's date, kept current as both stream in."""
+    _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, "late_lines")
+    entries = spark.read.parquet(f"{source_dir.rstrip('/')}/src_line_entries.parquet")
+    start_arrivals(spark, _stream(spark, source_dir, "src_orders"), _stream(spark, source_dir, "src_order_details"),
+                   entries, f"{root}/log", f"{root}/checkpoint").awaitTermination()
+    return read_late_line_report(spark, f"{root}/log")

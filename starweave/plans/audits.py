@@ -262,7 +262,7 @@ def source_schema_validation(sources: Sources) -> DataFrame:
         ])
         exploded = df.select("row_id", F.explode(F.array_compact(checks)).alias("_v"))
         out.append(exploded.select(F.lit(table).alias("table_name"), "row_id", "_v.column_name",
-                                   F.col("_v.declared_length").cast("int"), "_v.actual_length"))
+                                   F.col("_v.declared_length").alias("declared_length"), "_v.actual_length"))
     return _union(out)
 
 

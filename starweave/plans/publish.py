@@ -40,7 +40,7 @@ from starweave.plans.dimensions import build_dim_customers, build_dim_products,
 from starweave.plans.dimensions import stage_orders_table
 from starweave.plans.facts import LINE_COLUMNS, fact_rows
 from starweave.plans.warehouse import accepted_stage_rows, build_warehouse, flag_sources_from_log
-from starweave.operators.rules import evaluate_rules
+from starweave.operators.rules import evaluate_rules, party_flags, product_flags
 from starweave.sources.tables import Sources
 
 TABLE_ORDER = ("findings", "dim_time", "dim_customers", "dim_suppliers", "dim_products", "stage_orders",
@@ -49,7 +49,7 @@ DIMENSIONS = ("dim_customers", "dim_suppliers", "dim_products")
 
 
 #: Part of every fingerprint; to be raised when the rules or loads change their results.
-LOGIC_VERSION = 3
+LOGIC_VERSION = 4
 _LOG_SCHEMA = "version string, fingerprint string, table string, at string, path string"
 _COUNTS_SCHEMA = "version string, table string, rows long"
 
@@ -220,6 +220,31 @@ def source_fingerprint(sources: Sources, log: DataFrame | None = None) -> str:
     return input_fingerprint(inputs + ([log] if log is not None else []), f"{mode} {sources.scope}")
 
 
+def reference_tables(sources: Sources) -> list[DataFrame]:
+    """The tables that the dimensions are built from, and the carriers."""
+    return [sources.customers, sources.suppliers, sources.categories, sources.shippers, sources.products]
+
+
+def publish_dimensions(spark: SparkSession, sources: Sources, root: str) -> dict[str, DataFrame]:
+    """The dimensions of the sources, published under ``root``.
+
+    They are built again only when a reference table has changed, and every natural key
+    keeps its surrogate key.
+    """
+    store = WarehouseStore(spark, root)
+    fingerprint = input_fingerprint(reference_tables(sources), "dimensions")
+    published = store.published_for(fingerprint)
+    if published:
+        return published
+    old = store.read_published()
+    products = product_flags(sources.products, sources.categories, sources.suppliers)
+    return store.publish({
+        "dim_customers": build_dim_customers(spark, party_flags(sources.customers), old.get("dim_customers")),
+        "dim_suppliers": build_dim_suppliers(spark, party_flags(sources.suppliers), old.get("dim_suppliers")),
+        "dim_products": build_dim_products(spark, products, sources.categories, old.get("dim_products")),
+    }, fingerprint)
+
+
 def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFrame | None = None,
                    stop_after: str | None = None, tolerated: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Load, check and publish the warehouse; returns the published tables.

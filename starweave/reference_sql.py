@@ -436,6 +436,57 @@ FROM fact f JOIN dim_products p USING (ProductKey) JOIN dim_customers c USING (C
 JOIN dim_suppliers s USING (SupplierKey)
 """
 
+def _loads_with_rejecting(rule: int) -> str:
+    """The loads with one more rule rejecting the rows it flags."""
+    parties = [(f"row_id) AS rn FROM {table})", f"row_id) AS rn FROM {flagged} WHERE NOT r{rule})")
+               for table, flagged in (("src_customers", "cust_f"), ("src_suppliers", "sup_f"))]
+    swaps = {
+        3: [("coalesce(d.Quantity IS NULL OR d.Quantity <= 0, true) AS r2",
+             "coalesce(d.Quantity IS NULL OR d.Quantity <= 0 OR (d.Discount > 0.5 AND d.UnitPrice > 300), false) AS r2")],
+        4: parties,
+        5: parties,
+        12: [("WHERE NOT (p.r1 OR p.bad_category OR p.bad_supplier)", "WHERE NOT (p.r1 OR p.bad_category OR p.bad_supplier OR p.r12)")],
+    }
+    text = _LOADS
+    for old, changed in swaps.get(rule, [("FROM ord_f WHERE NOT (bad_customer OR no_address)",
+                                          f"FROM ord_f WHERE NOT (bad_customer OR no_address OR r{rule})")]):
+        assert old in text
+        text = text.replace(old, changed)
+    return text
+
+
+RULE_REJECTION_TRIAL_SQL = " UNION ALL ".join(f"""
+SELECT {rule} AS rule_no, (WITH {_FLAGS} SELECT count(*) FROM findings WHERE rule_no = {rule}) AS findings,
+       count(*) FILTER (WHERE b.line_row_id IS NULL) AS lines_lost,
+       count(*) FILTER (WHERE a.line_row_id IS NULL) AS lines_gained,
+       CAST(coalesce(sum(b.TotalPrice), 0) - coalesce(sum(a.TotalPrice), 0) AS DECIMAL(38,8)) AS revenue_change
+FROM (WITH {_LOADS} SELECT * FROM fact) a
+FULL JOIN (WITH {_loads_with_rejecting(rule)} SELECT * FROM fact) b ON a.line_row_id = b.line_row_id AND a.source_db = b.source_db"""
+    for rule in (3, 4, 5, 9, 10, 11, 12))
+
+LATE_LINE_REPORT_SQL = """
+SELECT l.source_db, CAST(e.EnteredAt AS DATE) AS entry_date,
+       CAST(floor((epoch_us(e.EnteredAt) - epoch_us(o.OrderDate)) / 86400000000) AS INTEGER) AS delay_days,
+       count(*) AS lines,
+       CAST(sum(CAST(l.Quantity AS DECIMAL(5,0)) * l.UnitPrice
+                * (1 - CAST(round(CAST(l.Discount AS DOUBLE), 4) AS DECIMAL(5,4)))) AS DECIMAL(38,8)) AS line_value
+FROM src_order_details l
+LEFT JOIN (SELECT source_db, row_id, min(EnteredAt) AS EnteredAt FROM src_line_entries GROUP BY 1, 2) e
+  ON e.source_db = l.source_db AND e.row_id = l.row_id
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_db, OrderID ORDER BY row_id) AS rn FROM src_orders)
+           WHERE rn = 1) o ON o.source_db = l.source_db AND o.OrderID = l.OrderID
+GROUP BY 1, 2, 3
+"""
+
+DAILY_REVENUE_LATE_CUTOFF_SQL = "WITH " + _LOADS + """
+SELECT CAST(o.OrderDate AS DATE) AS order_date,
+       CAST(coalesce(sum(f.TotalPrice) FILTER (WHERE NOT o.late), 0) AS DECIMAL(38,8)) AS revenue,
+       count(*) FILTER (WHERE NOT o.late) AS lines, count(*) FILTER (WHERE o.late) AS late_lines
+FROM fact f LEFT JOIN (SELECT *, coalesce(EnteredAt > OrderDate + INTERVAL 30 DAY, false) AS late FROM src_orders) o
+  ON o.source_db = f.source_db AND o.OrderID = f.OrderID
+GROUP BY 1
+"""
+
 # Reference SQL per job name, for the jobs whose result SQL states exactly.
 ORACLES = {
     "dq_findings_build": DQ_FINDINGS_BUILD_SQL,
@@ -477,4 +528,7 @@ ORACLES = {
     "as_written_party_dimensions": AS_WRITTEN_PARTY_DIMENSIONS_SQL,
     "as_written_line_dispositions": AS_WRITTEN_LINE_DISPOSITIONS_SQL,
     "sales_mart_from_warehouse": SALES_MART_SQL,
+    "rule_rejection_trial": RULE_REJECTION_TRIAL_SQL,
+    "late_line_report": LATE_LINE_REPORT_SQL,
+    "daily_revenue_late_cutoff": DAILY_REVENUE_LATE_CUTOFF_SQL,
 }

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 SOURCE_VIEWS = ("src_customers", "src_suppliers", "src_categories", "src_shippers", "src_products", "src_orders",
-                "src_order_details", "dq_log")
+                "src_order_details", "src_line_entries", "dq_log")
 
 
 def data_dir(name: str) -> str:

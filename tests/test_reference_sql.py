@@ -6,6 +6,7 @@ import pytest
 from compare import compare
 from starweave import jobs
 from starweave import reference_sql as R
+from starweave import reference_sql_audits as A
 
 CASES = {
     "dq_findings_build": (jobs.dq_findings_build, R.DQ_FINDINGS_BUILD_SQL),
@@ -44,7 +45,24 @@ CASES = {
     "reconcile_counts": (jobs.reconcile_counts, R.RECONCILE_COUNTS_SQL),
     "as_written_party_dimensions": (jobs.as_written_party_dimensions, R.AS_WRITTEN_PARTY_DIMENSIONS_SQL),
     "as_written_line_dispositions": (jobs.as_written_line_dispositions, R.AS_WRITTEN_LINE_DISPOSITIONS_SQL),
+    "supplier_dimension_load": (jobs.supplier_dimension_load, R.SUPPLIER_DIMENSION_LOAD_SQL),
+    "fact_incremental_upsert": (jobs.fact_incremental_upsert, R.FACT_ORDERS_LOAD_SQL),
+    "rule_rejection_trial": (jobs.rule_rejection_trial, R.RULE_REJECTION_TRIAL_SQL),
+    "late_line_report": (jobs.late_line_report, R.LATE_LINE_REPORT_SQL),
+    "daily_revenue_late_cutoff": (jobs.daily_revenue_late_cutoff, R.DAILY_REVENUE_LATE_CUTOFF_SQL),
     "sales_mart_from_warehouse": (jobs.sales_mart_from_warehouse, R.SALES_MART_SQL),
+    "flagged_value_fix": (jobs.flagged_value_fix, A.FLAGGED_VALUE_FIX_SQL),
+    "dq_log_reconcile": (jobs.dq_log_reconcile, A.DQ_LOG_RECONCILE_SQL),
+    "source_schema_validation": (jobs.source_schema_validation, A.SOURCE_SCHEMA_VALIDATION_SQL),
+    "source_key_check": (jobs.source_key_check, A.SOURCE_KEY_CHECK_SQL),
+    "audit_before_after": (jobs.audit_before_after, A.AUDIT_BEFORE_AFTER_SQL),
+    "trace_flagged_keys": (jobs.trace_flagged_keys, A.TRACE_FLAGGED_KEYS_SQL),
+    "audit_fixes": (jobs.audit_fixes, A.AUDIT_FIXES_SQL),
+    "cross_source_duplicate_keys": (jobs.cross_source_duplicate_keys, A.CROSS_SOURCE_DUPLICATE_KEYS_SQL),
+    "postal_shape_profile": (jobs.postal_shape_profile, A.POSTAL_SHAPE_PROFILE_SQL),
+    "customer_order_history": (jobs.customer_order_history, A.CUSTOMER_ORDER_HISTORY_SQL),
+    "freight_ratio_by_shipper": (jobs.freight_ratio_by_shipper, A.FREIGHT_RATIO_BY_SHIPPER_SQL),
+    "line_loss_by_month": (jobs.line_loss_by_month, A.LINE_LOSS_BY_MONTH_SQL),
 }
 
 
@@ -55,7 +73,8 @@ def test_matches_reference_on_small_tables(spark, tiny_dir, name):
 
 
 ODD_CASES = ["dq_findings_build", "line_cascade_reject", "customer_dimension_load", "product_dimension_load",
-             "order_staging_load", "explain_fact_losses", "dq_log_normalize"]
+             "order_staging_load", "explain_fact_losses", "dq_log_normalize", "rule_rejection_trial", "late_line_report",
+             "source_key_check", "source_schema_validation", "dq_log_reconcile", "postal_shape_profile"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -8,13 +8,18 @@ its changes and is then restarted from its checkpoint.
 """
 
 import os
+import shutil
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from compare import compare, duckdb_rows
+from starweave import jobs
+from starweave import reference_sql as R
 from starweave.operators.rules import build_findings, evaluate_rules
 from starweave.plans.dimensions import (
     build_dim_customers,
@@ -25,6 +30,7 @@ from starweave.plans.dimensions import (
 )
 from starweave.plans.warehouse import build_warehouse
 from starweave.sources.tables import read_sources
+from starweave.streaming.arrivals import late_line_report, start_arrivals, whole_days
 from starweave.streaming.facts import FactStream, start_fact_stream
 from starweave.streaming.findings import (
     read_line_findings,
@@ -132,3 +138,47 @@ def test_fact_stream_equals_batch_fact_after_restart(spark, scratch, split_sourc
     got = fact.current()
     assert got.count() == got.select("line_row_id").distinct().count()
     assert same_rows(got, want)
+
+
+def test_fact_stream_follows_changed_customers_and_products(spark, tiny_dir, tmp_path):
+    """Customers and products that arrive after their orders bring those orders into the fact."""
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    for name in os.listdir(tiny_dir):
+        if name.startswith("src_") and name not in ("src_customers.parquet", "src_products.parquet"):
+            shutil.copy(os.path.join(tiny_dir, name), folder)
+    for table, key, leave in (("src_customers", "CustomerID", lambda k: k[0] in "AEIMQU"),
+                              ("src_products", "ProductID", lambda k: k % 5 == 0)):
+        rows = pq.read_table(f"{tiny_dir}/{table}.parquet")
+        pq.write_table(rows.filter([not leave(k) for k in rows[key].to_pylist()]), f"{folder}/{table}.parquet")
+    loaded = "WITH " + R._LOADS + " SELECT line_row_id, TotalPrice, ShipperCompany FROM fact"
+    rows = lambda df: {tuple(r) for r in df.select("line_row_id", "TotalPrice", "ShipperCompany").collect()}
+    first = jobs.fact_stream_upsert(spark, folder)
+    keys = {r[0]: r[1:] for r in first.select("line_row_id", "CustomerKey", "ProductKey", "SupplierKey").collect()}
+    before = rows(first)
+    assert before == set(duckdb_rows(folder, loaded)[1])
+    for table in ("src_customers", "src_products"):
+        shutil.copy(os.path.join(tiny_dir, f"{table}.parquet"), folder)
+    second = jobs.fact_stream_upsert(spark, folder)
+    after = rows(second)
+    assert after == set(duckdb_rows(folder, loaded)[1]) and len(after) > len(before)
+    again = {r[0]: r[1:] for r in second.select("line_row_id", "CustomerKey", "ProductKey", "SupplierKey").collect()}
+    assert all(again[k] == v for k, v in keys.items() if k in again)
+
+
+def test_late_lines_are_the_same_after_a_restart(spark, tiny_dir, tmp_path):
+    src, base = read_sources(spark, tiny_dir), str(tmp_path)
+    write_chunks(src.orders, f"{base}/orders", F.xxhash64("row_id"))
+    write_chunks(src.lines, f"{base}/lines", F.xxhash64("row_id"))
+    entries = spark.read.parquet(f"{tiny_dir}/src_line_entries.parquet")
+    with pytest.raises(StreamingQueryException):
+        start_arrivals(spark, *streams(spark, base), entries, f"{base}/log", f"{base}/ck", fail_after_batch=1).awaitTermination()
+    start_arrivals(spark, *streams(spark, base), entries, f"{base}/log", f"{base}/ck").awaitTermination()
+    assert compare(late_line_report(spark, f"{base}/log"), tiny_dir, R.LATE_LINE_REPORT_SQL) == []
+
+
+def test_whole_days_round_down(spark):
+    times = spark.sql("""SELECT TIMESTAMP_NTZ'1998-03-28 12:00:00' AS a, explode(array(
+        TIMESTAMP_NTZ'1998-03-29 11:59:59.999999', TIMESTAMP_NTZ'1998-03-29 12:00:00', TIMESTAMP_NTZ'1998-03-28 11:59:59.999999',
+        TIMESTAMP_NTZ'1998-03-27 12:00:00', NULL)) AS b""")
+    assert [r[0] for r in times.select(whole_days("a", "b")).collect()] == [0, 1, -1, -1, None]
