@@ -6,8 +6,9 @@ estimates from all documents, most of them unlabelled, how accurate and how corr
 the voters are, and gives each outcome of the vote a probability.  A linear classifier over the
 single words and patterns is then trained on those probabilities.
 
-Both models are fitted on the distinct outcomes and their numbers, so they see every
-document while the driver holds few rows.
+The label model is fitted on the numbers of all combinations of votes, so it sees every
+document while the driver holds few rows.  The classifier is trained on the most frequent
+outcomes, at most ``OUTCOMES`` of them.
 """
 
 from __future__ import annotations
@@ -212,18 +213,22 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn stems from ``labels``, then fit the label model and the classifier on all ``documents``."""
     learned = learn_stems(documents, labels)
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    seen = documents.select("doc_id", outcomes(learned).alias("o")).join(known, "doc_id", "left").groupBy(
-        "o.votes", "o.words", "toxic").agg(F.count(F.lit(1)).alias("n"))
+    seen = save_and_reload(documents.select("doc_id", outcomes(learned).alias("o")).join(known, "doc_id", "left").groupBy(
+        "o.votes", "o.words", "toxic").agg(F.count(F.lit(1)).alias("n")))
+    # A row per combination of voters and label, however many documents and words there are.
+    groups = seen.groupBy("votes", "toxic").agg(F.sum("n").alias("n")).orderBy("votes", "toxic").collect()
     rows = seen.orderBy(F.desc("n"), "votes", "words", "toxic").limit(OUTCOMES).collect()
     # Two made-up outcomes keep the classifier sane on a corpus with no toxic text, or no text at all.
-    n = Abuse(learned).size
-    votes = np.array([[r.votes >> v & 1 for v in range(len(VOTERS))] for r in rows] or [[0] * len(VOTERS)], float)
-    counts = np.array([r.n for r in rows] or [1], float)
+    bits = lambda found: np.array([[r.votes >> v & 1 for v in range(len(VOTERS))] for r in found] or [[0] * len(VOTERS)], float)
+    times = lambda found: np.array([r.n for r in found] or [1], float)
+    likely = label_model(bits(groups), times(groups), np.array([r.toxic for r in groups] or [None], float))
+    chance = {(r.votes, r.toxic): p for r, p in zip(groups, likely)}
+    target = np.array([chance[r.votes, r.toxic] for r in rows] or likely[:1])
+    n, votes, counts = Abuse(learned).size, bits(rows), times(rows)
     single = np.zeros((len(votes), n))
     for k, r in enumerate(rows):
         single[k, r.words] = 1
     features = np.column_stack((single, votes[:, -len(PATTERNS):], single.any(axis=1), np.ones(len(votes))))
-    target = label_model(votes, counts, np.array([r.toxic for r in rows] or [None], float))
     anchor = np.zeros((2, features.shape[1]))
     anchor[:, -1] = 1
     anchor[1, -2] = 1
