@@ -8,8 +8,8 @@ with high confidence.  Only pairs whose upper bound reaches the threshold are co
 exactly, in double precision.
 
 Candidates share a band: 24 successive bits of the codes under several rotations.  With
-16 bands, two vectors at cosine 0.98 share one with probability 0.97, closer ones more
-surely.  Bands with many vectors are cut into blocks, and each pair of blocks is compared
+64 bands, about two in a million pairs at cosine 0.98 share none, and fewer still of
+closer ones.  Bands with many vectors are cut into blocks, and each pair of blocks is compared
 in a task of its own.  A pair counts only in the first band it shares, so links are
 counted without writing out pairs.
 """
@@ -29,7 +29,7 @@ from starweave.llm.tables import read_table
 from starweave.operators.graph import connected_components
 from starweave.sources.scratch import save_and_reload, splittable
 
-BANDS, BAND_BITS = 16, 24
+BANDS, BAND_BITS = 64, 24
 #: Vectors of one band that are compared in one go.
 BLOCK = 1024
 #: Rows that a task takes; it holds some 1 kB for each.

@@ -58,3 +58,11 @@ def test_recall_just_above_the_threshold(spark):
     out = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(df).collect()}
     assert all(out[r[0]] <= len(links[i]) for i, r in enumerate(rows))
     assert sum(out.values()) >= 0.9 * sum(map(len, links.values())) > 500
+
+
+def test_pairs_at_the_threshold_share_a_band():
+    random = np.random.default_rng(8)
+    for _ in range(2000):
+        a, other = np.linalg.qr(random.standard_normal((64, 2)))[0].T
+        b = 0.98 * a + np.sqrt(1 - 0.98**2) * other
+        assert set(embeddings.encode(a)["keys"]) & set(embeddings.encode(b)["keys"])
