@@ -1,11 +1,10 @@
 """Near-duplicate embeddings, linked where their cosine reaches a threshold.
 
 Unit vectors are turned by fixed random rotations.  The signs of the turned vector are
-its binary code, and the code's inner product with the turned vector is stored as a
-correction factor.  Dividing by that factor makes the inner product of one vector's code
-with another vector an unbiased estimate of their cosine, with an error that is bounded
-with high confidence.  Only pairs whose upper bound reaches the threshold are computed
-exactly, in double precision.
+its binary code.  The code under the first rotation is stored packed, with the angle between
+it and the vector as its correction.  The angle between two codes, which their differing bits
+tell, is at most that of the vectors plus both corrections.  Only pairs whose codes are that
+close are computed exactly, in double precision, so the codes rule out no link.
 
 Candidates share a band: 24 successive bits of the codes under several rotations.  With
 64 bands, about two in a million pairs at cosine 0.98 share none, and fewer still of
@@ -35,8 +34,8 @@ BLOCK = 1024
 #: Rows that a task takes; it holds some 1 kB for each.
 ROWS_PER_TASK = 20_000
 PAIRS_AT_ONCE = 1 << 16
-#: Standard errors of the estimate that count as certain.
-CONFIDENCE = 4.0
+#: Allowance for rounding where angles are compared.
+ROUNDING = 1e-6
 
 
 @lru_cache(maxsize=8)
@@ -48,26 +47,32 @@ def rotations(size: int) -> np.ndarray:
 
 
 def encode(vector: np.ndarray) -> dict | None:
-    """Digest, unit vector and band keys of a vector; None if it can link with nothing."""
+    """Digest, vector, packed code, its correction and band keys; None if the vector can link with nothing."""
     norm = np.linalg.norm(vector) if len(vector) else 0.0
     if not (np.isfinite(norm) and norm > 0):
         return None
     unit = vector / norm
-    bits = (rotations(len(unit)) @ unit > 0).ravel()[:BANDS * BAND_BITS].reshape(BANDS, BAND_BITS)
+    turned = rotations(len(unit)) @ unit
+    correction = np.arccos(min(np.abs(turned[0]).sum() / np.sqrt(len(unit)), 1.0))
+    code = np.packbits(np.pad(turned[0] > 0, (0, -len(unit) % 64)))
+    bits = (turned > 0).ravel()[:BANDS * BAND_BITS].reshape(BANDS, BAND_BITS)
     keys = bits @ (1 << np.arange(BAND_BITS)) + (np.arange(BANDS) << BAND_BITS)
-    return {"digest": hashlib.blake2b(vector.tobytes(), digest_size=16).digest(), "vector": vector.tobytes(), "keys": keys.tolist()}
+    return {"digest": hashlib.blake2b(vector.tobytes(), digest_size=16).digest(), "vector": vector.tobytes(),
+            "code": code.tobytes(), "correction": float(correction), "keys": keys.tolist()}
 
 
-def link_cells(cells: np.ndarray, blocks: np.ndarray, units: np.ndarray, keys: np.ndarray, bands: np.ndarray,
-               threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def may_link(codes_a: np.ndarray, codes_b: np.ndarray, corrections: np.ndarray, size: int, threshold: float) -> np.ndarray:
+    """Whether vectors of ``size`` components with these codes, and these sums of corrections, can reach the threshold."""
+    differing = np.bitwise_count(codes_a ^ codes_b).sum(axis=1, dtype=np.int64)
+    return np.arccos(1 - 2 * differing / size) <= np.arccos(threshold) + corrections + ROUNDING
+
+
+def link_cells(cells: np.ndarray, blocks: np.ndarray, units: np.ndarray, codes: np.ndarray, corrections: np.ndarray,
+               keys: np.ndarray, bands: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all pairs to link; rows are sorted by cell.
 
     In a cell of two blocks only pairs across them are compared.
     """
-    turned = units @ rotations(units.shape[1])[0].T
-    code = np.where(turned > 0, 1.0, -1.0) / np.sqrt(units.shape[1])
-    factor = (code * turned).sum(axis=1)
-    margin = CONFIDENCE * np.sqrt((1 - factor**2).clip(0) / factor**2 / max(units.shape[1] - 1, 1))
     ends = np.repeat(np.append(np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells)),
                      np.diff(np.concatenate(([0], np.flatnonzero(cells[1:] != cells[:-1]) + 1, [len(cells)]))))
     partners = ends - np.arange(len(cells)) - 1  # rows of the cell after this one
@@ -82,12 +87,13 @@ def link_cells(cells: np.ndarray, blocks: np.ndarray, units: np.ndarray, keys: n
         b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(number) - number, number)
         done = until
         keep = ~mixed[a] | (blocks[a] != blocks[b])
-        keep &= ~((keys[a] == keys[b]) & (np.arange(BANDS) < bands[a, None])).any(axis=1)
         a, b = a[keep], b[keep]
-        near = np.einsum("ij,ij->i", code[a], turned[b]) / factor[a] + margin[a] >= threshold
+        near = may_link(codes[a], codes[b], corrections[a] + corrections[b], units.shape[1], threshold)
         a, b = a[near], b[near]
         near = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
-        found.append(np.stack((a[near], b[near])))
+        a, b = a[near], b[near]
+        first = ~((keys[a] == keys[b]) & (np.arange(BANDS) < bands[a, None])).any(axis=1)
+        found.append(np.stack((a[first], b[first])))
     return tuple(np.concatenate(found, axis=1))
 
 
@@ -105,7 +111,7 @@ def local_roots(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def similar_classes(classes: DataFrame, threshold: float) -> DataFrame:
     """For each linked class partial numbers ``n`` of linked vectors, and a smaller linked class ``root``.
 
-    ``classes`` has ``node``, ``copies``, ``label``, ``vector`` and ``keys``.
+    ``classes`` has ``node``, ``copies``, ``label``, ``vector``, ``code``, ``correction`` and ``keys``.
     """
     banded = classes.select("node", "label", F.octet_length("vector").alias("size"), F.posexplode("keys").alias("band", "key"))
     band = ["label", "size", "key"]
@@ -121,14 +127,17 @@ def similar_classes(classes: DataFrame, threshold: float) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         out = [np.empty(0, np.int64)] * 3
         order = np.lexsort((table["cell"].to_numpy(),))
-        columns = {c: table[c].to_numpy()[order] for c in ("node", "copies", "band", "block", "cell", "size")}
-        vectors, keys = table["vector"].take(pa.array(order)), np.stack(table["keys"].to_numpy()[order])
+        columns = {c: table[c].to_numpy()[order] for c in ("node", "copies", "band", "block", "cell", "size", "correction")}
+        vectors, codes = (table[c].take(pa.array(order)) for c in ("vector", "code"))
+        keys = np.stack(table["keys"].to_numpy()[order])
         parts = []
         for size in np.unique(columns["size"]):  # vectors of one length
             at = np.flatnonzero(columns["size"] == size)
             units = np.stack([np.frombuffer(vectors[int(i)].as_py(), np.float64) for i in at])
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            a, b = link_cells(columns["cell"][at], columns["block"][at], units, keys[at], columns["band"][at], threshold)
+            packed = np.stack([np.frombuffer(codes[int(i)].as_py(), np.uint64) for i in at])
+            a, b = link_cells(columns["cell"][at], columns["block"][at], units, packed, columns["correction"][at],
+                              keys[at], columns["band"][at], threshold)
             nodes, copies = columns["node"][at], columns["copies"][at]
             n = np.bincount(a, copies[b], len(at)) + np.bincount(b, copies[a], len(at))
             linked = n > 0
@@ -137,7 +146,7 @@ def similar_classes(classes: DataFrame, threshold: float) -> DataFrame:
             out = [np.concatenate(c) for c in zip(*parts)]
         return pa.table(dict(zip(("node", "n", "root"), out)))
 
-    rows = cells.join(classes.select("node", "copies", "vector", "keys", F.octet_length("vector").alias("size")), "node")
+    rows = cells.join(classes.select("node", "copies", "vector", "code", "correction", "keys", F.octet_length("vector").alias("size")), "node")
     return rows.groupBy(F.pmod("cell", F.lit(tasks)).alias("_task")).applyInArrow(compare, "node long, n long, root long")
 
 
@@ -152,15 +161,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     Other columns of the input are not read.
     """
 
-    @arrow_udf("struct<digest:binary,vector:binary,keys:array<long>>")
+    @arrow_udf("struct<digest:binary,vector:binary,code:binary,correction:double,keys:array<long>>")
     def encoded(column: pa.Array) -> pa.Array:
-        kind = pa.struct([("digest", pa.binary()), ("vector", pa.binary()), ("keys", pa.list_(pa.int64()))])
+        kind = pa.struct([("digest", pa.binary()), ("vector", pa.binary()), ("code", pa.binary()), ("correction", pa.float64()),
+                          ("keys", pa.list_(pa.int64()))])
         return pa.array([None if v is None or None in v else encode(np.array(v, np.float64)) for v in column.to_pylist()], kind)
 
     coded = F.when(F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.col("embedding"))
     rows = save_and_reload(vectors.select("vec_id", "label", encoded(coded).alias("e")))
     classes = save_and_reload(rows.where("e is not null").groupBy("label", F.col("e.digest").alias("digest")).agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("e.vector").alias("vector"), F.first("e.keys").alias("keys")))
+        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"),
+        *(F.first(f"e.{c}").alias(c) for c in ("vector", "code", "correction", "keys"))))
     links = save_and_reload(similar_classes(classes, threshold))
     reached = connected_components(links.select("node", "root"))
     totals = links.groupBy("node").agg(F.sum("n").alias("n"))

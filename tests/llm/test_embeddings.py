@@ -66,3 +66,17 @@ def test_pairs_at_the_threshold_share_a_band():
         a, other = np.linalg.qr(random.standard_normal((64, 2)))[0].T
         b = 0.98 * a + np.sqrt(1 - 0.98**2) * other
         assert set(embeddings.encode(a)["keys"]) & set(embeddings.encode(b)["keys"])
+
+
+def test_codes_rule_out_far_pairs_but_no_link():
+    random = np.random.default_rng(9)
+
+    def may_link(a, b):
+        a, b = embeddings.encode(a), embeddings.encode(b)
+        codes = [np.frombuffer(e["code"], np.uint64)[None] for e in (a, b)]
+        return embeddings.may_link(*codes, np.array([a["correction"] + b["correction"]]), size, 0.98)[0]
+
+    for size in (3, 64, 100):
+        pairs = [np.linalg.qr(random.standard_normal((size, 2)))[0].T for _ in range(500)]
+        assert all(may_link(a, 0.98001 * a + np.sqrt(1 - 0.98001**2) * b) for a, b in pairs)
+        assert size == 3 or sum(may_link(a, b) for a, b in pairs) < 250
