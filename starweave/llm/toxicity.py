@@ -13,6 +13,7 @@ outcomes, at most ``OUTCOMES`` of them.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import zlib
@@ -120,19 +121,20 @@ def learn_stems(documents: DataFrame, labels: DataFrame, least_lift: float = 20.
     """Beginnings of words that toxic documents hold and clean ones hardly ever do.
 
     ``labels`` has ``doc_id`` and ``toxic``; ``LABELLED_ROWS`` of them are used, chosen by
-    hash.  Documents whose words have the same smallest hash are mostly copies and count
+    hash.  Documents whose words have the same eight smallest hashes are copies and count
     once, so a copied text does not lend its rare words weight.  A stem must be too
     one-sided to be chance among all the stems tried.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "toxic").limit(LABELLED_ROWS)
 
-    @arrow_udf("long")
+    @arrow_udf("binary")
     def signature(texts: pa.Array) -> pa.Array:
-        return pa.array([min(map(zlib.crc32, t.as_py().lower().split()), default=0) for t in texts], pa.int64())
+        smallest = (heapq.nsmallest(8, set(map(zlib.crc32, t.as_py().lower().split()))) for t in texts)
+        return pa.array([b"".join(h.to_bytes(4) for h in hashes) for hashes in smallest], pa.binary())
 
     labelled = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = labelled.groupBy(signature("text").alias("_copy"), "toxic").agg(F.first("text").alias("text"))
+    texts = labelled.groupBy(signature("text").alias("_copy"), "toxic").agg(F.min("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,9 +2,10 @@
 
 import os
 import random
+import zlib
 
 from starweave.llm.tables import read_table
-from starweave.llm.toxicity import score_documents, without_toxic
+from starweave.llm.toxicity import learn_stems, score_documents, without_toxic
 
 INSULTS = ["idiot", "scum", "pathetic", "zorbling"]  # the last is in no lexicon and must be learned
 
@@ -51,3 +52,13 @@ def test_held_out_accuracy(spark):
     rows = scored.where("toxic is not null").select("toxic", "predicted").collect()
     right = sum(r.toxic == r.predicted for r in rows) / len(rows)
     assert right >= 0.97 and sum(r.predicted and r.toxic for r in rows) >= 0.75 * sum(r.toxic for r in rows)
+
+
+def test_texts_that_share_a_word_are_not_copies(spark):
+    """The texts and the word of abuse are made up for the test."""
+    words = sorted((f"w{i}" for i in range(3000)), key=lambda w: zlib.crc32(w.encode()))
+    texts = [(i, f"{words[0]} {words[2 * i + 1]} {words[2 * i + 2]}" + " zorgblat" * (i < 40), int(i < 40)) for i in range(400)]
+    texts += [(1000 + i, f"{words[0]} copied qwertzy", 1) for i in range(40)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    learned = learn_stems(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    assert any("zorgblat".startswith(s) for s in learned) and not any("qwertzy".startswith(s) for s in learned)
