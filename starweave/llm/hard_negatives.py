@@ -48,7 +48,7 @@ def widened(matrix: np.ndarray, width: int) -> np.ndarray:
 
 def summaries(matrix: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean and deviation of every segment, scaled so that their products bound inner products."""
-    segments = matrix.reshape(len(matrix), -1, size)
+    segments = matrix.reshape(len(matrix), matrix.shape[1] // size, size)
     means = segments.mean(2)
     deviations = np.sqrt(np.square(segments - means[..., None]).sum(2))
     return means * math.sqrt(size), deviations
