@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.dates import date_key
 from starweave.operators import actions, rules
+from starweave.operators.declared import DeclaredRule
 from starweave.operators.keys import assign_surrogate_keys
 from starweave.plans import audits, marts, profiles, reports, trials
 from starweave.plans.dimensions import (
@@ -289,6 +290,19 @@ def supplied_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
                           log=read_findings_log(spark, source_dir), tolerated=("ShipperCompany",))["fact_orders"]
 
 
+def declared_rules_load(spark: SparkSession, source_dir: str, rules: tuple[DeclaredRule, ...]) -> DataFrame:
+    """Load and publish a warehouse of its own under the built-in rules and the caller's.
+
+    Returns what becomes of every source line and, where it is loaded, the country of its customer.
+    """
+    s = _prepare(spark, source_dir)
+    tables = load_warehouse(spark, s, warehouse_root(spark, source_dir, "declared_rules"), rules=rules)
+    countries = tables["dim_customers"].select("CustomerKey", F.col("Country").alias("CustomerCountry"))
+    loaded = F.when(F.col("disposition") == "loaded", F.col("CustomerKey")).alias("CustomerKey")
+    return tables["line_dispositions"].select("source_db", "row_id", "OrderID", "ProductID", "disposition", loaded).join(
+        countries, "CustomerKey", "left").drop("CustomerKey")
+
+
 def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published versions of a new warehouse that is loaded from the first source alone, then from all."""
     s = _prepare(spark, source_dir)

@@ -215,18 +215,19 @@ def order_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame, li
 
 # --- findings log -----------------------------------------------------------
 
-def action_of(rule_col: str) -> Column:
+def action_of(rule_col: str, declared: tuple[Rule, ...] = ()) -> Column:
     """The action of the rule numbered in column ``rule_col`` (one SQL CASE over the rule book)."""
-    branches = " ".join(f"WHEN {n} THEN '{r.action}'" for n, r in RULES.items())
+    branches = " ".join(f"WHEN {r.number} THEN '{r.action}'" for r in (*RULES.values(), *declared))
     return F.expr(f"CASE `{rule_col}` {branches} END")
 
 
-def findings_from_flags(flagged: DataFrame, table_name: str, rules: tuple[int, ...] | None = None) -> DataFrame:
-    """One finding row per (row, rule) whose flag is set."""
-    rules = rules or TABLE_RULES[table_name]
+def findings_from_flags(flagged: DataFrame, table_name: str, rules: tuple[int, ...] | None = None,
+                        declared: tuple[Rule, ...] = ()) -> DataFrame:
+    """One finding row per (row, rule) whose flag is set, ``declared`` rules of the table included."""
+    rules = (rules or TABLE_RULES[table_name]) + tuple(r.number for r in declared if table_name in r.tables)
     fired = F.array_compact(F.array(*[F.when(F.col(flag(n)), F.lit(n)) for n in rules]))
     out = flagged.select("source_db", F.lit(table_name).alias("table_name"), "row_id", F.explode(fired).alias("rule_no"))
-    return out.withColumn("rule_no", F.col("rule_no").cast("int")).withColumn("action", action_of("rule_no"))
+    return out.withColumn("rule_no", F.col("rule_no").cast("int")).withColumn("action", action_of("rule_no", declared))
 
 
 @dataclass(frozen=True)
@@ -238,14 +239,16 @@ class FlaggedSources:
     products: DataFrame
     orders: DataFrame
     lines: DataFrame
+    #: Rules beside the built-in ones whose flags the tables carry.
+    declared: tuple[Rule, ...] = ()
 
     def findings(self) -> DataFrame:
         parts = [
-            findings_from_flags(self.customers, "customers"),
-            findings_from_flags(self.suppliers, "suppliers"),
-            findings_from_flags(self.products, "products"),
-            findings_from_flags(self.orders, "orders"),
-            findings_from_flags(self.lines, "order_details"),
+            findings_from_flags(self.customers, "customers", declared=self.declared),
+            findings_from_flags(self.suppliers, "suppliers", declared=self.declared),
+            findings_from_flags(self.products, "products", declared=self.declared),
+            findings_from_flags(self.orders, "orders", declared=self.declared),
+            findings_from_flags(self.lines, "order_details", declared=self.declared),
         ]
         out = parts[0]
         for p in parts[1:]:

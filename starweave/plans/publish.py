@@ -40,6 +40,7 @@ from starweave.plans.dimensions import build_dim_customers, build_dim_products,
 from starweave.plans.dimensions import stage_orders_table
 from starweave.plans.facts import LINE_COLUMNS, fact_rows
 from starweave.plans.warehouse import accepted_stage_rows, build_warehouse, flag_sources_from_log
+from starweave.operators.declared import DeclaredRule, DeclaredRules, declared_rule_audit
 from starweave.operators.rules import evaluate_rules, party_flags, product_flags
 from starweave.sources.tables import Sources
 
@@ -212,12 +213,12 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
-def source_fingerprint(sources: Sources, log: DataFrame | None = None) -> str:
+def source_fingerprint(sources: Sources, log: DataFrame | None = None, rules: tuple[DeclaredRule, ...] = ()) -> str:
     """The fingerprint of a load's input."""
     inputs = [sources.table(t) for t in ("src_customers", "src_suppliers", "src_categories", "src_shippers",
                                          "src_products", "src_orders", "src_order_details")]
     mode = "rules" if log is None else "supplied_log"
-    return input_fingerprint(inputs + ([log] if log is not None else []), f"{mode} {sources.scope}")
+    return input_fingerprint(inputs + ([log] if log is not None else []), f"{mode} {sources.scope}{rules or ''}")
 
 
 def reference_tables(sources: Sources) -> list[DataFrame]:
@@ -246,7 +247,8 @@ def publish_dimensions(spark: SparkSession, sources: Sources, root: str) -> dict
 
 
 def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFrame | None = None,
-                   stop_after: str | None = None, tolerated: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+                   stop_after: str | None = None, tolerated: tuple[str, ...] = (),
+                   rules: tuple[DeclaredRule, ...] = ()) -> dict[str, DataFrame]:
     """Load, check and publish the warehouse; returns the published tables.
 
     Each stage reads the tables earlier stages wrote, which cuts the plan's
@@ -254,9 +256,11 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     ended.  ``stop_after`` names a table after whose write the load stops
     with ``LoadStopped``.  NULLs in a required column named in ``tolerated`` do
     not stop the load; they are published as the table ``tolerated_violations``.
+    ``rules`` are the caller's own.  They act beside the built-in ones, and the table
+    ``declared_rule_audit`` counts the rows that break them before and after the load.
     """
     store = WarehouseStore(spark, root)
-    fingerprint = source_fingerprint(sources, log)
+    fingerprint = source_fingerprint(sources, log, rules)
     previous = store.read_published()
     stopped, done = store.unfinished(fingerprint)
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -275,18 +279,25 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
         return written[table]
 
     flagged = evaluate_rules(sources) if log is None else flag_sources_from_log(sources, log)
+    declared = DeclaredRules(rules, sources)
+    flagged = declared.flag_all(flagged) if rules else flagged
     existing = {d: previous[d] for d in DIMENSIONS if d in previous}
     step("findings", flagged.findings)
     step("dim_time", lambda: build_dim_time(spark))
-    step("dim_customers", lambda: build_dim_customers(spark, flagged.customers, existing.get("dim_customers")))
-    step("dim_suppliers", lambda: build_dim_suppliers(spark, flagged.suppliers, existing.get("dim_suppliers")))
-    step("dim_products", lambda: build_dim_products(spark, flagged.products, sources.categories,
-                                                    existing.get("dim_products")))
-    step("stage_orders", lambda: stage_orders_table(accepted_stage_rows(sources, flagged, log)))
+    step("dim_customers", lambda: build_dim_customers(
+        spark, declared.applied(flagged.customers, "customers"), existing.get("dim_customers")))
+    step("dim_suppliers", lambda: build_dim_suppliers(
+        spark, declared.applied(flagged.suppliers, "suppliers"), existing.get("dim_suppliers")))
+    step("dim_products", lambda: build_dim_products(
+        spark, declared.applied(flagged.products, "products"), sources.categories, existing.get("dim_products")))
+    step("stage_orders", lambda: stage_orders_table(accepted_stage_rows(
+        sources, flagged, log, declared if rules else None)))
     step("line_dispositions", lambda: build_warehouse(
-        spark, sources, log, built=written, flagged=flagged).resolved_lines.select(*LINE_COLUMNS))
+        spark, sources, log, built=written, flagged=flagged, declared=declared if rules else None).resolved_lines.select(*LINE_COLUMNS))
     step("fact_orders", lambda: fact_rows(written["line_dispositions"]))
     step("quarantine_overlength", lambda: source_schema_validation(sources))
+    if rules:
+        step("declared_rule_audit", lambda: declared_rule_audit(rules, sources, written))
 
     checks = warehouse_constraint_check(written).where(F.col("bad_rows") > 0).collect()
     accepted = [r for r in checks if r["check_kind"] == "not_null" and r["column_name"] in tolerated]

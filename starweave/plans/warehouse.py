@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starweave.operators.declared import DeclaredRules
 from starweave.operators.rules import (
     FlaggedSources,
     evaluate_rules,
@@ -94,10 +95,16 @@ def flag_sources_from_log(sources: Sources, log: DataFrame) -> FlaggedSources:
     )
 
 
-def accepted_stage_rows(sources: Sources, flagged: FlaggedSources, log: DataFrame | None = None) -> DataFrame:
-    """The staged order headers.  They need only rules 8 and 9, so evaluated rules skip rule 10's line totals."""
-    return stage_order_rows(flagged.orders if log is not None else order_header_flags(
-        sources.orders, sources.customers, sources.shippers))
+def accepted_stage_rows(sources: Sources, flagged: FlaggedSources, log: DataFrame | None = None,
+                        declared: DeclaredRules | None = None) -> DataFrame:
+    """The staged order headers.  They need only rules 8 and 9 and the declared ones, so evaluated
+    rules skip rule 10's line totals."""
+    if log is not None:
+        orders = flagged.orders
+    else:
+        orders = order_header_flags(sources.orders, sources.customers, sources.shippers)
+        orders = declared.flagged(orders, "orders") if declared else orders
+    return stage_order_rows(declared.applied(orders, "orders") if declared else orders)
 
 
 def published_warehouse(sources: Sources, tables: dict[str, DataFrame]) -> Warehouse:
@@ -119,14 +126,16 @@ def published_warehouse(sources: Sources, tables: dict[str, DataFrame]) -> Wareh
 def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None = None,
                     existing: dict[str, DataFrame] | None = None,
                     built: dict[str, DataFrame] | None = None,
-                    flagged: FlaggedSources | None = None) -> Warehouse:
+                    flagged: FlaggedSources | None = None,
+                    declared: DeclaredRules | None = None) -> Warehouse:
     """Build every warehouse table from the sources.
 
     With ``log`` the loads act on the supplied findings instead of evaluating
     the rules.  ``existing`` may hold previously published dimensions, whose
     surrogate keys are kept.  ``built`` may hold dimensions and staged orders
     already built and written by this run, which are used as they are.  ``flagged`` may hold the
-    flagged sources when the caller has them already.
+    flagged sources when the caller has them already.  ``declared`` rules then need
+    ``built`` dimensions and staged orders, which already follow them.
     """
     existing = existing or {}
     built = built or {}
@@ -148,6 +157,8 @@ def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None
         lines = rule_flags_for_lines(lines)
     else:
         lines = flags_from_log(lines, normalize_log(log), "order_details", (2, 3, 7))
+    if declared:
+        lines = declared.applied(declared.flagged(lines, "order_details"), "order_details")
     resolved = resolve_lines(lines, resolved_staging)
     return Warehouse(
         flagged=flagged,
