@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from starweave.plans.dimensions import (
     product_category_join,
     stage_orders_table,
 )
+from starweave.plans.merge import bring_in
 from starweave.plans.publish import (
     LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, publish_dimensions, source_fingerprint)
 from starweave.plans import as_written
@@ -314,11 +316,25 @@ def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_merge_new_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What changes in each table when the first-ranked source joins a warehouse published from the other one."""
+    """What changes in each table when the first-ranked source is merged into a warehouse published from the other one."""
     s = _prepare(spark, source_dir)
     root = warehouse_root(spark, source_dir, f"merge-{uuid.uuid4().hex[:12]}")
-    before = load_warehouse(spark, s.only(SOURCE_ORDER[-1]), root)
-    return marts.table_changes(before, load_warehouse(spark, s, root))
+    before = bring_in(spark, s, SOURCE_ORDER[-1], root)
+    return marts.table_changes(before, bring_in(spark, s, SOURCE_ORDER[0], root))
+
+
+def warehouse_parallel_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The surrogate keys of a new warehouse that all source databases load into at the same time.
+
+    ``first_key`` is the key in the version that was published first, and ``fact_rows`` the
+    number of fact rows with the final key.
+    """
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, f"parallel-{uuid.uuid4().hex[:12]}")
+    with ThreadPoolExecutor(len(SOURCE_ORDER)) as pool:
+        list(pool.map(lambda source_db: bring_in(spark, s, source_db, root), SOURCE_ORDER))
+    store = WarehouseStore(spark, root)
+    return marts.key_history(store.read_version(store.first_version()), store.read_published())
 
 
 def sales_mart_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

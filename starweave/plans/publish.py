@@ -27,9 +27,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,11 +49,16 @@ from starweave.sources.tables import Sources
 TABLE_ORDER = ("findings", "dim_time", "dim_customers", "dim_suppliers", "dim_products", "stage_orders",
                "line_dispositions", "fact_orders", "quarantine_overlength")
 DIMENSIONS = ("dim_customers", "dim_suppliers", "dim_products")
+KEYED = (*DIMENSIONS, "line_dispositions", "fact_orders", "declared_rule_audit")
 
 
 #: Part of every fingerprint; to be raised when the rules or loads change their results.
 LOGIC_VERSION = 4
-_LOG_SCHEMA = "version string, fingerprint string, table string, at string, path string"
+_LOG_SCHEMA = ("version string, fingerprint string, table string, at string, path string, changes string, base string, "
+               "number string, scope string")
+#: Changes that readers merge into a table before a further one rewrites it.
+CHANGES_KEPT = 8
+ANY_VERSION = "any"
 _COUNTS_SCHEMA = "version string, table string, rows long"
 
 
@@ -59,6 +66,10 @@ class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a given table (used to rehearse restarts)."""
 
 
+class Superseded(RuntimeError):
+    """Another load published since this one read the warehouse; nothing was published."""
+
+
 class ConstraintViolation(RuntimeError):
     """The written tables break a key or not-null constraint; nothing was published."""
 
@@ -96,32 +107,52 @@ class WarehouseStore:
         except AnalysisException:
             return None
 
-    def _append(self, name: str, row: dict) -> None:
-        columns = [F.lit(row.get(c)).cast("string").alias(c) for c in ("version", "fingerprint", "table", "at", "path")]
-        self.spark.range(0, 1, 1, 1).select(*columns).write.json(f"{self.root}/{name}/entry-{uuid.uuid4().hex}")
+    def _append(self, name: str, row: dict, entry: str | None = None) -> str:
+        columns = [F.lit(row.get(c.split()[0])).cast("string").alias(c.split()[0]) for c in _LOG_SCHEMA.split(", ")]
+        path = f"{self.root}/{name}/{entry or f'entry-{uuid.uuid4().hex}'}"
+        self.spark.range(0, 1, 1, 1).select(*columns).write.json(path)
+        return path
 
     def new_table_path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/{version}/{table}-{uuid.uuid4().hex[:12]}"
 
-    def table_paths(self, version: str) -> dict[str, str]:
-        """The folder of the last write of every table of a version."""
+    def written_tables(self, version: str) -> dict[str, dict]:
+        """The log entry of the last write of every table of a version."""
         progress = self._read_json("progress")
         if progress is None:
             return {}
-        rows = progress.where(F.col("version") == version).select("table", "path", "at").collect()
-        latest: dict[str, tuple[str, str]] = {}
-        for r in rows:
-            if r["table"] not in latest or r["at"] > latest[r["table"]][0]:
-                latest[r["table"]] = (r["at"], r["path"])
-        return {t: p for t, (_, p) in latest.items()}
+        latest: dict[str, dict] = {}
+        for r in progress.where(F.col("version") == version).collect():
+            if r["table"] not in latest or r["at"] > latest[r["table"]]["at"]:
+                latest[r["table"]] = r.asDict()
+        return latest
+
+    def _table(self, entry: dict) -> DataFrame:
+        """A table as its log entry describes it: one folder, and the changes merged into it since.
+
+        A change is a folder of keys whose rows it replaces and a folder of the rows that take their place.
+        """
+        df = self.spark.read.parquet(entry["path"])
+        for replaced, rows in json.loads(entry["changes"] or "[]"):
+            keys = self.spark.read.parquet(replaced)
+            df = df.join(keys, keys.columns, "left_anti").select(df.columns).unionByName(self.spark.read.parquet(rows))
+        return df
 
     def published_version(self) -> str | None:
         commits = self._read_json("commits")
         if commits is None:
             return None
-        last = commits.orderBy(F.col("at").desc(), F.col("version").desc()).select("version").head()
+        last = commits.orderBy(*_newest_first()).select("version").head()
         return last[0] if last else None
 
+    def first_version(self) -> str:
+        """The version that was published first."""
+        return self._read_json("commits").orderBy(*_newest_first(F.asc)).select("version").head()[0]
+
+    def scope_of(self, version: str) -> str | None:
+        """What part of the input a published version holds (empty: all of it)."""
+        return self._read_json("commits").where(F.col("version") == version).select("scope").head()[0]
+
     def read_published_table(self, table: str) -> DataFrame | None:
         """One table of the latest published version, or None."""
         version = self.published_version()
@@ -129,7 +160,7 @@ class WarehouseStore:
 
     def publish(self, tables: dict[str, DataFrame], fingerprint: str = "") -> dict[str, DataFrame]:
         """Write the given tables as a new version and publish it; returns them read back."""
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        version = new_version()
         out = {t: self.write(version, fingerprint, t, df) for t, df in tables.items()}
         self.commit(version, fingerprint)
         return out
@@ -139,7 +170,11 @@ class WarehouseStore:
         version = self.published_version()
         if version is None:
             return {}
-        return {t: self.spark.read.parquet(p) for t, p in self.table_paths(version).items()}
+        return self.read_version(version)
+
+    def read_version(self, version: str) -> dict[str, DataFrame]:
+        """All tables of a version."""
+        return {t: self._table(entry) for t, entry in self.written_tables(version).items()}
 
     def unfinished(self, fingerprint: str) -> tuple[str | None, set[str]]:
         """The latest unpublished version of this input and the tables it already wrote."""
@@ -157,17 +192,35 @@ class WarehouseStore:
         version = max(rows, key=lambda r: (r["at"], r["version"]))["version"]
         return version, {r["table"] for r in rows if r["version"] == version}
 
-    def write(self, version: str, fingerprint: str, table: str, df: DataFrame) -> DataFrame:
+    def write(self, version: str, fingerprint: str, table: str, df: DataFrame, base: str | None = None) -> DataFrame:
+        """Write a table of a version.  ``base`` is the version whose surrogate keys it keeps."""
         path = self.new_table_path(version, table)
         df.write.parquet(path)
         self._append("progress", {"version": version, "fingerprint": fingerprint, "table": table, "at": _now(),
-                                  "path": path})
+                                  "path": path, "base": base})
         return self.spark.read.parquet(path)
 
-    def take_over(self, version: str, fingerprint: str, table: str, path: str) -> None:
-        """Make a table that a stopped load wrote part of another version."""
-        self._append("progress", {"version": version, "fingerprint": fingerprint, "table": table, "at": _now(),
-                                  "path": path})
+    def write_change(self, version: str, fingerprint: str, old: dict, replaced: DataFrame, rows: DataFrame) -> DataFrame:
+        """Make a table of the version out of an older one: ``rows`` take the place of all rows that
+        have a key in ``replaced``.  The older table's files stay as they are.
+
+        After ``CHANGES_KEPT`` changes the table is written whole.
+        """
+        table, changes = old["table"], json.loads(old["changes"] or "[]")
+        paths = [self.new_table_path(version, f"{table}-{part}") for part in ("replaced", "rows")]
+        for df, path in zip((replaced.distinct(), rows), paths):
+            df.write.parquet(path)
+        entry = old | {"version": version, "fingerprint": fingerprint, "at": _now(), "changes": json.dumps([*changes, paths])}
+        if len(changes) >= CHANGES_KEPT:
+            entry |= {"path": self.new_table_path(version, table), "changes": None}
+            self._table(old | {"changes": json.dumps([*changes, paths])}).write.parquet(entry["path"])
+        self._append("progress", entry)
+        return self._table(entry)
+
+    def take_over(self, version: str, fingerprint: str, entry: dict) -> DataFrame:
+        """Make a table that another version has part of this one too."""
+        self._append("progress", entry | {"version": version, "fingerprint": fingerprint, "at": _now()})
+        return self._table(entry)
 
     def published_for(self, fingerprint: str) -> dict[str, DataFrame] | None:
         """The published tables if the latest version was loaded from this input, else None."""
@@ -181,13 +234,13 @@ class WarehouseStore:
         self._append("rejected", {"version": version, "fingerprint": fingerprint, "table": None, "at": _now()})
 
     def read(self, version: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_paths(version)[table])
+        return self._table(self.written_tables(version)[table])
 
     def record_counts(self, version: str) -> None:
         """Log the row counts of a version's tables, all counted in one job."""
-        counts = [self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(version).alias("version"), F.lit(table).alias("table"), "rows")
-            for table, path in self.table_paths(version).items()]
+            for table, df in self.read_version(version).items()]
         reduce(DataFrame.unionAll, counts).coalesce(1).write.json(f"{self.root}/counts/entry-{uuid.uuid4().hex}")
 
     def history(self) -> DataFrame:
@@ -198,15 +251,56 @@ class WarehouseStore:
         """
         numbered = self._read_json("commits").select(
             F.col("version").alias("_id"), F.col("fingerprint").alias("input_fingerprint"),
-            F.row_number().over(Window.orderBy("at", "version")).alias("version"),
-            (F.row_number().over(Window.orderBy(F.desc("at"), F.desc("version"))) == 1).alias("is_current"))
+            F.row_number().over(Window.orderBy(*_newest_first(F.asc))).alias("version"),
+            (F.row_number().over(Window.orderBy(*_newest_first())) == 1).alias("is_current"))
         counts = self._read_json("counts", _COUNTS_SCHEMA).select(
             F.col("version").alias("_id"), F.col("table").alias("table_name"), F.col("rows").alias("row_count"))
         return numbered.join(counts, "_id").select(
             "version", "table_name", "row_count", "is_current", "input_fingerprint")
 
-    def commit(self, version: str, fingerprint: str) -> None:
-        self._append("commits", {"version": version, "fingerprint": fingerprint, "table": None, "at": _now()})
+    def commit(self, version: str, fingerprint: str, scope: str = "", after: str | None = ANY_VERSION) -> None:
+        """Publish a version.
+
+        Commits are numbered, and the file system lets only one load take a number.  With ``after`` the
+        commit fails with ``Superseded`` unless that version is still the latest (None: nothing is published).
+        """
+        while True:
+            commits = self._read_json("commits")
+            last = commits.agg(F.max(F.col("number").cast("long"))).head()[0] if commits is not None else 0
+            if after is not ANY_VERSION and self.published_version() != after:
+                raise Superseded(f"version {version} not published: {after} is no longer the latest")
+            number = (last or 0) + 1
+            pending = self._append("commits", {"version": version, "fingerprint": fingerprint, "at": _now(), "number": number,
+                                               "scope": scope}, f"pending-{uuid.uuid4().hex}")
+            taken = f"{self.root}/commits/entry-{number:08d}"
+            if _move_if_free(self.spark, pending, taken) and [
+                    r[0] for r in self.spark.read.schema(_LOG_SCHEMA).json(taken).select("version").collect()] == [version]:
+                return
+
+
+def _newest_first(direction=F.desc) -> list:
+    return [direction(F.coalesce(F.col("number").cast("long"), F.lit(0))), direction("at"), direction("version")]
+
+
+def _move_if_free(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder in one step; False if the target exists."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    whole = lambda p: hadoop.Path(p).getFileSystem(conf).makeQualified(hadoop.Path(p))
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    context = hadoop.FileContext.getFileContext(whole(target).toUri(), conf)
+    try:
+        context.rename(whole(source), whole(target), options)
+        return True
+    except Py4JJavaError:
+        if context.util().exists(whole(target)):
+            return False
+        raise
+
+
+def new_version() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
 def _now() -> str:
@@ -259,21 +353,33 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     ``rules`` are the caller's own.  They act beside the built-in ones, and the table
     ``declared_rule_audit`` counts the rows that break them before and after the load.
     """
+    while True:
+        try:
+            return load_once(spark, sources, root, log, stop_after, tolerated, rules)
+        except Superseded:
+            continue  # what does not hold surrogate keys is taken over
+
+
+def load_once(spark: SparkSession, sources: Sources, root: str, log: DataFrame | None = None,
+              stop_after: str | None = None, tolerated: tuple[str, ...] = (),
+              rules: tuple[DeclaredRule, ...] = ()) -> dict[str, DataFrame]:
+    """``load_warehouse`` that fails with ``Superseded`` if another load publishes meanwhile."""
     store = WarehouseStore(spark, root)
     fingerprint = source_fingerprint(sources, log, rules)
-    previous = store.read_published()
+    base = store.published_version()
+    previous = store.read_version(base) if base else {}
     stopped, done = store.unfinished(fingerprint)
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    version = new_version()
 
     written: dict[str, DataFrame] = {}
-    done_paths = store.table_paths(stopped) if done else {}
+    # Tables with surrogate keys are only right on the version whose keys they keep.
+    done = {t: e for t, e in (store.written_tables(stopped) if done else {}).items() if t not in KEYED or e["base"] == base}
 
     def step(table: str, build) -> DataFrame:
         if table in done:
-            store.take_over(version, fingerprint, table, done_paths[table])
-            written[table] = spark.read.parquet(done_paths[table])
+            written[table] = store.take_over(version, fingerprint, done[table])
         else:
-            written[table] = store.write(version, fingerprint, table, build())
+            written[table] = store.write(version, fingerprint, table, build(), base)
             if stop_after == table:
                 raise LoadStopped(f"stopped after writing {table} of version {version}")
         return written[table]
@@ -299,6 +405,15 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     if rules:
         step("declared_rule_audit", lambda: declared_rule_audit(rules, sources, written))
 
+    check(store, version, fingerprint, written, tolerated)
+    store.record_counts(version)
+    store.commit(version, fingerprint, sources.scope, after=base)
+    return written
+
+
+def check(store: WarehouseStore, version: str, fingerprint: str, written: dict[str, DataFrame],
+          tolerated: tuple[str, ...] = ()) -> None:
+    """Check the keys and required columns of a version; a violation rejects it."""
     checks = warehouse_constraint_check(written).where(F.col("bad_rows") > 0).collect()
     accepted = [r for r in checks if r["check_kind"] == "not_null" and r["column_name"] in tolerated]
     checks = [r for r in checks if r not in accepted]
@@ -307,9 +422,6 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
         store.reject(version, fingerprint)
         raise ConstraintViolation(f"version {version} not published: {detail}")
     if tolerated:
-        report = spark.createDataFrame(
+        report = store.spark.createDataFrame(
             accepted, "table_name string, check_kind string, column_name string, bad_rows long")
         written["tolerated_violations"] = store.write(version, fingerprint, "tolerated_violations", report)
-    store.record_counts(version)
-    store.commit(version, fingerprint)
-    return written

@@ -174,11 +174,11 @@ class Sources:
     #: Names the part of the input that these rows are, where they are not all of it.
     scope: str = ""
 
-    def only(self, source_db: str) -> "Sources":
-        """The rows of one database."""
-        tables = {k: getattr(self, k).where(F.col("source_db") == source_db)
+    def only(self, *databases: str) -> "Sources":
+        """The rows of some databases."""
+        tables = {k: getattr(self, k).where(F.col("source_db").isin(*databases))
                   for k in self.__dataclass_fields__ if k != "scope"}
-        return Sources(**tables, scope=source_db)
+        return Sources(**tables, scope=" ".join(sorted(databases)))
 
     def table(self, name: str) -> DataFrame:
         return {
