@@ -1,9 +1,11 @@
 """Finding benchmark questions and answers inside training documents.
 
 Texts are compared as words: runs of digits, lower-cased letters and non-ASCII
-characters.  Every window of 13 consecutive words of a benchmark item is a pattern
-(an item with fewer words is one pattern), and one Aho-Corasick automaton finds all
-patterns in a single pass over a document's words.
+characters.  A document is hit where it holds a window, 13 consecutive words of a benchmark item
+(or all words of a shorter one).  One Aho-Corasick automaton finds candidates in a single pass
+over a document's words.  Its patterns are the successive blocks of 7 words of every item: each window
+holds a whole block, and up to 6 words on either side of a block tell which windows are there.  So
+the automaton grows with the benchmark's length only, to some 35 times its size.
 """
 
 from __future__ import annotations
@@ -20,9 +22,6 @@ from pyspark.sql.functions import arrow_udf
 
 from starweave.llm.tables import read_table, text_bytes
 
-#: Bytes of benchmark text behind one automaton, which then takes up to some 150 MB.
-#: Larger benchmarks are searched with several automata, one after another.
-BLOCK_BYTES = 250_000
 RESULT = "struct<n_words:long,n_hit:long,items:array<long>,spans:array<struct<start:long,end:long>>>"
 _RESULT = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())),
                      ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
@@ -31,39 +30,64 @@ _RESULT = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", p
 FOLD = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 
 
-def build_automaton(items: list[tuple[int | None, bytes]], window: int) -> ahocorasick.Automaton | None:
-    """The automaton over all windows of the items; values are (words, item ids)."""
-    patterns: dict[bytes, tuple[int, set]] = {}
-    for item_id, text in items:
-        words = text.translate(FOLD).split()
-        n = min(window, len(words))
-        for i in range(len(words) - n + 1 if n else 0):
-            patterns.setdefault(b" ".join(words[i:i + n]), (n, set()))[1].add(item_id)
-    if not patterns:
-        return None
-    automaton = ahocorasick.Automaton()
-    for words, value in patterns.items():
-        automaton.add_word(f" {words.decode('latin-1')} ", value)
-    automaton.make_automaton()
-    return automaton
+class Benchmark:
+    """The words of all items, and the automaton over their blocks."""
+
+    def __init__(self, items: list[tuple[int | None, bytes]], window: int):
+        self.window, self.block = window, (window + 1) // 2
+        shared: dict[bytes, bytes] = {}  # one copy of every distinct word
+        self.items = [(item_id, [shared.setdefault(w, w) for w in text.translate(FOLD).split()]) for item_id, text in items]
+        patterns: dict[bytes, tuple[int, list, set]] = {}
+        for k, (item_id, words) in enumerate(self.items):
+            if 0 < len(words) < window:
+                patterns.setdefault(b" ".join(words), (len(words), [], set()))[2].add(item_id)
+            elif words:
+                for at in range(0, len(words) - self.block + 1, self.block):
+                    patterns.setdefault(b" ".join(words[at:at + self.block]), (self.block, [], set()))[1].append((k, at))
+        self.automaton = ahocorasick.Automaton()
+        for words, value in patterns.items():
+            self.automaton.add_word(f" {words.decode('latin-1')} ", value)
+        if patterns:
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> list[tuple[int, int, int | None]]:
+        """First word, end and item of every stretch of ``words`` that windows of an item cover."""
+        if not len(self.automaton):
+            return []
+        found, ends = set(), None
+        for end, (n, blocks, short) in self.automaton.iter(f" {b' '.join(words).decode('latin-1')} "):
+            if ends is None:
+                ends = np.cumsum([len(w) + 1 for w in words])  # where the blank after each word is
+            stop = int(np.searchsorted(ends, end)) + 1
+            found.update((stop - n, stop, item_id) for item_id in short)
+            for k, at in blocks:
+                item_id, own = self.items[k]
+                before = after = 0
+                most = min(self.window - n, at, stop - n)
+                while before < most and own[at - before - 1] == words[stop - n - before - 1]:
+                    before += 1
+                most = min(self.window - n, len(own) - at - n, len(words) - stop)
+                while after < most and own[at + n + after] == words[stop + after]:
+                    after += 1
+                if before + n + after >= self.window:
+                    found.add((stop - n - before, stop + after, item_id))
+        return list(found)
 
 
 @lru_cache(maxsize=1)
-def _automaton(block: Broadcast, window: int) -> ahocorasick.Automaton | None:
-    return build_automaton(block.value, window)
+def _benchmark(items: Broadcast, window: int) -> Benchmark:
+    return Benchmark(items.value, window)
 
 
-def summarise(text: bytes, words: list[bytes], found: list[tuple[int, tuple[int, set]]]) -> dict:
-    """What the matches (end in the joined words, pattern value) hit in the original text."""
+def summarise(text: bytes, words: list[bytes], found: list[tuple[int, int, int | None]]) -> dict:
+    """What the covered stretches of words hit in the original text."""
     if not found:
         return {"n_words": len(words), "n_hit": 0, "items": [], "spans": []}
-    ends = np.cumsum([len(w) + 1 for w in words])  # where the blank after each word is
     edges, items = np.zeros(len(words) + 1, np.int64), set()
-    for end, (n, ids) in found:
-        last = int(np.searchsorted(ends, end))
-        edges[last - n + 1] += 1
-        edges[last + 1] -= 1
-        items |= ids
+    for first, end, item_id in found:
+        edges[first] += 1
+        edges[end] -= 1
+        items.add(item_id)
     hit = np.cumsum(edges[:-1]) > 0
     # Runs of hit words, then where those words start and end in the original text.
     runs = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False]))))
@@ -83,29 +107,18 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13)
     ``items`` (sorted ids of the items found) and ``spans`` (the hit stretches of the
     original text in code points, end exclusive).  Null and wordless texts have no hits.
     An item without words matches nothing; one without an id marks words but is not
-    listed.  Rows that repeat an ``item_id`` add their windows to it.
+    listed.  Rows that repeat an ``item_id`` add their windows to it.  Every worker holds the whole
+    benchmark, which may have some tens of megabytes.
     """
-    context = documents.sparkSession.sparkContext
-    blocks, block, size = [], [], 0
-    for item_id, text in benchmark.select("item_id", text_bytes()).toLocalIterator():
-        block.append((item_id, bytes(text)))
-        size += len(text)
-        if size >= BLOCK_BYTES:
-            blocks.append(context.broadcast(block))
-            block, size = [], 0
-    blocks.append(context.broadcast(block))
+    items = [(item_id, bytes(text)) for item_id, text in benchmark.select("item_id", text_bytes()).toLocalIterator()]
+    shared = documents.sparkSession.sparkContext.broadcast(items)
 
     @arrow_udf(RESULT)
     def hits(texts: pa.Array) -> pa.Array:
+        searched = _benchmark(shared, window)
         texts = texts.to_pylist()
         words = [t.translate(FOLD).split() for t in texts]
-        joined = [f" {b' '.join(w).decode('latin-1')} " for w in words]
-        found = [[] for _ in texts]
-        for block in blocks:
-            if automaton := _automaton(block, window):
-                for hay, matches in zip(joined, found):
-                    matches.extend(automaton.iter(hay))
-        return pa.array(map(summarise, texts, words, found), _RESULT)
+        return pa.array(map(summarise, texts, words, map(searched.find, words)), _RESULT)
 
     # Not to be evaluated again in every filter on its fields.
     return hits.asNondeterministic()(text_bytes())

@@ -2,8 +2,11 @@
 
 Pieces are packed longest first.  Each goes to the fullest open sequence that still
 has room (best fit).  If none has, a new sequence is opened with the permitted length
-that costs least per token it can still hold.  In the end every sequence shrinks to the
-smallest permitted length that holds its contents.
+that costs least.  In the end every sequence shrinks to the smallest permitted length that
+holds its contents.
+
+Which length costs least depends on how full it gets, and so on all pieces together.  So the
+pieces are packed under several estimates, and the cheapest packing is kept.
 """
 
 from __future__ import annotations
@@ -38,7 +41,21 @@ def sequence_cost(length: int) -> float:
 
 
 def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
-    """For each size its sequence and its position there; then the length of every sequence."""
+    """For each size its sequence and its position there; then the length of every sequence.
+
+    One estimate takes new sequences to be filled up, one to be filled with pieces of the same size.
+    The others open no sequence below one of the permitted lengths, so the result never costs
+    more than best-fit packing into a single length.
+    """
+    estimates = [lambda length, size, left: sequence_cost(length) / min(length, left),
+                 lambda length, size, left: sequence_cost(length) / (length // size * size)]
+    estimates += [lambda length, size, left, least=least: (length < least, length) for least in lengths]
+    packings = (best_fit(sizes, lengths, estimate) for estimate in estimates)
+    return min(packings, key=lambda packing: sum(map(sequence_cost, packing[2])))
+
+
+def best_fit(sizes: list[int], lengths: tuple[int, ...], estimate) -> tuple[list[int], list[int], list[int]]:
+    """One packing.  ``estimate`` ranks the lengths for a piece that opens a sequence while ``left`` tokens are unpacked."""
     lengths = sorted(lengths)
     left = sum(sizes)
     room: dict[int, list[int]] = {}  # sequences by free room
@@ -55,7 +72,7 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int
             if not room[gap]:
                 del room[gap], free[at]
         else:
-            length = min((x for x in lengths if x >= size), key=lambda x: (sequence_cost(x) / min(x, left), x))
+            length = min((x for x in lengths if x >= size), key=lambda x: (estimate(x, size, left), x))
             sequence, gap = len(used), length
             used.append(0)
             size_of.append(length)

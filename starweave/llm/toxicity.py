@@ -46,9 +46,10 @@ PATTERNS = ("several", "repeated", "dense", "shouted", "threat", "aimed")
 VOTERS = (*LEXICON, "learned", *PATTERNS)
 #: Labelled documents used to learn further abusive stems.
 LABELLED_ROWS = 20_000
-#: Lengths of the stems, and the most that are learned.
+#: Lengths of the stems.
 STEM_LENGTHS = range(3, 13)
-STEMS = 100
+#: A threat is aimed at one of these words.
+THREATENED = {"you", "yourself"}
 #: Distinct outcomes (words and patterns in a text) the classifier is trained on, the most frequent first.
 OUTCOMES = 20_000
 FOLD = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
@@ -88,10 +89,11 @@ class Abuse:
 def outcome(text: bytes, abuse: Abuse) -> tuple[int, list[int]]:
     """The voters that fire, as bits, and the numbers of the abusive words and stems in the text."""
     tokens = tokens_of(text)
-    present = abuse.find(set(tokens))
+    distinct = set(tokens)
+    present = abuse.find(distinct)
     votes = {voter for _, voter in present.values()}
     fired = {}
-    if present or b"you" in text or b"YOU" in text:
+    if present or distinct & THREATENED:
         plain = text.decode("utf-8", "replace")
         fired["threat"] = THREAT.search(plain.lower())
     if present:
@@ -158,13 +160,17 @@ def learn_stems(documents: DataFrame, labels: DataFrame, least_lift: float = 20.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0)
     lift = F.lit(least_lift) * (F.col("clean") + 0.1) / total.clean <= F.col("toxic") / total.toxic
-    top = counted.where((F.col("stem") != "") & lift & (surprise >= math.log(10 * tried))) \
-        .orderBy(F.desc(F.round(surprise, 6)), F.desc(F.length("stem")), "stem").limit(50 * STEMS).collect()
+    # The labelled texts are bounded, and so are the stems in them.
+    telling = counted.where((F.col("stem") != "") & lift & (surprise >= math.log(10 * tried))) \
+        .orderBy(F.desc(F.round(surprise, 6)), F.desc(F.length("stem")), "stem").collect()
     taken = list(Abuse(()).words)
-    for stem in (r.stem for r in top):  # of stems that extend each other, the most telling and then the longest
-        if not any(stem.startswith(s) or s.startswith(stem) for s in taken):
+    whole, beginnings = set(taken), {w[:n] for w in taken for n in range(1, len(w) + 1)}
+    for stem in (r.stem for r in telling):  # of stems that extend each other, the most telling and then the longest
+        if stem not in beginnings and not any(stem[:n] in whole for n in range(1, len(stem))):
             taken.append(stem)
-    return tuple(taken[Abuse(()).size:][:STEMS])
+            whole.add(stem)
+            beginnings.update(stem[:n] for n in range(1, len(stem) + 1))
+    return tuple(taken[Abuse(()).size:])
 
 
 def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 50) -> np.ndarray:

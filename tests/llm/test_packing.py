@@ -40,3 +40,18 @@ def test_odd_rows(spark):
     assert [r.sequence_id for r in rows if r.doc_id in (1, 2)] == [None] * 3
     assert sum(r.n_tokens for r in rows if r.doc_id == 3) == 50_002 and os.environ["TOKENIZER_DIR"]
     assert packing.pack_all(spark, docs.limit(0)).count() == 0
+
+
+def test_no_single_length_is_cheaper():
+    rng = random.Random(3)
+    cases = [[300] * 1000, [700] * 500, [5] * 3000, [4096] * 9 + [1], [], [rng.randrange(1, 4097) for _ in range(900)],
+             [rng.choice([130, 300, 1500]) for _ in range(900)]]
+    for sizes in cases:
+        where, _, lengths = packing.pack(sizes)
+        cost = sum(map(packing.sequence_cost, lengths))
+        assert len(where) == len(sizes)
+        for single in packing.LENGTHS:
+            if max(sizes, default=0) <= single:
+                alone = packing.best_fit(sizes, (single,), lambda *_: 0)[2]
+                assert cost <= sum(map(packing.sequence_cost, alone))
+    assert sum(packing.pack([300] * 1000)[2]) < 1.15 * 300_000

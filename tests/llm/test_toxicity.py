@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+from starweave.llm import toxicity
 from starweave.llm.tables import read_table
 from starweave.llm.toxicity import learn_stems, score_documents, without_toxic
 
@@ -62,3 +63,22 @@ def test_texts_that_share_a_word_are_not_copies(spark):
     df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     learned = learn_stems(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
     assert any("zorgblat".startswith(s) for s in learned) and not any("qwertzy".startswith(s) for s in learned)
+
+
+def test_threats_are_found_in_any_case():
+    # Made up for the test.
+    threat = 1 << (len(toxicity.LEXICON) + 1 + toxicity.PATTERNS.index("threat"))
+    for text in ("Kill Yourself", "I Will Kill You", "i'll hurt you", "HOPE YOU DIE"):
+        assert toxicity.outcome(text.encode(), toxicity.Abuse(()))[0] & threat, text
+    assert not toxicity.outcome(b"I will thank you", toxicity.Abuse(()))[0]
+
+
+def test_all_telling_stems_are_learned(spark):
+    """Made up for the test: more than a hundred abusive words that no lexicon has."""
+    rng = random.Random(8)
+    insults = sorted({"".join(rng.choices("bdfgklmnprstvz", k=6)) for _ in range(160)})
+    rows = [(i, f"word{i % 50} " + (insults[i // 4 % len(insults)] if i % 4 == 0 else "fine")) for i in range(len(insults) * 80)]
+    docs = spark.createDataFrame([(i, f"{t} u{i}") for i, t in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    stems = learn_stems(docs, labels)
+    assert len(stems) > 100 and all(any(w.startswith(s) for s in stems) for w in insults)
