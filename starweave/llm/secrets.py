@@ -5,11 +5,15 @@ key ids and long hexadecimal strings.  Other long tokens are judged by two Marko
 of characters, one of random strings and one of ordinary identifiers: a token is a
 secret if the first explains it far better.  Both models are trained from labelled
 samples, which ``labelled_tokens`` draws from a corpus.
+
+Texts are searched in chunks of some thousand characters that end where no match can go on,
+so the work grows with a text's length, however many matches it holds.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,8 @@ PATTERNS = {
 }
 #: Tokens that the Markov models judge.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: A chunk ends after a character that no match holds, or after a space that is not beside a colon or equals sign.
+CHUNK = r"""(?s).{4000}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?![:=\x20]))|.+"""
 #: Characters the models tell apart; all others count as one.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CODES = len(ALPHABET) + 1
@@ -51,6 +57,23 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int = 0, lea
     return F.when(text.rlike(pattern), walk).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def chunks(text: Column) -> Column:
+    """The text in chunks; a null or empty text has none."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0)), F.array().cast("array<string>"))
+
+
+def _in_chunks(text: Column, spans: Callable[[Column], Column]) -> Column:
+    """The spans of all chunks, counted from the start of the text."""
+    placed = F.aggregate(
+        chunks(text), F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,text:string>>").alias("all")),
+        lambda acc, c: F.struct((acc["at"] + F.length(c)).alias("at"), F.concat(
+            acc["all"], F.array(F.struct(acc["at"].alias("at"), c.alias("text")))).alias("all")),
+        lambda acc: acc["all"])
+    return F.flatten(F.transform(placed, lambda c: F.transform(spans(c["text"]), lambda s: F.struct(
+        (s["start"] + c["at"]).alias("start"), s["rank"].alias("rank"), (s["end"] + c["at"]).alias("end"),
+        s["kind"].alias("kind")))))
+
+
 def pattern_spans(text: Column) -> Column:
     """The spans of all three patterns, by start and then kind."""
     text = F.coalesce(text, F.lit(""))
@@ -62,6 +85,11 @@ def token_spans(text: Column) -> Column:
     return _spans(F.coalesce(text, F.lit("")), "markov", len(PATTERNS), TOKEN)
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` and its own lambdas use it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
@@ -72,9 +100,10 @@ def _cut(text: Column, span: Column) -> Column:
 
 def labelled_tokens(documents: DataFrame) -> DataFrame:
     """Every long token of a corpus as ``token`` and ``is_secret`` (it lies in a pattern's span)."""
-    spans = documents.select("text", pattern_spans(F.col("text")).alias("known"), token_spans(F.col("text")).alias("tokens"))
-    labelled = spans.select(F.transform("tokens", lambda t: F.struct(
-        _cut(F.col("text"), t).alias("token"), _overlaps(t, F.col("known")).alias("is_secret"))).alias("tokens"))
+    texts = documents.select(F.explode(chunks(F.col("text"))).alias("text"))
+    labelled = texts.select(_once(pattern_spans(F.col("text")), lambda known: F.transform(
+        token_spans(F.col("text")), lambda t: F.struct(
+            _cut(F.col("text"), t).alias("token"), _overlaps(t, known).alias("is_secret")))).alias("tokens"))
     return labelled.select(F.explode_outer("tokens").alias("t")).where("t is not null").select("t.token", "t.is_secret")
 
 
@@ -105,6 +134,11 @@ def _pair_code(token: Column, at: Column) -> Column:
 
 
 def secret_spans(text: Column, ratios: list[float], min_log_ratio: float = 10.0) -> Column:
+    """``chunk_spans`` of a text of any length."""
+    return _in_chunks(text, lambda chunk: chunk_spans(chunk, ratios, min_log_ratio))
+
+
+def chunk_spans(text: Column, ratios: list[float], min_log_ratio: float = 10.0) -> Column:
     """Spans of all secrets in a text: those of the patterns, and tokens that look random.
 
     A token that overlaps a pattern's span is not listed again.  ``min_log_ratio`` is the
@@ -114,21 +148,21 @@ def secret_spans(text: Column, ratios: list[float], min_log_ratio: float = 10.0)
     ratio = lambda token: F.aggregate(
         F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
         lambda total, i: total + F.get(table, _pair_code(token, i)))
-    known = pattern_spans(text)
-    random = F.filter(token_spans(text), lambda t: ~_overlaps(t, known) & (ratio(_cut(text, t)) >= min_log_ratio))
-    return F.array_sort(F.concat(known, random))
+    random = lambda known: F.filter(
+        token_spans(text), lambda t: ~_overlaps(t, known) & (ratio(_cut(text, t)) >= min_log_ratio))
+    return _once(pattern_spans(text), lambda known: F.array_sort(F.concat(known, random(known))))
 
 
 def masked(text: Column, spans: Column, mask: str = "[redacted]") -> Column:
     """The text with every span replaced; overlapping spans become one mask."""
-    walk = F.aggregate(
+    walk = lambda spans: F.aggregate(
         spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda acc, s: F.when(s["start"] < acc["at"], F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))).otherwise(F.struct(
                 s["end"].alias("at"),
                 F.concat(acc["out"], F.substr(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)).alias("out"))),
         lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, walk).otherwise(text)
+    return _once(spans, lambda found: F.when(F.size(found) > 0, walk(found)).otherwise(text))
 
 
 def find_secrets(documents: DataFrame, ratios: list[float] | None = None) -> DataFrame:
@@ -146,7 +180,8 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     All rows and columns stay, and texts without secrets stay as they are.
     """
     ratios = train_markov(labelled_tokens(documents))
-    clean = documents.withColumn("text", masked(F.col("text"), secret_spans(F.col("text"), ratios)))
+    parts = F.transform(chunks(F.col("text")), lambda chunk: masked(chunk, chunk_spans(chunk, ratios)))
+    clean = documents.withColumn("text", F.when(F.col("text").isNotNull(), F.array_join(parts, "")))
     return clean.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) \
         if "n_chars" in documents.columns else clean
 
