@@ -44,7 +44,7 @@ from starweave.streaming.findings import (
     start_line_findings,
     start_order_findings,
 )
-from starweave.streaming.sources import read_source_stream, table_stream_path
+from starweave.streaming.sources import progress_folder, read_source_stream, table_stream_path
 from starweave.streaming.staging import read_staging, start_staging
 
 ROOT_CONF = "spark.starweave.warehouse.root"
@@ -442,8 +442,8 @@ def daily_revenue_late_cutoff(spark: SparkSession, source_dir: str) -> DataFrame
 
     The entry times come from the orders read as a stream; a later run reads only new files.
     """
-    _, wh = _warehouse(spark, source_dir)
-    root = warehouse_root(spark, source_dir, "order_entries")
+    s, wh = _warehouse(spark, source_dir)
+    root = _stream_root(spark, source_dir, "order_entries", s.orders)
     start_order_entries(spark, _stream(spark, source_dir, "src_orders"), f"{root}/log", f"{root}/checkpoint").awaitTermination()
     return reports.daily_revenue_late_cutoff(wh, order_entries(spark, f"{root}/log").rows())
 
@@ -579,7 +579,12 @@ def freight_anomaly_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # Each streaming job reads the order tables of the source folder as streams,
 # runs until they are exhausted (an available-now trigger) and returns the
 # table it keeps current.  Progress lives under the job's warehouse root, so
-# calling a job again resumes from where the last run ended.
+# calling a job again resumes from where the last run ended.  If a file that was
+# read has been replaced since, the job starts again from nothing.
+
+def _stream_root(spark: SparkSession, source_dir: str, job: str, *tables: DataFrame) -> str:
+    return progress_folder(spark, warehouse_root(spark, source_dir, job), list(tables))
+
 
 def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_source_stream(spark, table_stream_path(source_dir, table), table)
@@ -588,7 +593,7 @@ def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def order_line_stream_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rules 2, 3 and 7 evaluated on the order lines as they stream in, appended to a findings log."""
     s = _prepare(spark, source_dir)
-    root = warehouse_root(spark, source_dir, "line_stream_findings")
+    root = _stream_root(spark, source_dir, "line_stream_findings", s.lines)
     start_line_findings(_stream(spark, source_dir, "src_order_details"), s.products, f"{root}/log",
                         f"{root}/checkpoint").awaitTermination()
     return read_line_findings(spark, f"{root}/log")
@@ -597,7 +602,7 @@ def order_line_stream_findings(spark: SparkSession, source_dir: str) -> DataFram
 def order_stream_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rules 8 to 11 kept current as order headers and lines stream in."""
     s = _prepare(spark, source_dir)
-    root = warehouse_root(spark, source_dir, "order_stream_findings")
+    root = _stream_root(spark, source_dir, "order_stream_findings", s.orders, s.lines)
     start_order_findings(spark, _stream(spark, source_dir, "src_orders"),
                          _stream(spark, source_dir, "src_order_details"), s.customers, s.shippers,
                          f"{root}/findings", f"{root}/checkpoint").awaitTermination()
@@ -607,7 +612,7 @@ def order_stream_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """stage_orders kept current as order headers stream in; higher-ranked copies replace lower ones."""
     s = _prepare(spark, source_dir)
-    root = warehouse_root(spark, source_dir, "order_stream_staging")
+    root = _stream_root(spark, source_dir, "order_stream_staging", s.orders)
     start_staging(spark, _stream(spark, source_dir, "src_orders"), s.customers, s.shippers,
                   f"{root}/stage_orders", f"{root}/checkpoint").awaitTermination()
     return read_staging(spark, f"{root}/stage_orders")
@@ -616,7 +621,7 @@ def order_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """fact_orders kept current as order headers and lines stream in, late rows and cascades included."""
     s = _prepare(spark, source_dir)
-    root = warehouse_root(spark, source_dir, "fact_stream")
+    root = _stream_root(spark, source_dir, "fact_stream", s.orders, s.lines)
     fact = FactStream(spark, s, publish_dimensions(spark, s, f"{root}/dimensions"), f"{root}/fact")
     fact.catch_up()
     start_fact_stream(spark, _stream(spark, source_dir, "src_orders"), _stream(spark, source_dir, "src_order_details"),
@@ -626,9 +631,9 @@ def fact_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines per day of entry and days since their order's date, kept current as both stream in."""
-    _prepare(spark, source_dir)
-    root = warehouse_root(spark, source_dir, "late_lines")
+    s = _prepare(spark, source_dir)
     entries = spark.read.parquet(f"{source_dir.rstrip('/')}/src_line_entries.parquet")
+    root = _stream_root(spark, source_dir, "late_lines", s.orders, s.lines, entries)
     start_arrivals(spark, _stream(spark, source_dir, "src_orders"), _stream(spark, source_dir, "src_order_details"),
                    entries, f"{root}/log", f"{root}/checkpoint").awaitTermination()
     return read_late_line_report(spark, f"{root}/log")

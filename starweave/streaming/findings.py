@@ -110,7 +110,7 @@ def start_order_findings(spark: SparkSession, orders_stream: DataFrame, lines_st
                          fail_after_batch: int | None = None) -> StreamingQuery:
     """Keep the order findings under ``root`` current; ``fail_after_batch`` makes the query fail
     once that batch's changes are written but before it is marked done (to rehearse restarts)."""
-    log = ChangeLog(spark, root, ORDER_FINDING_CHANGES)
+    log = ChangeLog(spark, root, ORDER_FINDING_CHANGES, ["source_db", "row_id"])
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         log.write(batch_id, order_finding_changes(changed))

@@ -37,7 +37,7 @@ def staging_state(orders_stream: DataFrame, customers: DataFrame, shippers: Data
 def start_staging(spark: SparkSession, orders_stream: DataFrame, customers: DataFrame, shippers: DataFrame,
                   root: str, checkpoint: str, fail_after_batch: int | None = None) -> StreamingQuery:
     """Upsert the changed winners of each micro-batch into the staging change log at ``root``."""
-    log = ChangeLog(spark, root, stage_changes_schema())
+    log = ChangeLog(spark, root, stage_changes_schema(), ["OrderID"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         log.write(batch_id, changed)
