@@ -8,6 +8,7 @@ session sets it, otherwise a folder per source under ``spark.sql.warehouse.dir``
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -29,8 +30,9 @@ from starweave.plans.dimensions import (
     stage_orders_table,
 )
 from starweave.plans.merge import bring_in
+from starweave.plans.incremental import BATCH_CUTOFF
 from starweave.plans.publish import (
-    LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, publish_dimensions, source_fingerprint)
+    DIMENSIONS, LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, publish_dimensions, source_fingerprint)
 from starweave.plans import as_written
 from starweave.plans.warehouse import Warehouse, flag_sources_from_log, published_warehouse
 from starweave.sources.findings_log import normalize_log
@@ -312,7 +314,25 @@ def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     load_warehouse(spark, s.only(SOURCE_ORDER[0]), root)
     load_warehouse(spark, s, root)
     loaded = ["dim_time", "dim_customers", "dim_suppliers", "dim_products", "stage_orders", "fact_orders"]
-    return WarehouseStore(spark, root).history().where(F.col("table_name").isin(loaded))
+    return WarehouseStore(spark, root).history().where(F.col("table_name").isin(loaded)).drop("readable")
+
+
+def warehouse_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versions of a new warehouse after three loads, a stopped load and a clearing that keeps two versions."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, f"retention-{uuid.uuid4().hex[:12]}")
+    load_warehouse(spark, s.only(SOURCE_ORDER[0]), root)
+    early = s.orders.where(F.col("EnteredAt") < F.lit(BATCH_CUTOFF))
+    load_warehouse(spark, s.replace(orders=early, scope=f"orders before {BATCH_CUTOFF}"), root)
+    load_warehouse(spark, s, root)
+    try:
+        load_warehouse(spark, s.only(SOURCE_ORDER[-1]), root, stop_after="fact_orders")
+    except LoadStopped:
+        pass
+    store = WarehouseStore(spark, root)
+    store.clear(keep=2, grace=dt.timedelta(0))  # nobody else reads this warehouse
+    return store.history().where(F.col("table_name").isin(*DIMENSIONS, "dim_time", "stage_orders", "fact_orders")).select(
+        "version", "table_name", "row_count", "readable")
 
 
 def warehouse_merge_new_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starweave.sources.scratch import save_and_reload
 from starweave.sources.tables import SOURCE_ORDER
 
 
@@ -50,11 +51,6 @@ def first_by_source(df: DataFrame, keys: list[str], order: tuple[str, ...] = SOU
     return picked.select(*keys, "_w.*")
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the session's checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def assign_surrogate_keys(spark: SparkSession, natural_keys: DataFrame, key_col: str, surrogate_col: str,
                           existing: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Give each natural key without a surrogate key the next number after the current maximum.
@@ -63,7 +59,7 @@ def assign_surrogate_keys(spark: SparkSession, natural_keys: DataFrame, key_col:
     already in ``existing`` (columns ``key_col`` and ``surrogate_col``) keep
     their numbers; new ones get max+1, max+2, ... in ascending ``key_col``
     order, gap-free.  The keys are range-partitioned and sorted, the sorted
-    partitions are checkpointed so their boundaries stay fixed, and each row's
+    partitions are saved so their boundaries stay fixed, and each row's
     number is its position in its partition plus the count of all earlier
     partitions.  Only one count per partition returns to the driver.
 
@@ -76,7 +72,7 @@ def assign_surrogate_keys(spark: SparkSession, natural_keys: DataFrame, key_col:
         top = existing.agg(F.max(surrogate_col)).head()[0]
         base = int(top or 0)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = _checkpoint(
+    positioned = save_and_reload(
         new.repartitionByRange(n, F.col(key_col).asc())
         .sortWithinPartitions(F.col(key_col).asc())
         .select(

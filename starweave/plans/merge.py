@@ -24,7 +24,7 @@ from starweave.plans.dimensions import build_dim_customers, build_dim_products,
 from starweave.plans.facts import LINE_COLUMNS, fact_rows
 from starweave.plans.publish import Superseded, WarehouseStore, check, load_once, new_version, source_fingerprint
 from starweave.plans.warehouse import accepted_stage_rows, build_warehouse
-from starweave.sources.scratch import save_and_reload
+from starweave.sources.scratch import removed_afterwards, save_and_reload
 from starweave.sources.tables import Sources
 
 
@@ -137,11 +137,12 @@ def bring_in(spark: SparkSession, sources: Sources, source_db: str, root: str) -
     while True:
         base = store.published_version()
         try:
-            if base is None:
-                return load_once(spark, sources.only(source_db), root)
-            held = store.scope_of(base).split()
-            if source_db in held:
-                return store.read_version(base)
-            return merge_rows(spark, sources.only(*held, source_db), sources.only(source_db), root, base)
+            with removed_afterwards(spark):
+                if base is None:
+                    return load_once(spark, sources.only(source_db), root)
+                held = store.scope_of(base).split()
+                if source_db in held:
+                    return store.read_version(base)
+                return merge_rows(spark, sources.only(*held, source_db), sources.only(source_db), root, base)
         except Superseded:
             continue

@@ -17,7 +17,7 @@ input (same fingerprint, progress rows, neither published nor rejected).  Its ow
 new version takes over the tables that one already wrote and redoes the rest, so a
 restart neither loses nor duplicates rows, and no two loads ever write to one version.  A table is only ever read from the folder its progress
 row names, so a half-written folder of a stopped load is never read, and no
-folder is overwritten or removed.  Before committing, the written tables are
+folder is overwritten.  ``WarehouseStore.clear`` removes what no recent version needs.  Before committing, the written tables are
 checked (primary keys, foreign keys, required columns); a violation stops
 the load unpublished.  Surrogate keys of the last published dimensions are
 kept, so natural keys keep their surrogate keys across loads.
@@ -44,6 +44,7 @@ from starweave.plans.facts import LINE_COLUMNS, fact_rows
 from starweave.plans.warehouse import accepted_stage_rows, build_warehouse, flag_sources_from_log
 from starweave.operators.declared import DeclaredRule, DeclaredRules, declared_rule_audit
 from starweave.operators.rules import evaluate_rules, party_flags, product_flags
+from starweave.sources.scratch import remove_folder, removed_afterwards
 from starweave.sources.tables import Sources
 
 TABLE_ORDER = ("findings", "dim_time", "dim_customers", "dim_suppliers", "dim_products", "stage_orders",
@@ -58,6 +59,9 @@ _LOG_SCHEMA = ("version string, fingerprint string, table string, at string, pat
                "number string, scope string")
 #: Changes that readers merge into a table before a further one rewrites it.
 CHANGES_KEPT = 8
+VERSION_TIME = "%Y%m%dT%H%M%S"
+#: Table folders that this process wrote.
+_written_here: set[str] = set()
 ANY_VERSION = "any"
 _COUNTS_SCHEMA = "version string, table string, rows long"
 
@@ -114,7 +118,38 @@ class WarehouseStore:
         return path
 
     def new_table_path(self, version: str, table: str) -> str:
-        return f"{self.root}/versions/{version}/{table}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/versions/{version}/{table}-{uuid.uuid4().hex[:12]}"
+        _written_here.add(path)
+        return path
+
+    def clear(self, keep: int = 2, grace: dt.timedelta = dt.timedelta(days=1)) -> None:
+        """Remove the table folders that no kept version needs.
+
+        The latest ``keep`` versions stay, and so does every version that was still the latest
+        within ``grace``, for readers that began on it.  Loads that began before that and were never
+        published are given up, so ``grace`` must be longer than a load.  Only folders that this process
+        wrote are removed.
+        """
+        since = dt.datetime.now(dt.timezone.utc) - grace
+        commits = self._read_json("commits")
+        published = commits.orderBy(*_newest_first()).select("version", "at").collect() if commits is not None else []
+        replaced_at = [None, *(r["at"] for r in published)]
+        kept = {r["version"] for i, r in enumerate(published) if i < keep or replaced_at[i] > _text(since)}
+        progress = self._read_json("progress")
+        paths: dict[str, set[str]] = {}
+        for r in progress.collect() if progress is not None else []:
+            paths.setdefault(r["version"], set()).update([r["path"], *sum(json.loads(r["changes"] or "[]"), [])])
+        done = {r["version"] for r in published}
+        begun = {p.split("/versions/")[1].split("/")[0] for p in _written_here if p.startswith(f"{self.root}/versions/")} | set(paths)
+        running = {v for v in begun - done if v.split("-")[0] > since.strftime(VERSION_TIME)}
+        needed = set().union(*(paths.get(v, set()) for v in kept | running))
+        gone = {p for p in _written_here if p.startswith(f"{self.root}/versions/") and p not in needed
+                and p.split("/versions/")[1].split("/")[0] not in running}
+        for version in sorted(v for v in paths if paths[v] & gone and v not in kept):  # first, so that nobody turns to them
+            self._append("removed" if version in done else "rejected", {"version": version, "at": _now()})
+        for path in sorted(gone):
+            remove_folder(self.spark, path)
+            _written_here.discard(path)
 
     def written_tables(self, version: str) -> dict[str, dict]:
         """The log entry of the last write of every table of a version."""
@@ -245,7 +280,7 @@ class WarehouseStore:
 
     def history(self) -> DataFrame:
         """One row per published version and table: ``version`` (numbered from 1 in order of
-        publication), ``table_name``, ``row_count``, ``is_current`` and ``input_fingerprint``.
+        publication), ``table_name``, ``row_count``, ``is_current``, ``input_fingerprint`` and ``readable`` (its tables have not been removed).
 
         The window runs over one row per publication.
         """
@@ -255,8 +290,10 @@ class WarehouseStore:
             (F.row_number().over(Window.orderBy(*_newest_first())) == 1).alias("is_current"))
         counts = self._read_json("counts", _COUNTS_SCHEMA).select(
             F.col("version").alias("_id"), F.col("table").alias("table_name"), F.col("rows").alias("row_count"))
+        removed = self._read_json("removed")
+        gone = [] if removed is None else [r[0] for r in removed.select("version").distinct().collect()]
         return numbered.join(counts, "_id").select(
-            "version", "table_name", "row_count", "is_current", "input_fingerprint")
+            "version", "table_name", "row_count", "is_current", "input_fingerprint", (~F.col("_id").isin(gone)).alias("readable"))
 
     def commit(self, version: str, fingerprint: str, scope: str = "", after: str | None = ANY_VERSION) -> None:
         """Publish a version.
@@ -300,11 +337,15 @@ def _move_if_free(spark: SparkSession, source: str, target: str) -> bool:
 
 
 def new_version() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return dt.datetime.now(dt.timezone.utc).strftime(VERSION_TIME) + "-" + uuid.uuid4().hex[:8]
 
 
 def _now() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    return _text(dt.datetime.now(dt.timezone.utc))
+
+
+def _text(time: dt.datetime) -> str:
+    return time.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
 def source_fingerprint(sources: Sources, log: DataFrame | None = None, rules: tuple[DeclaredRule, ...] = ()) -> str:
@@ -355,7 +396,8 @@ def load_warehouse(spark: SparkSession, sources: Sources, root: str, log: DataFr
     """
     while True:
         try:
-            return load_once(spark, sources, root, log, stop_after, tolerated, rules)
+            with removed_afterwards(spark):
+                return load_once(spark, sources, root, log, stop_after, tolerated, rules)
         except Superseded:
             continue  # what does not hold surrogate keys is taken over
 

@@ -7,11 +7,38 @@ a lost executor never takes it along.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_saved = threading.local()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``save_and_reload`` writes inside the block when it ends.
+
+    What the block returns must not read them any more.
+    """
+    outer, _saved.paths = getattr(_saved, "paths", None), []
+    try:
+        yield
+    finally:
+        paths, _saved.paths = _saved.paths, outer
+        for path in paths:
+            remove_folder(spark, path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; one under the warehouse folder is set if there is none."""
     current = spark.sparkContext.getCheckpointDir()
@@ -30,6 +57,8 @@ def save_and_reload(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/saved-{uuid.uuid4().hex}"
+    if getattr(_saved, "paths", None) is not None:
+        _saved.paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
