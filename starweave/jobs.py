@@ -22,6 +22,7 @@ from starweave.operators import actions, rules
 from starweave.operators.declared import DeclaredRule
 from starweave.operators.keys import assign_surrogate_keys
 from starweave.plans import audits, marts, profiles, reports, trials
+from starweave.plans.corrections import merge_corrections, regained_lines
 from starweave.plans.dimensions import (
     build_dim_customers,
     build_dim_products,
@@ -343,6 +344,14 @@ def warehouse_merge_new_source(spark: SparkSession, source_dir: str) -> DataFram
     return marts.table_changes(before, bring_in(spark, s, SOURCE_ORDER[0], root))
 
 
+def corrected_rows_reload(spark: SparkSession, source_dir: str, corrections: DataFrame) -> DataFrame:
+    """The order lines that a steward's corrections bring into the fact of a newly published warehouse."""
+    s = _prepare(spark, source_dir)
+    root = warehouse_root(spark, source_dir, f"corrected-{uuid.uuid4().hex[:12]}")
+    before = load_warehouse(spark, s, root)
+    return regained_lines(before, merge_corrections(spark, s, corrections, root))
+
+
 def warehouse_parallel_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """The surrogate keys of a new warehouse that all source databases load into at the same time.
 

@@ -350,7 +350,7 @@ def _text(time: dt.datetime) -> str:
 
 def source_fingerprint(sources: Sources, log: DataFrame | None = None, rules: tuple[DeclaredRule, ...] = ()) -> str:
     """The fingerprint of a load's input."""
-    inputs = [sources.table(t) for t in ("src_customers", "src_suppliers", "src_categories", "src_shippers",
+    inputs = [(sources.files or sources).table(t) for t in ("src_customers", "src_suppliers", "src_categories", "src_shippers",
                                          "src_products", "src_orders", "src_order_details")]
     mode = "rules" if log is None else "supplied_log"
     return input_fingerprint(inputs + ([log] if log is not None else []), f"{mode} {sources.scope}{rules or ''}")

@@ -173,12 +173,14 @@ class Sources:
     lines: DataFrame
     #: Names the part of the input that these rows are, where they are not all of it.
     scope: str = ""
+    #: The tables as they were read, where these rows are made from them by joins.
+    files: "Sources | None" = None
 
     def only(self, *databases: str) -> "Sources":
         """The rows of some databases."""
         tables = {k: getattr(self, k).where(F.col("source_db").isin(*databases))
-                  for k in self.__dataclass_fields__ if k != "scope"}
-        return Sources(**tables, scope=" ".join(sorted(databases)))
+                  for k in self.__dataclass_fields__ if k not in ("scope", "files")}
+        return Sources(**tables, files=self.files, scope=" ".join(sorted(databases)))
 
     def table(self, name: str) -> DataFrame:
         return {
