@@ -315,7 +315,7 @@ def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     load_warehouse(spark, s.only(SOURCE_ORDER[0]), root)
     load_warehouse(spark, s, root)
     loaded = ["dim_time", "dim_customers", "dim_suppliers", "dim_products", "stage_orders", "fact_orders"]
-    return WarehouseStore(spark, root).history().where(F.col("table_name").isin(loaded)).drop("readable")
+    return WarehouseStore(spark, root).history().where(F.col("table_name").isin(loaded))
 
 
 def warehouse_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def warehouse_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         pass
     store = WarehouseStore(spark, root)
     store.clear(keep=2, grace=dt.timedelta(0))  # nobody else reads this warehouse
-    return store.history().where(F.col("table_name").isin(*DIMENSIONS, "dim_time", "stage_orders", "fact_orders")).select(
+    return store.versions().where(F.col("table_name").isin(*DIMENSIONS, "dim_time", "stage_orders", "fact_orders")).select(
         "version", "table_name", "row_count", "readable")
 
 

@@ -279,6 +279,10 @@ class WarehouseStore:
         reduce(DataFrame.unionAll, counts).coalesce(1).write.json(f"{self.root}/counts/entry-{uuid.uuid4().hex}")
 
     def history(self) -> DataFrame:
+        """``versions`` without ``readable``: what was published, whether or not it is still there."""
+        return self.versions().drop("readable")
+
+    def versions(self) -> DataFrame:
         """One row per published version and table: ``version`` (numbered from 1 in order of
         publication), ``table_name``, ``row_count``, ``is_current``, ``input_fingerprint`` and ``readable`` (its tables have not been removed).
 
