@@ -35,6 +35,7 @@ from starweave.plans.incremental import BATCH_CUTOFF
 from starweave.plans.publish import (
     DIMENSIONS, LoadStopped, WarehouseStore, ensure_checkpoint_dir, load_warehouse, publish_dimensions, source_fingerprint)
 from starweave.plans import as_written
+from starweave.plans.sales_updates import update_sales_mart
 from starweave.plans.warehouse import Warehouse, flag_sources_from_log, published_warehouse
 from starweave.sources.findings_log import normalize_log
 from starweave.sources.tables import SOURCE_ORDER, Sources, read_findings_log, read_sources
@@ -372,6 +373,23 @@ def sales_mart_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame
     return WarehouseStore(spark, warehouse_root(spark, source_dir, "sales_mart")).publish({"sales": mart})["sales"]
 
 
+def incremental_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide sales table of a new warehouse, updated after each of three loads.
+
+    The first load has what the lowest-ranked source had entered by mid-1998, the second what all sources
+    had by then, the third all rows.  ``changed_in_load`` tells which load last changed a line.
+    """
+    s = _prepare(spark, source_dir)
+    entries = spark.read.parquet(f"{source_dir.rstrip('/')}/src_line_entries.parquet")
+    root = warehouse_root(spark, source_dir, f"mart_loads-{uuid.uuid4().hex[:12]}")
+    warehouse, mart = WarehouseStore(spark, f"{root}/warehouse"), WarehouseStore(spark, f"{root}/sales")
+    early = marts.entered_before(s, entries, BATCH_CUTOFF)
+    for part in (marts.entered_before(s.only(SOURCE_ORDER[-1]), entries, BATCH_CUTOFF), early, s):
+        load_warehouse(spark, part, warehouse.root)
+        sales = update_sales_mart(warehouse, mart)
+    return sales
+
+
 def closed_year_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of orders up to 1997 that entered or left the fact after that year was closed, with their revenue."""
     s = _prepare(spark, source_dir)

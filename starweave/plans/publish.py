@@ -188,6 +188,32 @@ class WarehouseStore:
         """What part of the input a published version holds (empty: all of it)."""
         return self._read_json("commits").where(F.col("version") == version).select("scope").head()[0]
 
+    def publication(self, version: str) -> dict:
+        """The commit of a published version: its ``number`` counts publications from 1, ``fingerprint`` tells its input."""
+        row = self._read_json("commits").where(F.col("version") == version).head().asDict()
+        return row | {"number": int(row["number"])}
+
+    def removed_versions(self) -> set[str]:
+        """Published versions that were cleared."""
+        removed = self._read_json("removed")
+        return set() if removed is None else {r[0] for r in removed.select("version").distinct().collect()}
+
+    def rows_apart(self, table: str, base: str, version: str) -> tuple[DataFrame, DataFrame]:
+        """A table's rows in two versions, without those that later changes left in files that both versions share."""
+        old, new = self.written_tables(base)[table], self.written_tables(version)[table]
+        before, after = (json.loads(entry["changes"] or "[]") for entry in (old, new))
+        rows = self._table(old), self._table(new)
+        if old["path"] != new["path"] or after[:len(before)] != before:
+            return rows
+        keys = [self.spark.read.parquet(replaced) for replaced, _ in after[len(before):]]
+        if not keys:
+            return rows[0].limit(0), rows[1].limit(0)
+        if any(set(k.columns) != set(keys[0].columns) for k in keys):
+            return rows
+        written = [self.spark.read.parquet(path).select(keys[0].columns) for _, path in after[len(before):]]
+        touched = reduce(DataFrame.unionByName, keys + written).distinct()
+        return tuple(df.join(touched, touched.columns, "left_semi").select(df.columns) for df in rows)
+
     def read_published_table(self, table: str) -> DataFrame | None:
         """One table of the latest published version, or None."""
         version = self.published_version()
@@ -294,8 +320,7 @@ class WarehouseStore:
             (F.row_number().over(Window.orderBy(*_newest_first())) == 1).alias("is_current"))
         counts = self._read_json("counts", _COUNTS_SCHEMA).select(
             F.col("version").alias("_id"), F.col("table").alias("table_name"), F.col("rows").alias("row_count"))
-        removed = self._read_json("removed")
-        gone = [] if removed is None else [r[0] for r in removed.select("version").distinct().collect()]
+        gone = list(self.removed_versions())
         return numbered.join(counts, "_id").select(
             "version", "table_name", "row_count", "is_current", "input_fingerprint", (~F.col("_id").isin(gone)).alias("readable"))
 

@@ -436,6 +436,24 @@ FROM fact f JOIN dim_products p USING (ProductKey) JOIN dim_customers c USING (C
 JOIN dim_suppliers s USING (SupplierKey)
 """
 
+
+def _sales_by(time: str, databases: str) -> str:
+    """The sales table made from what some databases had entered before a time."""
+    parts = {t: "true" for t in ("src_customers", "src_suppliers", "src_categories", "src_shippers", "src_products")} | {
+        "src_orders": f"EnteredAt < TIMESTAMP '{time}'",
+        "src_order_details": f"row_id IN (SELECT row_id FROM src_line_entries WHERE EnteredAt < TIMESTAMP '{time}')"}
+    tables = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE source_db IN ({databases}) AND {test})" for t, test in parts.items())
+    return f"WITH {tables}, " + SALES_MART_SQL.removeprefix("WITH ")
+
+
+INCREMENTAL_SALES_MART_SQL = f"""
+WITH first AS ({_sales_by("1998-07-01", "'oe_west'")}), second AS ({_sales_by("1998-07-01", "'oe_east', 'oe_west'")}),
+third AS ({SALES_MART_SQL})
+SELECT third.*, CASE WHEN third IS DISTINCT FROM second THEN 3 WHEN second IS DISTINCT FROM first THEN 2 ELSE 1 END AS changed_in_load
+FROM third LEFT JOIN second ON second.line_row_id = third.line_row_id LEFT JOIN first ON first.line_row_id = third.line_row_id
+"""
+
+
 def _loads_with_rejecting(rule: int) -> str:
     """The loads with one more rule rejecting the rows it flags."""
     parties = [(f"row_id) AS rn FROM {table})", f"row_id) AS rn FROM {flagged} WHERE NOT r{rule})")
@@ -528,6 +546,7 @@ ORACLES = {
     "as_written_party_dimensions": AS_WRITTEN_PARTY_DIMENSIONS_SQL,
     "as_written_line_dispositions": AS_WRITTEN_LINE_DISPOSITIONS_SQL,
     "sales_mart_from_warehouse": SALES_MART_SQL,
+    "incremental_sales_mart": INCREMENTAL_SALES_MART_SQL,
     "rule_rejection_trial": RULE_REJECTION_TRIAL_SQL,
     "late_line_report": LATE_LINE_REPORT_SQL,
     "daily_revenue_late_cutoff": DAILY_REVENUE_LATE_CUTOFF_SQL,

@@ -51,6 +51,7 @@ CASES = {
     "late_line_report": (jobs.late_line_report, R.LATE_LINE_REPORT_SQL),
     "daily_revenue_late_cutoff": (jobs.daily_revenue_late_cutoff, R.DAILY_REVENUE_LATE_CUTOFF_SQL),
     "sales_mart_from_warehouse": (jobs.sales_mart_from_warehouse, R.SALES_MART_SQL),
+    "incremental_sales_mart": (jobs.incremental_sales_mart, R.INCREMENTAL_SALES_MART_SQL),
     "flagged_value_fix": (jobs.flagged_value_fix, A.FLAGGED_VALUE_FIX_SQL),
     "dq_log_reconcile": (jobs.dq_log_reconcile, A.DQ_LOG_RECONCILE_SQL),
     "source_schema_validation": (jobs.source_schema_validation, A.SOURCE_SCHEMA_VALIDATION_SQL),
@@ -72,7 +73,7 @@ def test_matches_reference_on_small_tables(spark, tiny_dir, name):
     assert compare(job(spark, tiny_dir), tiny_dir, sql) == []
 
 
-ODD_CASES = ["dq_findings_build", "line_cascade_reject", "customer_dimension_load", "product_dimension_load",
+ODD_CASES = ["dq_findings_build", "incremental_sales_mart", "line_cascade_reject", "customer_dimension_load", "product_dimension_load",
              "order_staging_load", "explain_fact_losses", "dq_log_normalize", "rule_rejection_trial", "late_line_report",
              "source_key_check", "source_schema_validation", "dq_log_reconcile", "postal_shape_profile"]
 
