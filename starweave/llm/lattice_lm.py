@@ -33,6 +33,8 @@ START = "▁"  # marks the start of a word in the vocabulary
 #: Frequent words sent to every task; some 80 MB in a Python worker.
 FREQUENT_WORDS = 250_000
 LOG_10 = math.log(10)
+#: Letters whose segmentations are held at once; longer words are worked through in parts.
+PART = 4096
 
 
 def vocabulary(model_file: str) -> dict[str, float]:
@@ -67,17 +69,22 @@ class Lattice:
         # Every ending of a piece, so that a search goes back no further than pieces do.
         self.known: dict[str, float | None] = {p[n:]: None for p in pieces for n in range(1, len(p))}
         self.known |= {p: s for p, s in pieces.items() if not p.startswith("<0x")}
+        self.reach = max(map(len, self.known), default=0)
         self.word = ""
         self.into: list[list[tuple[int, str | tuple, float]]] = [[]]
         self.alpha = [0.0]
 
     def forward(self, word: str) -> None:
         """Log-probability of reaching each position (``alpha``) and the pieces that end there (``into``)."""
-        known, into, alpha = self.known, self.into, self.alpha
         shared = len(os.path.commonprefix((word, self.word)))
-        del into[shared + 1:], alpha[shared + 1:]
+        del self.into[shared + 1:], self.alpha[shared + 1:]
         self.word = word
-        for end in range(shared + 1, len(word) + 1):
+        self.extend(word, self.into, self.alpha)
+
+    def extend(self, word: str, into: list[list[tuple]], alpha: list[float]) -> None:
+        """Add the positions of ``word`` that ``into`` and ``alpha`` do not have yet."""
+        known = self.known
+        for end in range(len(alpha), len(word) + 1):
             found = []
             if known.get(word[end - 1]) is None:
                 spelt = tuple(f"<0x{b:02X}>" for b in word[end - 1].encode("utf-8", "replace"))
@@ -91,18 +98,51 @@ class Lattice:
             into.append(found)
             alpha.append(_log_sum([alpha[start] + score for start, _, score in found]))
 
+    def part(self, word: str, first: int, before: list[float]) -> tuple[list[list[tuple]], list[float]]:
+        """``into`` and ``alpha`` of ``PART`` letters from ``first`` on.
+
+        They begin with ``before``: ``alpha`` up to ``first``, as far back as pieces reach.
+        """
+        into, alpha = [[] for _ in before], before[:]
+        self.extend(word[first - len(before) + 1:first + PART], into, alpha)
+        return into, alpha
+
     def log_probability(self, word: bytes) -> float:
-        self.forward(START + word.decode("utf-8", "replace"))
-        return self.alpha[-1]
+        word = START + word.decode("utf-8", "replace")
+        if len(word) <= PART:
+            self.forward(word)
+            return self.alpha[-1]
+        alpha = [0.0]
+        for first in range(0, len(word), PART):
+            alpha = self.part(word, first, alpha)[1][-self.reach - 1:]
+        return alpha[-1]
 
     def expect(self, word: bytes, times: int, counts: dict[str, float]) -> None:
         """Add the expected uses of every piece in ``times`` occurrences of a word."""
-        self.forward(START + word.decode("utf-8", "replace"))
-        alpha = self.alpha
-        passing = [0.0] * (len(alpha) - 1) + [float(times)]  # expected segmentations that cut at each position
-        for end in range(len(alpha) - 1, 0, -1):
+        word = START + word.decode("utf-8", "replace")
+        if len(word) <= PART:
+            self.forward(word)
+            self.share_out(self.into, self.alpha, 0, [float(times)], counts)
+            return
+        before = [[0.0]]
+        for first in range(0, len(word), PART):
+            before.append(self.part(word, first, before[-1])[1][-self.reach - 1:])
+        passing = [float(times)]
+        for k in range(len(before) - 2, -1, -1):
+            into, alpha = self.part(word, k * PART, before[k])
+            passing = self.share_out(into, alpha, len(before[k]) - 1, passing, counts)
+
+    def share_out(self, into: list[list[tuple]], alpha: list[float], first: int, last: list[float],
+                  counts: dict[str, float]) -> list[float]:
+        """Add the expected uses of the pieces that end after position ``first``.
+
+        ``last`` has the expected segmentations that cut at each of the last positions, as known from what
+        follows them; returned are those of the positions up to ``first``.
+        """
+        passing = [0.0] * (len(alpha) - len(last)) + last
+        for end in range(len(alpha) - 1, first, -1):
             if here := passing[end]:
-                for start, piece, score in self.into[end]:
+                for start, piece, score in into[end]:
                     share = here * math.exp(alpha[start] + score - alpha[end])
                     passing[start] += share
                     if piece.__class__ is str:
@@ -110,6 +150,7 @@ class Lattice:
                     else:
                         for p in piece:
                             counts[p] += share
+        return passing[:first + 1]
 
 
 def _log_sum(logs: list[float]) -> float:
