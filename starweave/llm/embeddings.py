@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, linked where their cosine reaches a threshold.
 
 Unit vectors are turned by fixed random rotations.  The signs of the turned vector are
-its binary code.  The code under the first rotation is stored packed, with the angle between
-it and the vector as its correction.  The angle between two codes, which their differing bits
-tell, is at most that of the vectors plus both corrections.  Only pairs whose codes are that
-close are computed exactly, in double precision, so the codes rule out no link.
+its binary code.  The code under the first rotation is stored packed, with its inner product
+with the vector as its correction.  The inner product of one vector's code and another vector,
+divided by the correction, is an unbiased estimate of the cosine.  Only pairs whose
+confidence interval holds the threshold or more are computed exactly, in double precision.
 
 Candidates share a band: 24 successive bits of the codes under several rotations.  With
 64 bands, about two in a million pairs at cosine 0.98 share none, and fewer still of
@@ -34,8 +34,10 @@ BLOCK = 1024
 #: Rows that a task takes; it holds some 1 kB for each.
 ROWS_PER_TASK = 20_000
 PAIRS_AT_ONCE = 1 << 16
-#: Allowance for rounding where angles are compared.
-ROUNDING = 1e-6
+#: Half the width of the confidence interval in standard deviations; it misses about one pair in a billion.
+CONFIDENCE = 6
+#: Allowance for rounding of the estimates.
+ROUNDING = 1e-5
 
 
 @lru_cache(maxsize=8)
@@ -53,7 +55,7 @@ def encode(vector: np.ndarray) -> dict | None:
         return None
     unit = vector / norm
     turned = rotations(len(unit)) @ unit
-    correction = np.arccos(min(np.abs(turned[0]).sum() / np.sqrt(len(unit)), 1.0))
+    correction = min(np.abs(turned[0]).sum() / np.sqrt(len(unit)), 1.0)
     code = np.packbits(np.pad(turned[0] > 0, (0, -len(unit) % 64)))
     bits = (turned > 0).ravel()[:BANDS * BAND_BITS].reshape(BANDS, BAND_BITS)
     keys = bits @ (1 << np.arange(BAND_BITS)) + (np.arange(BANDS) << BAND_BITS)
@@ -61,14 +63,29 @@ def encode(vector: np.ndarray) -> dict | None:
             "code": code.tobytes(), "correction": float(correction), "keys": keys.tolist()}
 
 
-def may_link(codes_a: np.ndarray, codes_b: np.ndarray, corrections: np.ndarray, size: int, threshold: float) -> np.ndarray:
-    """Whether vectors of ``size`` components with these codes, and these sums of corrections, can reach the threshold."""
-    differing = np.bitwise_count(codes_a ^ codes_b).sum(axis=1, dtype=np.int64)
-    return np.arccos(1 - 2 * differing / size) <= np.arccos(threshold) + corrections + ROUNDING
+def signs(codes: np.ndarray, size: int) -> np.ndarray:
+    """Packed codes, one per row, as 1 and -1."""
+    return np.unpackbits(codes, axis=1)[:, :size].astype(np.float32) * 2 - 1
+
+
+def estimates(codes: np.ndarray, corrections: np.ndarray, turned: np.ndarray) -> np.ndarray:
+    """Unbiased estimates of the cosines between coded vectors and unit vectors under the first rotation."""
+    return np.einsum("ij,ij->i", codes, turned) / (np.sqrt(codes.shape[1]) * corrections)
+
+
+def may_link(codes: np.ndarray, corrections: np.ndarray, turned: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the confidence interval of a pair's cosine reaches the threshold.
+
+    The error is that of the code times the part of the other vector across the first one, in a random
+    direction; that part is at most as long as at the threshold.
+    """
+    across = np.sqrt(1 - corrections**2) / corrections * np.sqrt(1 - threshold**2)
+    deviations = min(CONFIDENCE / np.sqrt(max(codes.shape[1] - 1, 1)), 1.0)  # no part is longer than the whole
+    return estimates(codes, corrections, turned) + deviations * across + ROUNDING >= threshold
 
 
 def link_cells(cells: np.ndarray, blocks: np.ndarray, units: np.ndarray, codes: np.ndarray, corrections: np.ndarray,
-               keys: np.ndarray, bands: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+               turned: np.ndarray, keys: np.ndarray, bands: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all pairs to link; rows are sorted by cell.
 
     In a cell of two blocks only pairs across them are compared.
@@ -88,7 +105,7 @@ def link_cells(cells: np.ndarray, blocks: np.ndarray, units: np.ndarray, codes:
         done = until
         keep = ~mixed[a] | (blocks[a] != blocks[b])
         a, b = a[keep], b[keep]
-        near = may_link(codes[a], codes[b], corrections[a] + corrections[b], units.shape[1], threshold)
+        near = may_link(codes[a], corrections[a], turned[b], threshold)
         a, b = a[near], b[near]
         near = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
         a, b = a[near], b[near]
@@ -135,9 +152,10 @@ def similar_classes(classes: DataFrame, threshold: float) -> DataFrame:
             at = np.flatnonzero(columns["size"] == size)
             units = np.stack([np.frombuffer(vectors[int(i)].as_py(), np.float64) for i in at])
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            packed = np.stack([np.frombuffer(codes[int(i)].as_py(), np.uint64) for i in at])
-            a, b = link_cells(columns["cell"][at], columns["block"][at], units, packed, columns["correction"][at],
-                              keys[at], columns["band"][at], threshold)
+            packed = np.stack([np.frombuffer(codes[int(i)].as_py(), np.uint8) for i in at])
+            turned = (units @ rotations(units.shape[1])[0].T).astype(np.float32)
+            a, b = link_cells(columns["cell"][at], columns["block"][at], units, signs(packed, units.shape[1]),
+                              columns["correction"][at], turned, keys[at], columns["band"][at], threshold)
             nodes, copies = columns["node"][at], columns["copies"][at]
             n = np.bincount(a, copies[b], len(at)) + np.bincount(b, copies[a], len(at))
             linked = n > 0

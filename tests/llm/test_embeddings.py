@@ -68,15 +68,23 @@ def test_pairs_at_the_threshold_share_a_band():
         assert set(embeddings.encode(a)["keys"]) & set(embeddings.encode(b)["keys"])
 
 
-def test_codes_rule_out_far_pairs_but_no_link():
+def test_estimates_are_unbiased_and_spare_far_pairs_but_no_link():
     random = np.random.default_rng(9)
 
-    def may_link(a, b):
-        a, b = embeddings.encode(a), embeddings.encode(b)
-        codes = [np.frombuffer(e["code"], np.uint64)[None] for e in (a, b)]
-        return embeddings.may_link(*codes, np.array([a["correction"] + b["correction"]]), size, 0.98)[0]
+    def coded(cosine, size, number=3000):
+        """Pairs of unit vectors at a cosine, as the comparison gets them."""
+        codes, corrections, turned = [], [], []
+        for _ in range(number):
+            a, other = np.linalg.qr(random.standard_normal((size, 2)))[0].T
+            e = embeddings.encode(a)
+            codes.append(np.frombuffer(e["code"], np.uint8))
+            corrections.append(e["correction"])
+            turned.append(embeddings.rotations(size)[0] @ (cosine * a + np.sqrt(1 - cosine**2) * other))
+        return embeddings.signs(np.stack(codes), size), np.array(corrections), np.array(turned, np.float32)
 
     for size in (3, 64, 100):
-        pairs = [np.linalg.qr(random.standard_normal((size, 2)))[0].T for _ in range(500)]
-        assert all(may_link(a, 0.98001 * a + np.sqrt(1 - 0.98001**2) * b) for a, b in pairs)
-        assert size == 3 or sum(may_link(a, b) for a, b in pairs) < 250
+        assert embeddings.may_link(*coded(0.98001, size), 0.98).all()
+    for cosine in (0.0, 0.5, 0.9):
+        assert abs(embeddings.estimates(*coded(cosine, 64)).mean() - cosine) < 0.01
+    assert embeddings.may_link(*coded(0.5, 64), 0.98).mean() < 0.01
+    assert embeddings.may_link(*coded(0.8, 64), 0.98).mean() < 0.3
