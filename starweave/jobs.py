@@ -668,7 +668,7 @@ def order_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """fact_orders kept current as order headers and lines stream in, late rows and cascades included."""
     s = _prepare(spark, source_dir)
-    root = _stream_root(spark, source_dir, "fact_stream", s.orders, s.lines)
+    root = _stream_root(spark, source_dir, "fact_stream_by_order", s.orders, s.lines)
     fact = FactStream(spark, s, publish_dimensions(spark, s, f"{root}/dimensions"), f"{root}/fact")
     fact.catch_up()
     start_fact_stream(spark, _stream(spark, source_dir, "src_orders"), _stream(spark, source_dir, "src_order_details"),

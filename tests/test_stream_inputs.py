@@ -52,3 +52,19 @@ def test_snapshots_take_the_place_of_batches(spark, tmp_path, monkeypatch, repla
     assert {r.id: r.value for r in log.current(["id"]).collect()} == expected
     assert {r.id for r in log.current(["id"], live="live").collect()} == {i for i, n in expected.items() if n % 2 == 0}
     assert log.last_batch() == 7
+
+
+def test_readers_of_a_range_open_only_its_folders(spark, tmp_path):
+    """Ids of several ranges, one batch written twice, one without rows, and rows without an id."""
+    schema = "id long, value long"
+    log = changelog.RangedLog(spark, str(tmp_path), spark.createDataFrame([], schema).schema, "id", 10)
+    batches = [[(1, 0), (25, 0)], [], [(31, 2), (9, 2), (None, 2)], [(-1, 3), (39, 3)]]
+    for n, rows in enumerate(batches):
+        for _ in range(2 if n == 2 else 1):
+            log.write(n, spark.createDataFrame(rows, schema))
+    values = lambda df: sorted(((r.id, r.value) for r in df.collect()), key=str)
+    assert values(log.rows()) == sorted(sum(batches, []), key=str)
+    recent = log.rows_in(log.ranges(spark.createDataFrame([(35,), (1000,)], "id long")))
+    assert values(recent) == [(31, 2), (39, 3)]
+    assert all("_range=3/" in file for file in recent.inputFiles()) and len(recent.inputFiles()) == 2
+    assert values(log.rows_in([0])) == [(1, 0), (9, 2), (None, 2)] and values(log.rows_in([])) == []

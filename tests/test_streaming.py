@@ -128,7 +128,7 @@ def test_fact_stream_equals_batch_fact_after_restart(spark, scratch, split_sourc
         "dim_suppliers": build_dim_suppliers(spark, flagged.suppliers).checkpoint(),
         "dim_products": build_dim_products(spark, flagged.products, src.categories).checkpoint(),
     }
-    fact = FactStream(spark, src, dims, f"{out}/fact")
+    fact = FactStream(spark, src, dims, f"{out}/fact", orders_per_range=300)
     orders, lines = streams(spark, base)
     with pytest.raises(StreamingQueryException):
         start_fact_stream(spark, orders, lines, fact, f"{out}/ck", fail_after_batch=1).awaitTermination()
