@@ -195,30 +195,61 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit("fact_orders").alias("table_name"), F.lit("fk").alias("check_kind"), "column_name", "bad_rows")
 
 
+PRIMARY_KEYS = {"dim_customers": "CustomerKey", "dim_suppliers": "SupplierKey", "dim_products": "ProductKey",
+                "dim_time": "TimeKey", "stage_orders": "OrderID"}
+REQUIRED = {"dim_time": "TimeKey", "stage_orders": "OrderID", "fact_orders": "ShipperCompany"}
+
+
+def _primary_key_violations(table: str, rows: DataFrame) -> DataFrame:
+    column = PRIMARY_KEYS[table]
+    bad = check_primary_key(rows, [column]).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("bad_rows"))
+    return bad.select(F.lit(table).alias("table_name"), F.lit("pk").alias("check_kind"),
+                      F.lit(column).alias("column_name"), "bad_rows")
+
+
+def _missing_values(table: str, rows: DataFrame) -> DataFrame:
+    return check_not_null(rows, [REQUIRED[table]]).select(
+        F.lit(table).alias("table_name"), F.lit("not_null").alias("check_kind"), "column_name", F.col("bad_rows").cast("long"))
+
+
 def warehouse_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, foreign-key and not-null violations of a loaded warehouse, one row per check."""
-    rows = []
-
-    def pk(table: str, col: str) -> None:
-        bad = check_primary_key(tables[table], [col]).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("bad_rows"))
-        rows.append(bad.select(F.lit(table).alias("table_name"), F.lit("pk").alias("check_kind"),
-                               F.lit(col).alias("column_name"), "bad_rows"))
-
-    def nn(table: str, col: str) -> None:
-        bad = check_not_null(tables[table], [col])
-        rows.append(bad.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check_kind"),
-                               "column_name", F.col("bad_rows").cast("long")))
-
-    pk("dim_customers", "CustomerKey")
-    pk("dim_suppliers", "SupplierKey")
-    pk("dim_products", "ProductKey")
-    pk("dim_time", "TimeKey")
-    pk("stage_orders", "OrderID")
-    rows.append(foreign_key_violations(tables))
-    nn("dim_time", "TimeKey")
-    nn("stage_orders", "OrderID")
-    nn("fact_orders", "ShipperCompany")
-    return _union(rows)
+    return _union([*(_primary_key_violations(t, tables[t]) for t in PRIMARY_KEYS), foreign_key_violations(tables),
+                   *(_missing_values(t, tables[t]) for t in REQUIRED)])
+
+
+def changed_constraint_check(before: dict[str, DataFrame], tables: dict[str, DataFrame],
+                             added: dict[str, DataFrame]) -> DataFrame:
+    """``warehouse_constraint_check`` of tables that came from a sound version (``before``) by a change.
+
+    ``added`` has the rows that the change wrote; tables without an entry are as they were.  Only these rows
+    are checked, against the keys that all rows have.  Rows that stayed can only be broken by a dimension
+    row that went, so the fact is searched for its key, and only if there is one.
+    """
+    changed = {t: added.get(t, df.limit(0)) for t, df in tables.items()}
+    checks = [_missing_values(t, changed[t]) for t in REQUIRED]
+    for table, key in PRIMARY_KEYS.items():
+        new = changed[table].select(F.col(key).alias("_new")).distinct()
+        checks.append(_primary_key_violations(
+            table, tables[table].select(key).join(new, F.col(key).eqNullSafe(F.col("_new")), "left_semi")))
+
+    fact, gone = tables["fact_orders"], {}
+    for table in sorted({t for t, _ in FACT_PARENTS.values()} & set(added)):
+        key = PRIMARY_KEYS[table]
+        keys = before[table].select(key).join(tables[table], key, "left_anti").distinct()
+        if not keys.isEmpty():
+            gone[table] = keys
+    # Keys that went count as present here, because the search below finds all rows that use them.
+    parents = {t: tables[t].select(PRIMARY_KEYS[t]).unionByName(gone[t]) if t in gone else tables[t]
+               for t, _ in FACT_PARENTS.values()}
+    orphans = [foreign_key_violations(parents | {"fact_orders": changed["fact_orders"]})]
+    for column, (table, key) in FACT_PARENTS.items():
+        if table in gone:
+            left = fact.select(column).join(gone[table].select(F.col(key).alias("_gone")), F.col(column) == F.col("_gone"), "left_semi")
+            orphans.append(left.agg(F.count(F.lit(1)).alias("bad_rows")).select(
+                F.lit("fact_orders").alias("table_name"), F.lit("fk").alias("check_kind"), F.lit(column).alias("column_name"), "bad_rows"))
+    checks.append(_union(orphans).groupBy("table_name", "check_kind", "column_name").agg(F.sum("bad_rows").alias("bad_rows")))
+    return _union(checks)
 
 
 def source_key_check(sources: Sources) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.text import code_key
 from starweave.operators.rules import FlaggedSources, line_flags, order_flags, party_flags, product_flags
-from starweave.plans.audits import source_schema_validation
+from starweave.plans.audits import changed_constraint_check, source_schema_validation
 from starweave.plans.dimensions import build_dim_customers, build_dim_products, build_dim_suppliers, stage_orders_table
 from starweave.plans.facts import LINE_COLUMNS, fact_rows
 from starweave.plans.publish import Superseded, WarehouseStore, check, load_once, new_version, source_fingerprint
@@ -70,9 +70,10 @@ def merge_rows(spark: SparkSession, sources: Sources, changed: Sources, root: st
     fingerprint, version = source_fingerprint(sources), new_version()
     entries, old = store.written_tables(base), store.read_version(base)
     written: dict[str, DataFrame] = {}
+    added: dict[str, DataFrame] = {}
 
     def change(table: str, replaced: DataFrame, rows: DataFrame) -> None:
-        written[table] = store.write_change(version, fingerprint, entries[table], replaced, rows)
+        written[table], added[table] = store.write_change(version, fingerprint, entries[table], replaced, rows)
 
     written["dim_time"] = store.take_over(version, fingerprint, entries["dim_time"])
     customers = changed.customers.select("CustomerID").distinct()
@@ -121,7 +122,7 @@ def merge_rows(spark: SparkSession, sources: Sources, changed: Sources, root: st
                                             for t, both in looked_at.items() for df in both]),
            source_schema_validation(rows.replace(categories=changed.categories, shippers=changed.shippers)))
 
-    check(store, version, fingerprint, written)
+    check(store, version, fingerprint, written, found=changed_constraint_check(old, written, added))
     store.record_counts(version)
     store.commit(version, fingerprint, sources.scope, after=base)
     return written

@@ -261,11 +261,12 @@ class WarehouseStore:
                                   "path": path, "base": base})
         return self.spark.read.parquet(path)
 
-    def write_change(self, version: str, fingerprint: str, old: dict, replaced: DataFrame, rows: DataFrame) -> DataFrame:
+    def write_change(self, version: str, fingerprint: str, old: dict, replaced: DataFrame,
+                     rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Make a table of the version out of an older one: ``rows`` take the place of all rows that
         have a key in ``replaced``.  The older table's files stay as they are.
 
-        After ``CHANGES_KEPT`` changes the table is written whole.
+        Returns the table and the written ``rows``, both read back.  After ``CHANGES_KEPT`` changes the table is written whole.
         """
         table, changes = old["table"], json.loads(old["changes"] or "[]")
         paths = [self.new_table_path(version, f"{table}-{part}") for part in ("replaced", "rows")]
@@ -276,7 +277,7 @@ class WarehouseStore:
             entry |= {"path": self.new_table_path(version, table), "changes": None}
             self._table(old | {"changes": json.dumps([*changes, paths])}).write.parquet(entry["path"])
         self._append("progress", entry)
-        return self._table(entry)
+        return self._table(entry), self.spark.read.parquet(paths[1])
 
     def take_over(self, version: str, fingerprint: str, entry: dict) -> DataFrame:
         """Make a table that another version has part of this one too."""
@@ -483,9 +484,13 @@ def load_once(spark: SparkSession, sources: Sources, root: str, log: DataFrame |
 
 
 def check(store: WarehouseStore, version: str, fingerprint: str, written: dict[str, DataFrame],
-          tolerated: tuple[str, ...] = ()) -> None:
-    """Check the keys and required columns of a version; a violation rejects it."""
-    checks = warehouse_constraint_check(written).where(F.col("bad_rows") > 0).collect()
+          tolerated: tuple[str, ...] = (), found: DataFrame | None = None) -> None:
+    """Check the keys and required columns of a version; a violation rejects it.
+
+    ``found`` gives the violations per check if they are known already.
+    """
+    found = warehouse_constraint_check(written) if found is None else found
+    checks = found.where(F.col("bad_rows") > 0).collect()
     accepted = [r for r in checks if r["check_kind"] == "not_null" and r["column_name"] in tolerated]
     checks = [r for r in checks if r not in accepted]
     if checks:

@@ -5,10 +5,12 @@ import datetime as dt
 import os
 
 from compare import duckdb_rows
+from pyspark.sql import functions as F
 
 from starweave import jobs
 from starweave import reference_sql as R
 from starweave.plans import marts
+from starweave.plans.audits import changed_constraint_check, warehouse_constraint_check
 from starweave.plans.publish import WarehouseStore
 from starweave.sources.tables import read_sources
 
@@ -39,6 +41,35 @@ def test_constraint_check_reports_broken_tables(spark, tiny_dir):
         ("fact_orders", "fk", "ProductKey"): lost, ("stage_orders", "pk", "OrderID"): 2}
 
 
+def test_checks_of_a_change_find_what_full_checks_find(spark, tiny_dir):
+    """Sound and broken changes, made up for the test, to tables that were sound before."""
+    old = dict(jobs._published_tables(spark, tiny_dir, read_sources(spark, tiny_dir)))
+    fact, products, stage = (old[t] for t in ("fact_orders", "dim_products", "stage_orders"))
+    order = fact.agg(F.min("OrderID")).head()[0]
+    product = fact.where(F.col("OrderID") == order).agg(F.min("ProductKey")).head()[0]
+    own, rest = fact.where(F.col("OrderID") == order), fact.where(F.col("OrderID") != order)
+    other = products.where(F.col("ProductKey") != product)
+    key = lambda df, value: df.withColumn("ProductKey", F.lit(value).cast("long"))
+    unknown, unshipped = key(own, -5), own.withColumn("ShipperCompany", F.lit(None).cast("string"))
+    one = products.where(F.col("ProductKey") == product)
+    changes = {
+        "sound": {"fact_orders": (rest, own), "dim_products": (other, one)},
+        "unknown key and no carrier": {"fact_orders": (rest, unknown.unionAll(unshipped))},
+        "product gone": {"fact_orders": (rest, own), "dim_products": (other, one.limit(0))},
+        "key taken twice": {"dim_products": (products, one.withColumn("ProductID", F.lit(-1).cast("long")))},
+        "no key": {"dim_products": (other, key(one, None)), "stage_orders": (stage, stage.limit(1).withColumn(
+            "OrderID", F.lit(None).cast("long")))},
+    }
+    bad = {}
+    for name, change in changes.items():
+        tables = old | {t: kept.unionByName(rows) for t, (kept, rows) in change.items()}
+        found, full = ({(r.table_name, r.check_kind, r.column_name): r.bad_rows for r in check.collect()} for check in (
+            changed_constraint_check(old, tables, {t: rows for t, (_, rows) in change.items()}), warehouse_constraint_check(tables)))
+        assert found == full, name
+        bad[name] = sum(full.values())
+    assert bad.pop("sound") == 0 and all(bad.values())
+
+
 def test_supplied_log_load_publishes_all_tables(spark, tiny_dir):
     fact = jobs.supplied_log_load(spark, tiny_dir)
     tables = WarehouseStore(spark, jobs.warehouse_root(spark, tiny_dir, "supplied_log")).read_published()

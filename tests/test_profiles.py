@@ -8,6 +8,7 @@ from starweave import jobs
 from starweave import reference_sql as R
 from starweave.plans.warehouse import published_warehouse
 from starweave.plans.audits import audit_dimension_lineage
+from starweave.plans.profiles import freight_anomaly_model
 from starweave.sources.tables import read_sources
 
 
@@ -77,3 +78,30 @@ def test_lineage_audit_names_values_without_a_source(spark, tiny_dir):
     found = {tuple(r) for r in audit_dimension_lineage(sources, published_warehouse(sources, tables)).collect()}
     assert found == {("dim_products", "ProductID", "-7"), ("dim_products", "CategoryName", "No such category"),
                      ("dim_suppliers", "SupplierID", "-8")}
+
+
+def test_freight_far_from_usual_is_flagged(spark):
+    """Made-up orders: carrier 1 charges about a tenth of the goods' value, carrier 2 about half of it."""
+    orders, lines = [], []
+    for i in range(600):
+        carrier = 1 + i % 2
+        value = 100 + i % 37 * 10
+        usual = value * (0.1 if carrier == 1 else 0.5) * (0.9 + i * 7 % 21 / 100)
+        freight = {100: usual * 30, 201: usual / 30, 302: 0.0, 403: None}.get(i, usual)
+        orders.append(("a", f"o{i}", i, carrier if i != 504 else 9, " Peru" if i % 3 else "PERU ", freight))
+        if i != 505:
+            lines.append(("a", f"l{i}", i, 1, value, 1, 0.0))
+    orders.append(("a", "none", None, None, None, 5.0))
+    made = lambda rows, schema: spark.createDataFrame(rows, schema)
+    orders = made(orders, "source_db string, row_id string, OrderID long, ShipVia long, ShipCountry string, Freight double")
+    lines = made(lines, "source_db string, row_id string, OrderID long, ProductID long, UnitPrice long, Quantity int, Discount double")
+    shippers = made([("a", "s1", 1, "One", ""), ("a", "s2", 2, "Two", "")],
+                    "source_db string, row_id string, ShipperID long, CompanyName string, Phone string")
+    got = {r.row_id: r for r in freight_anomaly_model(
+        orders.withColumn("Freight", orders.Freight.cast("decimal(19,4)")),
+        lines.withColumn("UnitPrice", lines.UnitPrice.cast("decimal(19,4)")).withColumn("Quantity", lines.Quantity.cast("short")),
+        shippers).collect()}
+    assert len(got) == 601 and {k for k, r in got.items() if r.is_anomaly} == {"o100", "o201"}
+    assert got["o100"].score > 3.5 and got["o201"].score < -3.5 and got["none"].score is None
+    assert all(abs(float(r.expected_freight) / float(r.goods_value) - (0.1 if r.carrier == "One" else 0.5)) < 0.03
+               for r in got.values() if r.carrier in ("One", "Two") and r.goods_value is not None)
