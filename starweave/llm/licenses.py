@@ -134,13 +134,23 @@ def notices(files: DataFrame, least_cosine: float = 0.75) -> DataFrame:
     return best.select("_row", "best.license", "best.similarity")
 
 
-def scan_licenses(files: DataFrame, path: Column) -> DataFrame:
+def common_licenses(known: DataFrame, share: float) -> DataFrame:
+    """The ``folder``s whose files agree: at least ``share`` of them, and two or more, have a notice, all of one licence."""
+    held = known.where("_folder is not null").groupBy(F.col("_folder").alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.count("own").alias("noted"), F.min("own.license").alias("first"),
+        F.max("own.license").alias("last"), F.max("own").alias("inherited"))
+    return held.where((F.col("noted") >= 2) & (F.col("noted") >= share * F.col("files")) & (F.col("first") == F.col("last"))).select(
+        "folder", "inherited")
+
+
+def scan_licenses(files: DataFrame, path: Column, common_share: float | None = None) -> DataFrame:
     """One row per file: ``doc_id``, ``path``, ``license``, ``similarity``, ``origin`` and ``folder``.
 
     ``origin`` is ``notice`` for a file's own notice (the closest one, if it has several;
     reserved rights count only without a licence beside them) and ``folder`` for a licence
     inherited from ``folder``; both are null without a licence.  Of several licence files in a folder the closest to its notice counts, then
-    the last by name.  Texts and paths may be null; repeated rows each get a row.  Other
+    the last by name.  With ``common_share``, a folder without a licence file has the licence on which
+    its files agree (see ``common_licenses``).  Texts and paths may be null; repeated rows each get a row.  Other
     columns of the input are not read.
     """
     # Saved once: texts are searched once, and a row keeps its number whatever order the input comes in.
@@ -153,6 +163,8 @@ def scan_licenses(files: DataFrame, path: Column) -> DataFrame:
     known = save_and_reload(placed.join(own, "_row", "left"))
     by_folder = known.where(F.col("own").isNotNull() & F.col("path").rlike(LICENSE_FILE)).groupBy(F.col("_folder").alias("folder")).agg(
         F.max("own").alias("inherited"))
+    if common_share is not None:
+        by_folder = by_folder.unionByName(common_licenses(known, common_share).join(by_folder, "folder", "left_anti"))
     folders = known.select("_folder").distinct()
     above = F.transform(F.sequence(F.lit(0), F.size(F.split("_folder", "/"))),
                         lambda depth: F.struct(depth.alias("depth"), F.array_join(F.slice(F.split("_folder", "/"), 1, depth), "/").alias("folder")))
@@ -168,9 +180,11 @@ def scan_licenses(files: DataFrame, path: Column) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Licences of all documents by their own notices.
+    """Licences of all documents by their own notices, or by those on which their source agrees.
 
     Documents are filed by source and language under their ids.  None is named as a licence
-    file, so a notice never speaks for other documents.
+    file, so a single notice never speaks for other documents.  Where at least half of the documents
+    of a source and language carry a notice, all of one licence, it holds for the others too.
     """
-    return scan_licenses(read_table(spark, source_dir, "documents"), F.concat_ws("/", "source", "lang", "doc_id"))
+    return scan_licenses(read_table(spark, source_dir, "documents"), F.concat_ws("/", "source", "lang", "doc_id"),
+                         common_share=0.5)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starweave.llm.licenses import NOTICES, scan_licenses
+from starweave.llm.licenses import NOTICES, document_licenses, scan_licenses
 
 FILES = [
     ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "plain text"), ("a/b/c/y.txt", None), ("a/b/c/y.txt", None),
@@ -100,3 +100,14 @@ def test_wrapped_notices_and_whole_licence_files(spark):
     assert out == {
         "a/LICENSE": ("MIT", "notice"), "a/x": ("MIT", "folder"), "b/crlf": ("MIT", "notice"), "b/gpl3": ("GPL-3.0", "notice"),
         "b/gpl2": ("GPL-2.0", "notice"), "b/bsd2": ("BSD-2-Clause", "notice"), "b/bsd3": ("BSD-3-Clause", "notice")}
+
+
+def test_documents_take_the_licence_on_which_their_source_agrees(spark, tmp_path):
+    """The notices and sources are made up for the test."""
+    mit, other = "Released under the MIT License.", "Licensed under CC BY 4.0."
+    texts = {"one": [mit, mit, "plain", "text"], "mixed": [mit, other, "plain"], "rare": [mit, mit, "a", "b", "c"], "single": [mit, "a"]}
+    rows = [(f"{source}{i}", text, source, "en") for source, those in texts.items() for i, text in enumerate(those)]
+    spark.createDataFrame(rows, "doc_id string, text string, source string, lang string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.license, r.folder) for r in document_licenses(spark, str(tmp_path)).collect() if r.origin == "folder"}
+    assert found == {"one2": ("MIT", "one/en"), "one3": ("MIT", "one/en")}
