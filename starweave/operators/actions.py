@@ -32,15 +32,16 @@ def orders_with_override(flagged_orders: DataFrame) -> DataFrame:
     return flagged_orders.where(~F.col(flag(8)) | override).withColumn("readmitted", F.col(flag(8)) & override)
 
 
-def with_order_cascade(flagged_lines: DataFrame) -> DataFrame:
+def with_order_cascade(flagged_lines: DataFrame, deciding: DataFrame | None = None) -> DataFrame:
     """Add ``order_bad``: some line of the same (source_db, OrderID) has a rule 2 or 7 finding.
 
     The bad orders are reduced to distinct keys first (partial aggregation
     before the shuffle), then joined back; a very large order is split by the
-    planner's skew handling rather than landing in one task.
+    planner's skew handling rather than landing in one task.  ``deciding`` may give the same
+    lines with flags that cost less to compute.
     """
     bad = (
-        flagged_lines.where(F.col(flag(2)) | F.col(flag(7)))
+        (flagged_lines if deciding is None else deciding).where(F.col(flag(2)) | F.col(flag(7)))
         .select(F.col("source_db").alias("_b_src"), F.col("OrderID").alias("_b_id"))
         .dropDuplicates()
         .withColumn("order_bad", F.lit(True))

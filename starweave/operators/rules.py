@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.sources.scratch import splittable
+from starweave.sources.scratch import save_and_reload, splittable
 from starweave.functions.money import exact_sum, line_total
 from starweave.functions.text import code_key, country_alias_target, full_upper, has_name_prefix, trimmed_length
 
@@ -159,6 +159,23 @@ def line_flags(lines: DataFrame, products: DataFrame, lookup: DataFrame | None =
     return line_row_flags(df)
 
 
+def unknown_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct (source_db, ProductID) that lines name and the source's products lack, saved.
+
+    They are few beside the lines and of known size, so joins to them need not shuffle the lines.
+    """
+    used = lines.where(F.col("ProductID").isNotNull()).select("source_db", "ProductID").distinct()
+    return save_and_reload(used.join(product_keys(products), ["source_db", "ProductID"], "left_anti"))
+
+
+def line_flags_by_unknown(lines: DataFrame, unknown: DataFrame) -> DataFrame:
+    """``line_flags`` by the saved ``unknown_products`` of the lines."""
+    right = unknown.select(F.col("source_db").alias("_u_src"), F.col("ProductID").alias("_u_id"), F.lit(True).alias("_unknown"))
+    df = lines.join(right, (F.col("source_db") == F.col("_u_src")) & (F.col("ProductID") == F.col("_u_id")), "left")
+    missing = F.col("source_db").isNull() | F.col("ProductID").isNull() | F.col("_unknown").isNotNull()
+    return line_row_flags(df.withColumn(flag(7), missing).drop("_u_src", "_u_id", "_unknown"))
+
+
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Per (source_db, OrderID) of the lines: line count and exact total of the line values.
 
@@ -256,14 +273,14 @@ class FlaggedSources:
         return out
 
 
-def evaluate_rules(sources) -> FlaggedSources:
-    """Evaluate all twelve rules on every source row."""
+def evaluate_rules(sources, unknown: DataFrame | None = None) -> FlaggedSources:
+    """Evaluate all twelve rules on every source row; ``unknown`` may hold the lines' ``unknown_products``."""
     return FlaggedSources(
         customers=party_flags(sources.customers),
         suppliers=party_flags(sources.suppliers),
         products=product_flags(sources.products, sources.categories, sources.suppliers),
         orders=order_flags(sources.orders, sources.customers, sources.shippers, sources.lines),
-        lines=line_flags(sources.lines, sources.products),
+        lines=line_flags(sources.lines, sources.products) if unknown is None else line_flags_by_unknown(sources.lines, unknown),
     )
 
 

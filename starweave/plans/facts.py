@@ -104,9 +104,12 @@ def resolve_staging(stage_rows: DataFrame, dim_customers: DataFrame, shippers: D
     )
 
 
-def resolve_lines(flagged_lines: DataFrame, resolved_staging: DataFrame) -> DataFrame:
-    """Every source line with its keys and its disposition (the first reason that holds)."""
-    df = with_order_cascade(flagged_lines)
+def resolve_lines(flagged_lines: DataFrame, resolved_staging: DataFrame, deciding: DataFrame | None = None) -> DataFrame:
+    """Every source line with its keys and its disposition (the first reason that holds).
+
+    ``deciding`` is passed on to ``with_order_cascade``.
+    """
+    df = with_order_cascade(flagged_lines, deciding)
     staged = resolved_staging.select(
         F.col("source_db").alias("_o_src"), F.col("OrderID").alias("_o_id"),
         "CustomerKey", "OrderDateKey", "RequiredDateKey", "ShippedDateKey", "ShipperCompany", "ShipperPhone",

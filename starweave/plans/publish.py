@@ -43,7 +43,7 @@ from starweave.plans.dimensions import stage_orders_table
 from starweave.plans.facts import LINE_COLUMNS, fact_rows
 from starweave.plans.warehouse import accepted_stage_rows, build_warehouse, flag_sources_from_log
 from starweave.operators.declared import DeclaredRule, DeclaredRules, declared_rule_audit
-from starweave.operators.rules import evaluate_rules, party_flags, product_flags
+from starweave.operators.rules import evaluate_rules, party_flags, product_flags, unknown_products
 from starweave.sources.scratch import remove_folder, removed_afterwards
 from starweave.sources.tables import Sources
 
@@ -456,7 +456,8 @@ def load_once(spark: SparkSession, sources: Sources, root: str, log: DataFrame |
                 raise LoadStopped(f"stopped after writing {table} of version {version}")
         return written[table]
 
-    flagged = evaluate_rules(sources) if log is None else flag_sources_from_log(sources, log)
+    flagged = evaluate_rules(sources, unknown_products(sources.lines, sources.products)) if log is None else (
+        flag_sources_from_log(sources, log))
     declared = DeclaredRules(rules, sources)
     flagged = declared.flag_all(flagged) if rules else flagged
     existing = {d: previous[d] for d in DIMENSIONS if d in previous}

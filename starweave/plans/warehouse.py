@@ -139,6 +139,8 @@ def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None
     """
     existing = existing or {}
     built = built or {}
+    # Flags that the caller already has come without the lookup of product keys.
+    deciding = flagged.lines if flagged is not None and declared is None else None
     if flagged is None:
         flagged = evaluate_rules(sources) if log is None else flag_sources_from_log(sources, log)
     dim_customers = built["dim_customers"] if "dim_customers" in built else build_dim_customers(
@@ -159,7 +161,7 @@ def build_warehouse(spark: SparkSession, sources: Sources, log: DataFrame | None
         lines = flags_from_log(lines, normalize_log(log), "order_details", (2, 3, 7))
     if declared:
         lines = declared.applied(declared.flagged(lines, "order_details"), "order_details")
-    resolved = resolve_lines(lines, resolved_staging)
+    resolved = resolve_lines(lines, resolved_staging, deciding)
     return Warehouse(
         flagged=flagged,
         findings=flagged.findings(),
