@@ -47,15 +47,12 @@ def revenue_by_country_quarter(wh: Warehouse) -> DataFrame:
 def top_products_by_revenue(wh: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` best-selling products by revenue in each calendar year, ties kept.
 
-    The rank filter lets Spark keep only each task's top rows per year before
+    Lines get their year before the first sum, so that only one row per product and
+    year is shuffled.  The rank filter lets Spark keep only each task's top rows per year before
     the shuffle, so a year never gathers all its products in one task.
     """
-    pre = wh.fact_orders.where(F.col("OrderDateKey") != -1).groupBy("ProductKey", "OrderDateKey").agg(
-        F.sum("TotalPrice").alias("_rev")
-    )
-    per_year = pre.join(_calendar(wh, "Year"), "OrderDateKey").groupBy("Year", "ProductKey").agg(
-        exact_sum("_rev").alias("revenue")
-    )
+    dated = wh.fact_orders.where(F.col("OrderDateKey") != -1).join(_calendar(wh, "Year"), "OrderDateKey")
+    per_year = dated.groupBy("Year", "ProductKey").agg(exact_sum("TotalPrice").alias("revenue"))
     ranked = per_year.withColumn("rank", F.rank().over(Window.partitionBy("Year").orderBy(F.col("revenue").desc())))
     top = ranked.where(F.col("rank") <= k)
     return top.join(wh.dim_products.select("ProductKey", "ProductID", "ProductName"), "ProductKey").select(

@@ -36,3 +36,9 @@ def test_unknown_products_give_the_flags_of_a_full_lookup(spark, tiny_dir):
         evaluate_rules(s), evaluate_rules(s, unknown))]
     assert flags[0] == flags[1]
     assert [r[3] for r in flags[1]] == [False, True, False, True, True]
+
+
+def test_lines_are_summed_per_product_and_year_at_once(warehouse):
+    top = plan(reports.top_products_by_revenue(warehouse))
+    assert re.search(r"Aggregate \[Year#\d+, ProductKey#\d+L?\]", top)
+    assert not re.search(r"Aggregate \[ProductKey#\d+L?, OrderDateKey#\d+", top)
