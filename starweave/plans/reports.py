@@ -155,14 +155,19 @@ def source_order_dates(orders: DataFrame) -> DataFrame:
 
 def daily_revenue_late_cutoff(wh: Warehouse, orders: DataFrame) -> DataFrame:
     """Daily revenue by order date counting orders entered within 30 days of their order date;
-    later entries are counted apart."""
-    df = wh.fact_orders.join(source_order_dates(orders), ["source_db", "OrderID"], "left")
+    later entries are counted apart.
+
+    Lines are summed per order before they meet the order dates.
+    """
+    per_order = wh.fact_orders.groupBy("source_db", "OrderID").agg(
+        F.sum("TotalPrice").alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    df = per_order.join(source_order_dates(orders), ["source_db", "OrderID"], "left")
     late = F.col("EnteredAt") > F.col("OrderDate") + F.expr("INTERVAL '30' DAY")
     late = F.coalesce(late, F.lit(False))
     return df.groupBy(F.to_date("OrderDate").alias("order_date")).agg(
-        F.coalesce(F.sum(F.when(~late, F.col("TotalPrice"))), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
-        F.count_if(~late).alias("lines"),
-        F.count_if(late).alias("late_lines"),
+        F.coalesce(F.sum(F.when(~late, F.col("_rev"))), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
+        F.coalesce(F.sum(F.when(~late, F.col("_n"))), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("long").alias("late_lines"),
     )
 
 

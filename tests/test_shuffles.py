@@ -42,3 +42,8 @@ def test_lines_are_summed_per_product_and_year_at_once(warehouse):
     top = plan(reports.top_products_by_revenue(warehouse))
     assert re.search(r"Aggregate \[Year#\d+, ProductKey#\d+L?\]", top)
     assert not re.search(r"Aggregate \[ProductKey#\d+L?, OrderDateKey#\d+", top)
+
+
+def test_lines_are_summed_per_order_before_they_are_dated(spark, tiny_dir, warehouse):
+    daily = plan(reports.daily_revenue_late_cutoff(warehouse, read_sources(spark, tiny_dir).orders))
+    assert re.search(r"Aggregate \[source_db#\d+, OrderID#\d+L\], .*sum\(", daily)
