@@ -47,3 +47,9 @@ def test_lines_are_summed_per_product_and_year_at_once(warehouse):
 def test_lines_are_summed_per_order_before_they_are_dated(spark, tiny_dir, warehouse):
     daily = plan(reports.daily_revenue_late_cutoff(warehouse, read_sources(spark, tiny_dir).orders))
     assert re.search(r"Aggregate \[source_db#\d+, OrderID#\d+L\], .*sum\(", daily)
+
+
+def test_lines_entered_early_are_looked_up_once(spark, tiny_dir):
+    entries = spark.read.parquet(f"{tiny_dir}/src_line_entries.parquet")
+    early = entered_before(read_sources(spark, tiny_dir), entries, dt.datetime(1998, 7, 1))
+    assert "Join" not in plan(early.lines)
