@@ -51,6 +51,20 @@ def first_by_source(df: DataFrame, keys: list[str], order: tuple[str, ...] = SOU
     return picked.select(*keys, "_w.*")
 
 
+def first_of_few_repeats(df: DataFrame, key: str) -> DataFrame:
+    """``first_by_source`` for a key that only few rows share, such as an order's id.
+
+    The repeated keys are found from the key column alone and saved.  Only their rows are grouped, so
+    the others need not be shuffled.
+    """
+    repeated = save_and_reload(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(
+        (F.col("_rows") > 1) & F.col(key).isNotNull()).select(key))
+    rows = df.join(repeated.withColumn("_several", F.lit(True)), key, "left").withColumn(
+        "_several", F.coalesce("_several", F.col(key).isNull()))
+    shared = first_by_source(rows.where("_several").drop("_several"), [key])
+    return rows.where(~F.col("_several")).select(shared.columns).unionByName(shared)
+
+
 def assign_surrogate_keys(spark: SparkSession, natural_keys: DataFrame, key_col: str, surrogate_col: str,
                           existing: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Give each natural key without a surrogate key the next number after the current maximum.

@@ -176,6 +176,15 @@ def line_flags_by_unknown(lines: DataFrame, unknown: DataFrame) -> DataFrame:
     return line_row_flags(df.withColumn(flag(7), missing).drop("_u_src", "_u_id", "_unknown"))
 
 
+def unknown_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The distinct (source_db, customer code) that orders name and the source's customers lack, saved.
+
+    As with ``unknown_products``, joins to these few rows need not shuffle the orders.
+    """
+    codes = lambda df: df.where(F.col("CustomerID").isNotNull()).select("source_db", code_key("CustomerID").alias("_code")).distinct()
+    return save_and_reload(codes(orders).join(codes(customers), ["source_db", "_code"], "left_anti"))
+
+
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Per (source_db, OrderID) of the lines: line count and exact total of the line values.
 
@@ -189,11 +198,22 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_header_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame) -> DataFrame:
+def _with_known_customer(orders: DataFrame, unknown: DataFrame) -> DataFrame:
+    """``_cust_hit`` on orders, by their saved ``unknown_customers``."""
+    right = unknown.select(F.col("source_db").alias("_u_src"), F.col("_code").alias("_u_code"), F.lit(True).alias("_unknown"))
+    df = orders.join(right, (F.col("source_db") == F.col("_u_src")) & (code_key("CustomerID") == F.col("_u_code")), "left")
+    hit = F.col("source_db").isNotNull() & F.col("CustomerID").isNotNull() & F.col("_unknown").isNull()
+    return df.withColumn("_cust_hit", hit).drop("_u_src", "_u_code", "_unknown")
+
+
+def order_header_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame,
+                       unknown: DataFrame | None = None) -> DataFrame:
     """Rules 8, 9 and 11, which need only the order header and the fixed customer and shipper
     tables, with ``bad_customer``, ``no_address`` and ``ship_reason`` detail.  Each header's
-    flags are final when it arrives, so streams evaluate them row by row."""
-    df = _hit_join(orders, customers, code_key("CustomerID"), code_key("CustomerID"), "_cust_hit")
+    flags are final when it arrives, so streams evaluate them row by row.  ``unknown`` may hold
+    the orders' ``unknown_customers``."""
+    df = _hit_join(orders, customers, code_key("CustomerID"), code_key("CustomerID"), "_cust_hit") if unknown is None else (
+        _with_known_customer(orders, unknown))
     df = _hit_join(df, shippers, F.col("ShipVia"), F.col("ShipperID"), "_ship_hit", broadcast=True)
     df = df.withColumns(
         {
@@ -217,10 +237,11 @@ def freight_over_total(freight: Column, lines_total: Column) -> Column:
     return _false_if_null(freight > lines_total)
 
 
-def order_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame, lines: DataFrame) -> DataFrame:
+def order_flags(orders: DataFrame, customers: DataFrame, shippers: DataFrame, lines: DataFrame,
+                unknown: DataFrame | None = None) -> DataFrame:
     """Rules 8 to 11 on order headers, with ``bad_customer``, ``no_address``, ``ship_reason``
     and ``lines_total`` detail."""
-    df = order_header_flags(orders, customers, shippers)
+    df = order_header_flags(orders, customers, shippers, unknown)
     totals = order_line_totals(lines).select(
         F.col("source_db").alias("_t_src"), F.col("OrderID").alias("_t_id"), "lines_total"
     )
@@ -273,13 +294,14 @@ class FlaggedSources:
         return out
 
 
-def evaluate_rules(sources, unknown: DataFrame | None = None) -> FlaggedSources:
-    """Evaluate all twelve rules on every source row; ``unknown`` may hold the lines' ``unknown_products``."""
+def evaluate_rules(sources, unknown: DataFrame | None = None, strangers: DataFrame | None = None) -> FlaggedSources:
+    """Evaluate all twelve rules on every source row; ``unknown`` may hold the lines' ``unknown_products``
+    and ``strangers`` the orders' ``unknown_customers``."""
     return FlaggedSources(
         customers=party_flags(sources.customers),
         suppliers=party_flags(sources.suppliers),
         products=product_flags(sources.products, sources.categories, sources.suppliers),
-        orders=order_flags(sources.orders, sources.customers, sources.shippers, sources.lines),
+        orders=order_flags(sources.orders, sources.customers, sources.shippers, sources.lines, strangers),
         lines=line_flags(sources.lines, sources.products) if unknown is None else line_flags_by_unknown(sources.lines, unknown),
     )
 

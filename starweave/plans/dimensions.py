@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators.actions import accepted_orders, accepted_products, ship_via_text, standardize_country
-from starweave.operators.keys import first_by_source, keyed
+from starweave.operators.keys import first_by_source, first_of_few_repeats, keyed
 from starweave.operators.rules import FALLBACK_CARRIER, flag
 from starweave.functions.text import full_upper
 
@@ -67,9 +67,12 @@ def product_category_join(products: DataFrame, categories: DataFrame) -> DataFra
 
 def dim_product_rows(flagged_products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per ProductID with an accepted row: the winning accepted copy, category folded
-    in, the name upper-cased when rule 12 fired on that copy."""
-    acc = product_category_join(accepted_products(flagged_products), categories)
-    win = first_by_source(acc.drop("CategoryID", "SupplierID"), ["ProductID"])
+    in, the name upper-cased when rule 12 fired on that copy.
+
+    Categories carry pictures, so they join the winning copies only."""
+    known = categories.select("source_db", "CategoryID").distinct()
+    acc = accepted_products(flagged_products).join(F.broadcast(known), known.columns, "left_semi")
+    win = product_category_join(first_by_source(acc.drop("SupplierID"), ["ProductID"]), categories)
     win = win.withColumn(
         "ProductName", F.when(F.col(flag(12)), full_upper("ProductName")).otherwise(F.col("ProductName"))
     )
@@ -82,18 +85,20 @@ def build_dim_products(spark: SparkSession, flagged_products: DataFrame, categor
     return keyed(spark, dim_product_rows(flagged_products, categories), "ProductID", "ProductKey", existing)
 
 
-def stage_order_rows(flagged_orders: DataFrame) -> DataFrame:
+def stage_order_rows(flagged_orders: DataFrame, few_repeats: bool = False) -> DataFrame:
     """Staged order headers with two working columns for the fact load.
 
     One row per OrderID with an accepted copy (no rule 8 finding); the
     accepted copy from the highest-ranked source wins.  ShipVia becomes text,
     the fallback carrier when rule 9 fired.  ``ship_via_id`` keeps the numeric
-    ShipVia and ``r9`` the flag, for resolving the carrier.
+    ShipVia and ``r9`` the flag, for resolving the carrier.  With ``few_repeats`` only orders
+    that have several accepted copies are grouped (not for streams).
     """
     acc = accepted_orders(flagged_orders).withColumn("ship_via_id", F.col("ShipVia"))
     acc = ship_via_text(acc)
     cols = [c for c in STAGE_COLUMNS if c not in ("source_db",)]
-    win = first_by_source(acc.select("source_db", "row_id", *cols, "ship_via_id", flag(9)), ["OrderID"])
+    acc = acc.select("source_db", "row_id", *cols, "ship_via_id", flag(9))
+    win = first_of_few_repeats(acc, "OrderID") if few_repeats else first_by_source(acc, ["OrderID"])
     return win.select(*STAGE_COLUMNS, "ship_via_id", flag(9))
 
 

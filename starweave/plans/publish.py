@@ -43,7 +43,7 @@ from starweave.plans.dimensions import stage_orders_table
 from starweave.plans.facts import LINE_COLUMNS, fact_rows
 from starweave.plans.warehouse import accepted_stage_rows, build_warehouse, flag_sources_from_log
 from starweave.operators.declared import DeclaredRule, DeclaredRules, declared_rule_audit
-from starweave.operators.rules import evaluate_rules, party_flags, product_flags, unknown_products
+from starweave.operators.rules import evaluate_rules, party_flags, product_flags, unknown_customers, unknown_products
 from starweave.sources.scratch import remove_folder, removed_afterwards
 from starweave.sources.tables import Sources
 
@@ -456,8 +456,9 @@ def load_once(spark: SparkSession, sources: Sources, root: str, log: DataFrame |
                 raise LoadStopped(f"stopped after writing {table} of version {version}")
         return written[table]
 
-    flagged = evaluate_rules(sources, unknown_products(sources.lines, sources.products)) if log is None else (
-        flag_sources_from_log(sources, log))
+    strangers = unknown_customers(sources.orders, sources.customers) if log is None else None
+    flagged = flag_sources_from_log(sources, log) if log is not None else evaluate_rules(
+        sources, unknown_products(sources.lines, sources.products), strangers)
     declared = DeclaredRules(rules, sources)
     flagged = declared.flag_all(flagged) if rules else flagged
     existing = {d: previous[d] for d in DIMENSIONS if d in previous}
@@ -470,7 +471,7 @@ def load_once(spark: SparkSession, sources: Sources, root: str, log: DataFrame |
     step("dim_products", lambda: build_dim_products(
         spark, declared.applied(flagged.products, "products"), sources.categories, existing.get("dim_products")))
     step("stage_orders", lambda: stage_orders_table(accepted_stage_rows(
-        sources, flagged, log, declared if rules else None)))
+        sources, flagged, log, declared if rules else None, strangers)))
     step("line_dispositions", lambda: build_warehouse(
         spark, sources, log, built=written, flagged=flagged, declared=declared if rules else None).resolved_lines.select(*LINE_COLUMNS))
     step("fact_orders", lambda: fact_rows(written["line_dispositions"]))

@@ -96,15 +96,15 @@ def flag_sources_from_log(sources: Sources, log: DataFrame) -> FlaggedSources:
 
 
 def accepted_stage_rows(sources: Sources, flagged: FlaggedSources, log: DataFrame | None = None,
-                        declared: DeclaredRules | None = None) -> DataFrame:
+                        declared: DeclaredRules | None = None, strangers: DataFrame | None = None) -> DataFrame:
     """The staged order headers.  They need only rules 8 and 9 and the declared ones, so evaluated
-    rules skip rule 10's line totals."""
+    rules skip rule 10's line totals.  ``strangers`` may hold the orders' ``unknown_customers``."""
     if log is not None:
         orders = flagged.orders
     else:
-        orders = order_header_flags(sources.orders, sources.customers, sources.shippers)
+        orders = order_header_flags(sources.orders, sources.customers, sources.shippers, strangers)
         orders = declared.flagged(orders, "orders") if declared else orders
-    return stage_order_rows(declared.applied(orders, "orders") if declared else orders)
+    return stage_order_rows(declared.applied(orders, "orders") if declared else orders, few_repeats=True)
 
 
 def published_warehouse(sources: Sources, tables: dict[str, DataFrame]) -> Warehouse:
