@@ -118,29 +118,30 @@ def products_as_written(spark: SparkSession, flagged_products: DataFrame, catego
     return out.join(keys, "ProductID").select("ProductKey", *PRODUCT_COLUMNS)
 
 
-def _first_copy(df: DataFrame) -> DataFrame:
-    return first_by_source(df, ["OrderID"])
-
-
 def staging_as_written(flagged_orders: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:
-    """S_Orders as the original builds it, source by source, first staged copy of an OrderID winning."""
-    o = flagged_orders.withColumn("ShipVia", F.col("ShipVia").cast("string"))
-    defaulted = F.coalesce(F.col("ShippedDate"), F.lit(DEFAULT_SHIP_DATE).cast("timestamp_ntz"))
-    first = o.where(F.col("source_db") == order[0]).where(
-        ~F.col(flag(8)) | F.col(flag(9)) | F.col(flag(10)) | F.col(flag(11))
-    ).withColumn("ShippedDate", defaulted)
-    staged = _first_copy(first.select("row_id", *STAGE_COLUMNS))
-    for src in order[1:]:
-        later = o.where(F.col("source_db") == src)
-        repaired = later.where(F.col(flag(9))).withColumn("ShipVia", F.lit(FALLBACK_CARRIER))
-        repaired = _first_copy(repaired.select("row_id", *STAGE_COLUMNS)).join(staged.select("OrderID"), "OrderID",
-                                                                               "left_anti")
-        staged = staged.unionByName(repaired.select(*staged.columns))
-        merged = later.where(~F.col(flag(8)) | F.col(flag(10)) | F.col(flag(11))).withColumn("ShippedDate", defaulted)
-        merged = _first_copy(merged.select("row_id", *STAGE_COLUMNS)).join(staged.select("OrderID"), "OrderID",
-                                                                           "left_anti")
-        staged = staged.unionByName(merged.select(*staged.columns))
-    return staged.select(*STAGE_COLUMNS)
+    """S_Orders as the original builds it, source by source, first staged copy of an OrderID winning.
+
+    The original takes the first source in one step and every later one in two: orders with a
+    repaired carrier, then the others.  An OrderID that an earlier step staged is left out, so the copy of
+    the earliest step wins, and all steps are one aggregation.  Orders without an id are
+    staged once by every step.
+    """
+    rank = source_rank("source_db", order)
+    repaired = (rank > 0) & F.col(flag(9))
+    accepted = ~F.col(flag(8)) | F.col(flag(10)) | F.col(flag(11)) | ((rank == 0) & F.col(flag(9)))
+    steps = F.array_compact(F.array(F.when(repaired, 2 * rank - 1), F.when(accepted, 2 * rank)))
+    unnamed = F.col("OrderID").isNull()
+    rows = flagged_orders.where(F.col("source_db").isin(*order)).select(
+        "row_id", *STAGE_COLUMNS, F.explode(F.when(unnamed, steps).otherwise(F.slice(steps, 1, 1))).alias("_step"))
+    columns = [c for c in STAGE_COLUMNS if c != "OrderID"]
+    won = rows.groupBy("OrderID", F.when(unnamed, F.col("_step")).alias("_apart")).agg(
+        F.min_by(F.struct("_step", *columns), F.struct("_step", "row_id")).alias("_w")).select("OrderID", "_w.*")
+    fixed = F.col("_step") % 2 == 1
+    return won.withColumns({
+        "ShipVia": F.when(fixed, F.lit(FALLBACK_CARRIER)).otherwise(F.col("ShipVia").cast("string")),
+        "ShippedDate": F.when(fixed, F.col("ShippedDate")).otherwise(
+            F.coalesce(F.col("ShippedDate"), F.lit(DEFAULT_SHIP_DATE).cast("timestamp_ntz"))),
+    }).select(*STAGE_COLUMNS)
 
 
 def _matches(dimension: DataFrame, key: Column, name: str) -> DataFrame:
@@ -215,12 +216,16 @@ def offered_rows(lines: DataFrame, dim_customers: DataFrame, dim_suppliers: Data
 
 
 def merge_offers(rows: DataFrame, order: tuple[str, ...] = SOURCE_ORDER) -> tuple[DataFrame, DataFrame]:
-    """The merged fact, and the merge keys for which one source offers several rows."""
+    """The merged fact, and the merge keys for which one source offers several rows.
+
+    Few keys have several rows.  They are found once and saved, so that the fact need not be shuffled to meet them.
+    """
     offers = [F.count_if(F.col("source_db") == src).alias(f"rows_{src}") for src in order]
     keys = rows.groupBy(*MERGE_KEY).agg(
         *offers, F.min(source_rank()).alias("_first"), F.max_by("OrderID", source_rank()).alias("_last_id"))
     several = F.greatest(*[F.col(f"rows_{src}") for src in order]) > 1
-    shared = keys.where(~several & (F.col("_first") < len(order) - 1) & (sum(F.col(f"rows_{src}") for src in order) > 1))
+    keys = save_and_reload(keys.where(sum(F.col(f"rows_{src}") for src in order) > 1))
+    shared = save_and_reload(keys.where(~several & (F.col("_first") < len(order) - 1)))
     merged = rows.join(shared.select(*MERGE_KEY, "_first", "_last_id"), MERGE_KEY, "left").where(
         F.col("_first").isNull() | (source_rank() == F.col("_first"))).withColumn(
         "OrderID", F.coalesce("_last_id", "OrderID"))

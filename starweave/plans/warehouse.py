@@ -17,10 +17,7 @@ from starweave.operators.declared import DeclaredRules
 from starweave.operators.rules import (
     FlaggedSources,
     evaluate_rules,
-    order_flags,
     order_header_flags,
-    party_flags,
-    product_flags,
 )
 from starweave.plans.calendar import build_dim_time
 from starweave.plans.dimensions import (
@@ -81,16 +78,13 @@ class Warehouse:
 
 
 def flag_sources_from_log(sources: Sources, log: DataFrame) -> FlaggedSources:
-    """Attach rule flags from a supplied findings log; rule details that only evaluation
-    gives (for example ``bad_customer``) are still computed but not acted on."""
+    """Attach rule flags from a supplied findings log.  No rule is evaluated."""
     norm = normalize_log(log)
     return FlaggedSources(
-        customers=flags_from_log(party_flags(sources.customers), norm, "customers"),
-        suppliers=flags_from_log(party_flags(sources.suppliers), norm, "suppliers"),
-        products=flags_from_log(product_flags(sources.products, sources.categories, sources.suppliers), norm,
-                                "products"),
-        orders=flags_from_log(order_flags(sources.orders, sources.customers, sources.shippers, sources.lines), norm,
-                              "orders"),
+        customers=flags_from_log(sources.customers, norm, "customers"),
+        suppliers=flags_from_log(sources.suppliers, norm, "suppliers"),
+        products=flags_from_log(sources.products, norm, "products"),
+        orders=flags_from_log(sources.orders, norm, "orders"),
         lines=flags_from_log(sources.lines, norm, "order_details", (2, 3, 7)),
     )
 

@@ -2,7 +2,10 @@
 
 from starweave.operators.keys import first_by_source, first_of_few_repeats
 from starweave.operators.rules import order_header_flags, unknown_customers
-from starweave.sources.tables import read_sources, source_schema
+from starweave.plans.as_written import merge_offers, staging_as_written
+from starweave.plans.facts import FACT_COLUMNS
+from starweave.plans.warehouse import flag_sources_from_log
+from starweave.sources.tables import read_findings_log, read_sources, source_schema
 
 
 def plan(df):
@@ -35,3 +38,26 @@ def test_unknown_customers_give_the_flags_of_a_full_lookup(spark, tiny_dir):
              for u in (None, unknown)]
     assert flags[0] == flags[1]
     assert [r[1] for r in flags[1]] == [False, False, True, True, True]
+
+
+def test_original_staging_groups_orders_once(spark, tiny_dir):
+    sources = read_sources(spark, tiny_dir)
+    log = read_findings_log(spark, tiny_dir)
+    flagged = flag_sources_from_log(sources, log)
+    assert plan(flagged.orders).count("Relation") == 2  # the orders and the log: no rule is evaluated
+    staged = staging_as_written(flagged.orders)
+    assert plan(staged).count("Relation") == 2
+
+
+def test_original_merge_looks_up_only_keys_with_several_rows(spark):
+    """Offers made up for the test: one key from both sources, one twice from one source, one alone."""
+    row = lambda db, i, product, order: {"source_db": db, "line_row_id": i, "ProductKey": product, "OrderID": order}
+    rows = spark.createDataFrame(
+        [row("oe_east", "a", 1, 10), row("oe_west", "b", 1, 20), row("oe_west", "c", 2, 30), row("oe_west", "d", 2, 31),
+         row("oe_west", "e", 3, 40)], "source_db string, line_row_id string, ProductKey long, OrderID long")
+    for name in set(FACT_COLUMNS) - set(rows.columns):
+        rows = rows.selectExpr("*", f"1L AS {name}")
+    fact, conflicts = merge_offers(rows)
+    assert sorted(map(tuple, fact.select("line_row_id", "OrderID").collect())) == [("a", 20), ("c", 30), ("d", 31), ("e", 40)]
+    assert [r["ProductKey"] for r in conflicts.collect()] == [2]
+    assert "Aggregate" not in plan(fact)
