@@ -4,7 +4,8 @@ from starweave.operators.keys import first_by_source, first_of_few_repeats
 from starweave.operators.rules import order_header_flags, unknown_customers
 from starweave.plans.as_written import merge_offers, staging_as_written
 from starweave.plans.facts import FACT_COLUMNS
-from starweave.plans.warehouse import flag_sources_from_log
+from starweave.plans.marts import sales_mart
+from starweave.plans.warehouse import build_warehouse, flag_sources_from_log
 from starweave.sources.tables import read_findings_log, read_sources, source_schema
 
 
@@ -61,3 +62,10 @@ def test_original_merge_looks_up_only_keys_with_several_rows(spark):
     assert sorted(map(tuple, fact.select("line_row_id", "OrderID").collect())) == [("a", 20), ("c", 30), ("d", 31), ("e", 40)]
     assert [r["ProductKey"] for r in conflicts.collect()] == [2]
     assert "Aggregate" not in plan(fact)
+
+
+def test_sales_meet_products_and_suppliers_in_one_join(spark, tiny_dir):
+    tables = build_warehouse(spark, read_sources(spark, tiny_dir)).tables()
+    saved = {t: tables[t].limit(0).localCheckpoint() for t in ("fact_orders", "dim_customers", "dim_suppliers", "dim_products")}
+    joins = [line for line in plan(sales_mart(saved)).splitlines() if "Join LeftOuter" in line]
+    assert sum("ProductKey" in j and "SupplierKey" in j for j in joins) == 1
