@@ -96,12 +96,14 @@ def merge_rows(spark: SparkSession, sources: Sources, changed: Sources, root: st
     products = save_and_reload(touched_products(sources, changed, come_or_gone("dim_products", "ProductID"),
                                                 come_or_gone("dim_suppliers", "SupplierID")))
     orders = save_and_reload(touched_orders(sources, changed, products, come_or_gone("dim_customers", "CustomerID")))
-    touched = sources.replace(orders=_having(sources.orders, orders), lines=_having(sources.lines, orders))
+    # Saved, because the steps below read them several times.
+    touched = sources.replace(orders=save_and_reload(_having(sources.orders, orders)),
+                              lines=save_and_reload(_having(sources.lines, orders)))
 
     change("stage_orders", orders, stage_orders_table(accepted_stage_rows(touched, None)))
-    built = written | {"stage_orders": _having(written["stage_orders"], orders)}
+    built = written | {"stage_orders": added["stage_orders"]}
     change("line_dispositions", orders, build_warehouse(spark, touched, built=built).resolved_lines.select(*LINE_COLUMNS))
-    change("fact_orders", orders, fact_rows(_having(written["line_dispositions"], orders)))
+    change("fact_orders", orders, fact_rows(added["line_dispositions"]))
 
     # Findings and overlong values of the rows that were looked at again.
     rows = touched.replace(

@@ -2,11 +2,12 @@
 
 from starweave.operators.keys import first_by_source, first_of_few_repeats
 from starweave.operators.rules import order_header_flags, unknown_customers
+from starweave.plans import merge
 from starweave.plans.as_written import merge_offers, staging_as_written
 from starweave.plans.facts import FACT_COLUMNS
 from starweave.plans.marts import sales_mart
 from starweave.plans.warehouse import build_warehouse, flag_sources_from_log
-from starweave.sources.tables import read_findings_log, read_sources, source_schema
+from starweave.sources.tables import SOURCE_ORDER, read_findings_log, read_sources, source_schema
 
 
 def plan(df):
@@ -69,3 +70,12 @@ def test_sales_meet_products_and_suppliers_in_one_join(spark, tiny_dir):
     saved = {t: tables[t].limit(0).localCheckpoint() for t in ("fact_orders", "dim_customers", "dim_suppliers", "dim_products")}
     joins = [line for line in plan(sales_mart(saved)).splitlines() if "Join LeftOuter" in line]
     assert sum("ProductKey" in j and "SupplierKey" in j for j in joins) == 1
+
+
+def test_a_merge_makes_the_fact_from_the_lines_it_wrote(spark, tiny_dir, scratch, monkeypatch):
+    seen, fact_rows = [], merge.fact_rows
+    monkeypatch.setattr(merge, "fact_rows", lambda lines: seen.append(plan(lines)) or fact_rows(lines))
+    sources = read_sources(spark, tiny_dir)
+    for source_db in reversed(SOURCE_ORDER):
+        merge.bring_in(spark, sources, source_db, f"{scratch}/few_repeats_merge")
+    assert len(seen) == 1 and "Join" not in seen[0]
