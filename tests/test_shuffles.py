@@ -7,6 +7,7 @@ import pytest
 
 from starweave.operators.rules import evaluate_rules, unknown_products
 from starweave.plans import reports
+from starweave.plans.incremental import batch_sources, with_batches
 from starweave.plans.marts import entered_before
 from starweave.plans.warehouse import build_warehouse
 from starweave.sources.tables import read_sources, source_schema
@@ -38,6 +39,29 @@ def test_unknown_products_give_the_flags_of_a_full_lookup(spark, tiny_dir):
     assert [r[3] for r in flags[1]] == [False, True, False, True, True]
 
 
+def test_the_fact_looks_up_products_of_lines_once(warehouse):
+    """The order cascade needs no product keys, only the few products that are unknown."""
+    assert len(re.findall(r"ProductID#\d+L = _p_id#", plan(warehouse.fact_orders))) == 1
+
+
+def test_batches_of_orders(spark, tiny_dir):
+    """Orders made up for the test: entered early, late, never, and copies on both sides of the cutoff."""
+    s = read_sources(spark, tiny_dir)
+    early, late = dt.datetime(1998, 6, 30), dt.datetime(1998, 7, 1)
+    orders = [("a", 1, early), ("b", 2, late), ("c", 3, None), ("d", 4, late), ("e", 4, early), ("f", 5, None), ("g", 5, early),
+              ("h", None, early)]
+    s = s.replace(
+        orders=s.orders.limit(0).unionByName(spark.createDataFrame(
+            orders, "row_id string, OrderID long, EnteredAt timestamp_ntz"), allowMissingColumns=True),
+        lines=s.lines.limit(0).unionByName(spark.createDataFrame(
+            [(str(i), i) for i in (1, 2, 3, 4, 5, 6, None)], "row_id string, OrderID long"), allowMissingColumns=True))
+    batched = with_batches(s)
+    found = {b: [sorted(r[0] for r in df.select("row_id").collect()) for df in (part.orders, part.lines)]
+             for b in (1, 2) for part in [batch_sources(batched, b)]}
+    assert found == {1: [["a", "d", "e", "f", "g"], ["1", "4", "5"]], 2: [["b", "c"], ["2", "3", "6", "None"]]}
+    assert "Join" not in plan(batched.lines)
+
+
 def test_lines_are_summed_per_product_and_year_at_once(warehouse):
     top = plan(reports.top_products_by_revenue(warehouse))
     assert re.search(r"Aggregate \[Year#\d+, ProductKey#\d+L?\]", top)
