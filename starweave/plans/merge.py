@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.text import code_key
-from starweave.operators.rules import FlaggedSources, line_flags, order_flags, party_flags, product_flags
+from starweave.operators.rules import (
+    FlaggedSources, evaluate_rules, party_flags, product_flags, unknown_customers, unknown_products)
 from starweave.plans.audits import changed_constraint_check, source_schema_validation
 from starweave.plans.dimensions import build_dim_customers, build_dim_products, build_dim_suppliers, stage_orders_table
 from starweave.plans.facts import LINE_COLUMNS, fact_rows
@@ -58,13 +59,15 @@ def touched_orders(sources: Sources, changed: Sources, products: DataFrame, new_
         _having(sources.orders, carriers))])
 
 
-def merge_rows(spark: SparkSession, sources: Sources, changed: Sources, root: str, base: str) -> dict[str, DataFrame]:
+def merge_rows(spark: SparkSession, sources: Sources, changed: Sources, root: str, base: str,
+               new_database: str | None = None) -> dict[str, DataFrame]:
     """Merge ``changed`` rows into version ``base``; returns the published tables.
 
     ``sources`` are all rows as they are now.  ``changed`` are the rows that ``base`` was not loaded from
     and, where a row's values changed, also the row as it was.  The result equals a full load of ``sources``.
     Categories and carriers may come with a new database; those of databases already loaded must not change.
-    Fails with ``Superseded`` if ``base`` is not the latest version when the merge is ready.
+    ``new_database`` names the source database of all changed rows if ``base`` has no row of it; then its rows
+    need no lookup.  Fails with ``Superseded`` if ``base`` is not the latest version when the merge is ready.
     """
     store = WarehouseStore(spark, root)
     fingerprint, version = source_fingerprint(sources), new_version()
@@ -97,12 +100,23 @@ def merge_rows(spark: SparkSession, sources: Sources, changed: Sources, root: st
                                                 come_or_gone("dim_suppliers", "SupplierID")))
     orders = save_and_reload(touched_orders(sources, changed, products, come_or_gone("dim_customers", "CustomerID")))
     # Saved, because the steps below read them several times.
-    touched = sources.replace(orders=save_and_reload(_having(sources.orders, orders)),
-                              lines=save_and_reload(_having(sources.lines, orders)))
-
-    change("stage_orders", orders, stage_orders_table(accepted_stage_rows(touched, None)))
+    def held(df: DataFrame) -> DataFrame:
+        """The rows of databases that ``base`` has."""
+        return df if new_database is None else df.where(F.col("source_db") != new_database)
+
+    def of_touched(df: DataFrame) -> DataFrame:
+        rows = save_and_reload(_having(held(df), orders))
+        if new_database is None:
+            return rows
+        return rows.unionByName(df.where((F.col("source_db") == new_database) & F.col("OrderID").isNotNull()))
+
+    touched = sources.replace(orders=of_touched(sources.orders), lines=of_touched(sources.lines))
+    strangers = unknown_customers(touched.orders, sources.customers)
+    flagged = evaluate_rules(touched, unknown_products(touched.lines, sources.products), strangers)
+    change("stage_orders", orders, stage_orders_table(accepted_stage_rows(touched, flagged, strangers=strangers)))
     built = written | {"stage_orders": added["stage_orders"]}
-    change("line_dispositions", orders, build_warehouse(spark, touched, built=built).resolved_lines.select(*LINE_COLUMNS))
+    change("line_dispositions", orders, build_warehouse(
+        spark, touched, built=built, flagged=flagged).resolved_lines.select(*LINE_COLUMNS))
     change("fact_orders", orders, fact_rows(added["line_dispositions"]))
 
     # Findings and overlong values of the rows that were looked at again.
@@ -113,14 +127,13 @@ def merge_rows(spark: SparkSession, sources: Sources, changed: Sources, root: st
     findings = FlaggedSources(
         customers=party_flags(rows.customers), suppliers=party_flags(rows.suppliers),
         products=product_flags(rows.products, sources.categories, sources.suppliers),
-        orders=order_flags(rows.orders, sources.customers, sources.shippers, rows.lines),
-        lines=line_flags(rows.lines, sources.products)).findings()
+        orders=flagged.orders, lines=flagged.lines).findings()
     looked_at = {"customers": (rows.customers, changed.customers), "suppliers": (rows.suppliers, changed.suppliers),
                  "products": (rows.products, changed.products), "orders": (rows.orders, changed.orders),
                  "order_details": (rows.lines, changed.lines)}
-    change("findings", _union([df.select("source_db", F.lit(t).alias("table_name"), "row_id")
+    change("findings", _union([held(df).select("source_db", F.lit(t).alias("table_name"), "row_id")
                                for t, both in looked_at.items() for df in both]), findings)
-    change("quarantine_overlength", _union([df.select(F.lit(f"src_{t}").alias("table_name"), "row_id")
+    change("quarantine_overlength", _union([held(df).select(F.lit(f"src_{t}").alias("table_name"), "row_id")
                                             for t, both in looked_at.items() for df in both]),
            source_schema_validation(rows.replace(categories=changed.categories, shippers=changed.shippers)))
 
@@ -146,6 +159,6 @@ def bring_in(spark: SparkSession, sources: Sources, source_db: str, root: str) -
                 held = store.scope_of(base).split()
                 if source_db in held:
                     return store.read_version(base)
-                return merge_rows(spark, sources.only(*held, source_db), sources.only(source_db), root, base)
+                return merge_rows(spark, sources.only(*held, source_db), sources.only(source_db), root, base, source_db)
         except Superseded:
             continue

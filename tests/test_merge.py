@@ -49,6 +49,15 @@ def test_merging_a_database_equals_a_full_load(spark, tmp_path, folder):
     assert store.published_version() == version
 
 
+def test_rows_of_a_new_database_are_not_looked_up_as_replaced(spark, tiny_dir, tmp_path):
+    sources = read_sources(spark, tiny_dir)
+    for source_db in ("oe_west", "oe_east"):
+        bring_in(spark, sources, source_db, str(tmp_path))
+    store = WarehouseStore(spark, str(tmp_path))
+    (replaced, _), = json.loads(store.written_tables(store.published_version())["findings"]["changes"])
+    assert [r[0] for r in spark.read.parquet(replaced).select("source_db").distinct().collect()] == ["oe_west"]
+
+
 def test_changed_rows_are_merged(spark, tiny_dir, tmp_path):
     """Values of a few rows are changed for the test: prices, quantities, a supplier and a customer that go."""
     sources = read_sources(spark, tiny_dir)
