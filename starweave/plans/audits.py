@@ -18,6 +18,7 @@ from starweave.functions.text import country_alias_target, trimmed_length
 from starweave.operators.keys import check_not_null, check_primary_key
 from starweave.operators.rules import flag
 from starweave.plans.warehouse import Warehouse
+from starweave.sources.scratch import save_and_reload
 from starweave.sources.tables import Sources, declared_lengths, ENTITY_OF_TABLE, SOURCE_TABLES
 
 
@@ -176,22 +177,35 @@ FACT_PARENTS = {"ProductKey": ("dim_products", "ProductKey"), "CustomerKey": ("d
                 "RequiredDateKey": ("dim_time", "TimeKey"), "ShippedDateKey": ("dim_time", "TimeKey")}
 
 
+# A long key as the number of its block of 64 neighbouring keys and its bit in that block.
+_BLOCK, _BIT = "shiftright(_key, 6)", "shiftleft(1L, cast(_key & 63 AS int))"
+
+
+def key_blocks(keys: DataFrame) -> DataFrame:
+    """The distinct ``_key`` per ``column_name``, with a row for each block of 64 neighbouring keys.
+
+    Surrogate keys have few gaps, so that there are far fewer blocks than keys, and tasks hold and shuffle only those.
+    """
+    return keys.where(F.col("_key").isNotNull()).groupBy("column_name", F.expr(_BLOCK).alias("_block")).agg(
+        F.bit_or(F.expr(_BIT)).alias("_bits"))
+
+
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows per key column whose value has no dimension row, from one scan of the fact.
+    """Fact rows per key column whose value has no dimension row.
 
-    The fact is reduced to its distinct keys, with their row counts, before they are looked up.
+    The unknown keys are found first and saved.  Fact rows are searched only if there are any.
     """
     fact = tables["fact_orders"]
-    pair = lambda column, value: F.struct(F.lit(column).alias("column_name"), value.cast("long").alias("_key"))
-    # A row per column without a key keeps columns in the result that no fact row fills.
-    used = fact.select(F.inline(F.array(*[pair(c, F.col(c)) for c in FACT_PARENTS]))).where(
-        F.col("_key").isNotNull()).groupBy("column_name", "_key").agg(F.count(F.lit(1)).alias("_rows"))
-    columns = fact.sparkSession.createDataFrame([(c, None, 0) for c in FACT_PARENTS],
-                                                "column_name string, _key long, _rows long")
-    parents = _union([tables[t].select(F.lit(c).alias("column_name"), F.col(k).cast("long").alias("_key"))
-                      for c, (t, k) in FACT_PARENTS.items()]).distinct()
-    return used.join(parents, ["column_name", "_key"], "left_anti").unionByName(columns).groupBy("column_name").agg(
-        F.sum("_rows").alias("bad_rows")).select(
+    keys = lambda df, column, key: df.select(F.lit(column).alias("column_name"), F.col(key).cast("long").alias("_key"))
+    used = _union([keys(fact, c, c) for c in FACT_PARENTS])
+    known = key_blocks(_union([keys(tables[t], c, k) for c, (t, k) in FACT_PARENTS.items()])).withColumnRenamed("_bits", "_known")
+    unknown = save_and_reload(key_blocks(used).join(known, ["column_name", "_block"], "left").select(
+        "column_name", "_block", F.expr("_bits & ~coalesce(_known, 0L)").alias("_unknown")).where(F.col("_unknown") != 0))
+    bad = used.withColumns({"_block": F.expr(_BLOCK), "_bit": F.expr(_BIT)}).join(unknown, ["column_name", "_block"]).where(
+        F.col("_bit").bitwiseAND(F.col("_unknown")) != 0).groupBy("column_name").agg(F.count(F.lit(1)).alias("_rows"))
+    # A row per column keeps columns in the result that have no violation.
+    columns = fact.sparkSession.createDataFrame([(c, 0) for c in FACT_PARENTS], "column_name string, _rows long")
+    return bad.unionByName(columns).groupBy("column_name").agg(F.sum("_rows").alias("bad_rows")).select(
         F.lit("fact_orders").alias("table_name"), F.lit("fk").alias("check_kind"), "column_name", "bad_rows")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starweave import jobs
 from starweave import reference_sql as R
 from starweave.plans import marts
-from starweave.plans.audits import changed_constraint_check, warehouse_constraint_check
+from starweave.plans.audits import changed_constraint_check, foreign_key_violations, key_blocks, warehouse_constraint_check
 from starweave.plans.publish import WarehouseStore
 from starweave.sources.tables import read_sources
 
@@ -41,6 +41,22 @@ def test_constraint_check_reports_broken_tables(spark, tiny_dir):
         ("fact_orders", "fk", "ProductKey"): lost, ("stage_orders", "pk", "OrderID"): 2}
 
 
+def test_foreign_keys_are_checked_in_blocks(spark):
+    """Keys made up for the test: dense, negative, very large and missing ones."""
+    keys = spark.range(1, 6401).select(F.lit("ProductKey").alias("column_name"), F.col("id").alias("_key"))
+    assert key_blocks(keys.unionAll(keys)).count() == 101
+    known = [-1, 0, 63, 64, 2**62]
+    used = [*known, None, -2, -2, 1, 65, 2**62 + 1, -2**63]
+    dates = "OrderDateKey int, RequiredDateKey int, ShippedDateKey int"
+    tables = {t: spark.createDataFrame([(k,) for k in known], f"{c} long") for t, c in (
+        ("dim_products", "ProductKey"), ("dim_customers", "CustomerKey"), ("dim_suppliers", "SupplierKey"))}
+    tables["dim_time"] = spark.createDataFrame([(-1,), (5,)], "TimeKey int")
+    tables["fact_orders"] = spark.createDataFrame(
+        [(k, 0, None, 5, -1, 6) for k in used], f"ProductKey long, CustomerKey long, SupplierKey long, {dates}")
+    assert {r.column_name: r.bad_rows for r in foreign_key_violations(tables).collect()} == {
+        "ProductKey": 6, "CustomerKey": 0, "SupplierKey": 0, "OrderDateKey": 0, "RequiredDateKey": 0, "ShippedDateKey": len(used)}
+
+
 def test_checks_of_a_change_find_what_full_checks_find(spark, tiny_dir):
     """Sound and broken changes, made up for the test, to tables that were sound before."""
     old = dict(jobs._published_tables(spark, tiny_dir, read_sources(spark, tiny_dir)))
