@@ -143,3 +143,24 @@ def test_restatement_is_the_difference_of_two_loads(spark, tiny_dir, tmp_path):
     got = {(r.line_row_id, r.change) for r in jobs.closed_year_restatement(spark, tiny_dir).collect()}
     assert got == {(r, "added") for r in (now - then) & old} | {(r, "removed") for r in (then - now) & old}
     assert got
+
+
+def test_restatement_decides_again_only_on_orders_with_late_rows(spark, tiny_dir, monkeypatch):
+    """Late and missing entry times are made up for the test; all other rows count as entered at once."""
+    sources, close = read_sources(spark, tiny_dir), dt.datetime(1998, 1, 1)
+    tables = jobs._published_tables(spark, tiny_dir, sources)
+    loaded = tables["fact_orders"].join(sources.orders.where(F.col("OrderDate") < F.lit(close)), ["source_db", "OrderID"], "left_semi")
+    late, missing = loaded.groupBy("OrderID").agg(F.min("line_row_id").alias("line")).orderBy("OrderID").limit(2).collect()
+    at = F.when(F.col("row_id") == late["line"], F.lit(close)).otherwise(F.lit(dt.datetime(1996, 1, 1))).cast("timestamp_ntz")
+    entries = sources.lines.where(F.col("row_id") != missing["line"]).select("source_db", "row_id", at.alias("EnteredAt"))
+    sources = sources.replace(orders=sources.orders.withColumn("EnteredAt", F.lit(dt.datetime(1996, 1, 1)).cast("timestamp_ntz")))
+    looked_at, real = [], marts.build_warehouse
+
+    def watched(spark, then, **given):
+        looked_at.extend(r[0] for r in then.orders.select("OrderID").distinct().collect())
+        return real(spark, then, **given)
+
+    monkeypatch.setattr(marts, "build_warehouse", watched)
+    found = marts.closed_year_restatement(spark, sources, entries, tables, close).collect()
+    assert {late["line"], missing["line"]} <= {r["line_row_id"] for r in found if r["change"] == "added"}
+    assert sorted(looked_at) == [late["OrderID"], missing["OrderID"]]
